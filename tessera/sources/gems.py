@@ -29,10 +29,16 @@ RAW_COLUMNS = (
 
 
 def read_gem_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The gem list as written: header line, every field read as text."""
+    """The gem list as written: header line, every field read as text.
+
+    An unquoted empty field reads as null and a quoted one (``""``) as empty
+    text; the null marker is set to a NUL character, which text never holds,
+    so that the two stay apart.
+    """
     return (
         spark.read.option("header", "true")
         .option("inferSchema", "false")
+        .option("nullValue", "\u0000")
         .option("emptyValue", "")
         .csv(path)
     )

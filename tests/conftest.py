@@ -5,17 +5,12 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("students", "courses", "teachers", "scores", "play_orders", "gems", "text_lines")
-
-
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
@@ -50,48 +45,3 @@ def folder():
 @pytest.fixture(scope="session")
 def odd_folder():
     return os.path.join(data_root(), "odd")
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 9)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def _key(row):
-    return tuple((x is None, repr(type(x)), x) if not isinstance(x, tuple) else (False, "t", repr(x)) for x in row)
-
-
-def spark_rows(df):
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
-
-
-def duck_rows(con, sql):
-    return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
-
-
-def assert_same(df, con, sql, ordered: bool = False):
-    """Spark result equals the DuckDB result as a bag (or in order)."""
-    got = spark_rows(df)
-    want = duck_rows(con, sql)
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    if not ordered:
-        got = sorted(got, key=_key)
-        want = sorted(want, key=_key)
-    for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"

@@ -6,7 +6,7 @@ import pytest
 
 from tessera.plans import school as S
 
-from conftest import assert_same, duck
+from compare import assert_same, duck
 
 CASES = [
     (S.higher_in_first_course, S.HIGHER_IN_FIRST_COURSE_SQL, False),
