@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.sources.orders import load_order_day, write_order_table
 from tessera.sources.school import write_typed_students, write_validated_scores
 from tessera.sources.tables import Tables
-from tessera.session import fresh_folder
+from tessera.session import fresh_folder, shared_root
 
 DEFAULT_DAY = "2026-04-15"
 SCORE_TABLE = "scores_by_course"
@@ -46,9 +46,23 @@ def order_daily_partition_load(spark: SparkSession, folder: str, day: str = DEFA
     return load_order_day(spark, orders, out + "/table", day)
 
 
-def save_scores_table(spark: SparkSession, scores: DataFrame, name: str = SCORE_TABLE) -> DataFrame:
-    """Save scores as a catalog table partitioned by course, replacing any earlier one."""
-    scores.select("sid", "cid", "score").write.mode("overwrite").partitionBy("cid").saveAsTable(name)
+def save_scores_table(
+    spark: SparkSession, scores: DataFrame, name: str = SCORE_TABLE, location: str | None = None
+) -> DataFrame:
+    """Save scores as a catalog table partitioned by course, replacing any earlier one.
+
+    The table's files live at ``location``, by default ``tables/<name>`` in
+    the shared folder, so every session of the cluster finds the same data
+    and an overwrite replaces it in place.
+    """
+    location = location or f"{shared_root(spark)}/tables/{name}"
+    (
+        scores.select("sid", "cid", "score")
+        .write.mode("overwrite")
+        .partitionBy("cid")
+        .option("path", location)
+        .saveAsTable(name)
+    )
     return spark.read.table(name).select("sid", "cid", "score")
 
 

@@ -20,7 +20,7 @@ from tessera.sources.orders import timed_orders
 from tessera.sources.tables import Tables
 
 SKETCH_ACCURACY = 10_000  # percentile sketch: rank error at most n / 10000
-DISTINCT_RSD = 0.05
+DISTINCT_RSD = 0.02  # well inside the 15% error the summary allows, 3 KB of sketch per seller
 
 
 def orders(spark: SparkSession, folder: str) -> DataFrame:
