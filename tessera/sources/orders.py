@@ -62,9 +62,18 @@ def time_quarantine(orders: DataFrame) -> DataFrame:
 def write_order_table(spark: SparkSession, orders: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Backfill: write every timed row into a table partitioned by ``order_date``.
 
-    Replaces the whole table.  Returns the table read back.
+    The rows are range-partitioned by (order_date, create_ts) first, so each
+    task writes the files of a few consecutive days and a busy day is spread
+    over several tasks instead of one.  Replaces the whole table.  Returns
+    the table read back.
     """
-    timed_orders(orders).write.mode("overwrite").partitionBy("order_date").parquet(table_path)
+    (
+        timed_orders(orders)
+        .repartitionByRange("order_date", "create_ts")
+        .write.mode("overwrite")
+        .partitionBy("order_date")
+        .parquet(table_path)
+    )
     time_quarantine(orders).write.mode("overwrite").parquet(quarantine_path)
     return spark.read.parquet(table_path)
 
@@ -80,7 +89,8 @@ def load_order_day(spark: SparkSession, orders: DataFrame, table_path: str, day)
     day = dt.date.fromisoformat(day) if isinstance(day, str) else day
     rows = timed_orders(orders).filter(F.col("order_date") == F.lit(day))
     (
-        rows.write.mode("overwrite")
+        rows.repartitionByRange("create_ts")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("order_date")
         .parquet(table_path)
