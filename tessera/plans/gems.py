@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.sql import register_sql_functions
 from tessera.functions.numeric import (
     double_text,
     fahrenheit,
@@ -454,3 +455,23 @@ def clarity_reduce_as_combined(spark: SparkSession, folder: str) -> DataFrame:
     t = typed(spark, folder).filter(F.col("color").isNotNull())
     return fold_as_combined(t, ["color"], "clarity")
 
+
+
+def sql_functions(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed stones queried in SQL through the library's registered functions.
+
+    ``to_fahrenheit``, ``strlen``, ``arr_len`` and ``bag_intersect`` are SQL
+    functions with SQL bodies, so Spark inlines them as native expressions.
+    """
+    register_sql_functions(spark)
+    return spark.sql(
+        """
+        SELECT gem_id,
+               to_fahrenheit(x) AS x_f,
+               strlen(color) AS color_len,
+               arr_len(arr2) AS arr2_len,
+               bag_intersect(transform(arr1, v -> CAST(v AS STRING)), arr2) AS inter
+        FROM {gems}
+        """,
+        gems=typed(spark, folder),
+    )

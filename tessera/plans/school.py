@@ -937,3 +937,46 @@ WITH per AS (
 SELECT c.cid, c.cname, te.tname, coalesce(per.students, 0) AS students, per.avg_score, per.pass_rate, per.best_sid
 FROM courses c LEFT JOIN teachers te ON te.tid = c.tid LEFT JOIN per ON per.cid = c.cid
 """
+
+
+def teacher_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Per teacher: courses taught, distinct students with a score row in them,
+    and the mean of those courses' non-null scores.
+
+    Scores are reduced to one row per (course, student) and per course
+    before they meet the small course list, so the join carries no score rows.
+    """
+    t = Tables(spark, folder)
+    per_course = t.scores.groupBy("cid").agg(
+        F.sum("score").alias("_sum"), F.count("score").alias("_n")
+    )
+    enrolled = t.scores.select("cid", "sid").distinct()
+    courses = t.courses.filter(F.col("tid").isNotNull()).select("cid", "tid")
+    students = join_small(enrolled, courses, "cid").groupBy("tid").agg(
+        F.count_distinct("sid").alias("students")
+    )
+    sums = join_small(per_course, courses, "cid").groupBy("tid").agg(
+        F.try_divide(F.sum("_sum"), F.sum("_n")).alias("avg_score")
+    )
+    taught = courses.groupBy("tid").agg(F.count(F.lit(1)).alias("courses"))
+    return (
+        t.teachers.join(taught, "tid", "left")
+        .join(students, "tid", "left")
+        .join(sums, "tid", "left")
+        .select(
+            "tid",
+            "tname",
+            F.coalesce("courses", F.lit(0)).alias("courses"),
+            F.coalesce("students", F.lit(0)).alias("students"),
+            "avg_score",
+        )
+    )
+
+
+TEACHER_LOAD_SQL = """
+SELECT te.tid, te.tname,
+  (SELECT count(*) FROM courses c WHERE c.tid = te.tid) AS courses,
+  (SELECT count(DISTINCT s.sid) FROM scores s JOIN courses c ON c.cid = s.cid WHERE c.tid = te.tid) AS students,
+  (SELECT avg(s.score) FROM scores s JOIN courses c ON c.cid = s.cid WHERE c.tid = te.tid) AS avg_score
+FROM teachers te
+"""

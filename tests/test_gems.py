@@ -139,3 +139,15 @@ def test_json_is_text_lines(spark, folder):
     parts = [f for f in os.listdir(local) if f.startswith("part-")]
     with open(os.path.join(local, parts[0]), encoding="utf-8") as fh:
         assert fh.readline().lstrip().startswith("{")
+
+
+def test_sql_functions_match_dataframe_versions(spark, odd_folder):
+    got = {r.gem_id: r for r in G.sql_functions(spark, odd_folder).collect()}
+    fx = {r.gem_id: r.x_f for r in G.fahrenheit_x(spark, odd_folder).collect()}
+    ln = {r.gem_id: r for r in G.lengths(spark, odd_folder).collect()}
+    bag = {r.gem_id: r.inter for r in G.bag_intersect_dims(spark, odd_folder).collect()}
+    assert got.keys() == fx.keys()
+    for gid, r in got.items():
+        assert r.x_f == fx[gid]
+        assert r.color_len == ln[gid].color_len and r.arr2_len == ln[gid].arr2_len
+        assert r.inter == bag[gid]

@@ -62,6 +62,7 @@ CASES = [
     (S.birthdays_next_month, S.BIRTHDAYS_NEXT_MONTH_SQL, False),
     (S.student_report, S.STUDENT_REPORT_SQL, False),
     (S.course_report, S.COURSE_REPORT_SQL, False),
+    (S.teacher_load, S.TEACHER_LOAD_SQL, False),
 ]
 
 

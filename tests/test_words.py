@@ -40,3 +40,17 @@ def test_word_count_whitespace(spark, folder, odd_folder, which):
     want = Counter(w for line in _lines(path) if line is not None for w in ws.split(line) if w)
     got = [(r.words, r.counts) for r in W.word_count_whitespace(spark, path).collect()]
     assert got == sorted(want.items(), key=lambda kv: [ord(c) for c in kv[0]])
+
+
+def test_read_lines_counts_words_like_the_table(spark, folder, tmp_path):
+    from tessera.operators.text import word_count as count_words
+    from tessera.sources.text import read_lines
+
+    # Lines without newlines inside, so that a text file keeps them one per line.
+    lines = [x for x in _lines(folder) if x is not None and "\n" not in x and "\r" not in x]
+    path = tmp_path / "lines.txt"
+    path.write_text("\n".join(lines) + "\n", encoding="utf-8")
+    got = [(r.words, r.counts) for r in count_words(read_lines(spark, str(path)), "line", "whitespace").collect()]
+    ws = regex.compile(r"\p{White_Space}+")
+    want = Counter(w for line in lines for w in ws.split(line) if w)
+    assert got == sorted(want.items(), key=lambda kv: [ord(c) for c in kv[0]])
