@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import join_small
-
 
 def item_pairs(df: DataFrame, entity: str, item: str) -> DataFrame:
     """Distinct (entity, item) pairs."""
@@ -31,12 +29,14 @@ def match_counts(
 ) -> DataFrame:
     """Per entity: ``n`` distinct items and ``m`` of them present in ``target``.
 
-    ``target`` holds one distinct ``item`` per row.  It is broadcast only
-    after its size is checked; the entity side is aggregated map-side.
+    ``target`` holds one distinct ``item`` per row.  It is usually tiny but
+    derived from the same large table, so counting it up front would scan
+    that table twice; the join is left to adaptive execution, which
+    broadcasts the target once it has measured it.
     """
     flagged = target.select(item).withColumn("_hit", F.lit(1))
     pairs = item_pairs(df, entity, item)
-    joined = join_small(pairs, flagged, item, "left")
+    joined = pairs.join(flagged, item, "left")
     return joined.groupBy(entity).agg(
         F.count(F.lit(1)).alias("n"), F.count("_hit").alias("m")
     )

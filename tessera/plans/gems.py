@@ -28,7 +28,7 @@ from tessera.functions.numeric import (
 from tessera.operators.aggregates import fold_as_combined, ordered_fold
 from tessera.operators.nested import bag_intersect
 from tessera.operators.ranking import ranks_within
-from tessera.session import fresh_folder, join_small
+from tessera.session import fresh_folder
 from tessera.sources.gems import (
     RAW_COLUMNS,
     read_gem_csv,
@@ -314,7 +314,12 @@ SELECT carat, color, clarity, x, y, z, depth, arr1, arr2 FROM typed WHERE carat
 
 
 def join_filtered(spark: SparkSession, folder: str) -> DataFrame:
-    """Every typed stone paired with every filtered stone of equal carat and color."""
+    """Every typed stone paired with every filtered stone of equal carat and color.
+
+    The filtered side comes from the same table, so its size is measured by
+    adaptive execution at run time rather than by a second scan; when small
+    it is broadcast, otherwise both sides shuffle and skewed keys are split.
+    """
     t = typed(spark, folder)
     left = t.select("carat", "color", "gem_id", "clarity", "x", "y", "z")
     right = filtered(t).select(
@@ -322,7 +327,7 @@ def join_filtered(spark: SparkSession, folder: str) -> DataFrame:
         "color",
         *[F.col(c).alias(f"{c}_r") for c in ("gem_id", "clarity", "x", "y", "z")],
     )
-    return join_small(left, right, ["carat", "color"])
+    return left.join(right, ["carat", "color"])
 
 
 JOIN_FILTERED_SQL = TYPED_GEMS_CTE + """

@@ -35,15 +35,6 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file system path behind ``path``, or None for remote storage."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("//", "/", 1) if path.startswith("file://") else path[5:]
-    if "://" in path:
-        return None
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked through Hadoop's file system API."""
     jvm = spark.sparkContext._jvm
@@ -85,6 +76,8 @@ def join_small(
     The small side is broadcast only after a bounded count proves it has at
     most ``max_rows`` rows; otherwise the join is left to the planner, which
     shuffles both sides (and splits skewed keys under adaptive execution).
+    The count runs the small side's plan once more, so use this for sides
+    read from small tables, not for sides derived from a large one.
     """
     if how not in ("inner", "left", "left_semi", "left_anti", "semi", "anti"):
         raise ValueError(f"join_small cannot broadcast the right side of a {how} join")
@@ -96,7 +89,6 @@ def join_small(
 __all__ = [
     "shared_root",
     "fresh_folder",
-    "local_path",
     "path_exists",
     "remove_own_folder",
     "at_most",

@@ -21,7 +21,10 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.folder, name)
+        # Resolved once per instance: the file listing and footers are read once.
+        df = read_table(self.spark, self.folder, name)
+        setattr(self, name, df)
+        return df
 
 
 __all__ = ["read_table", "Tables"]
