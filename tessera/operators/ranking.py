@@ -94,17 +94,22 @@ def ranks_within(
     )
 
 
-def value_bounds(df: DataFrame, value: str, buckets: int, accuracy: float = 1e-3) -> list[float]:
+def value_bounds(df: DataFrame, value: str, buckets: int, accuracy: float = 1e-3) -> tuple[list[float], list[float]]:
     """Approximate quantiles that cut the non-null values into ``buckets`` parts.
 
-    One small job; the result has at most ``buckets - 1`` numbers whatever
-    the size of ``df``.
+    Returns the sorted distinct cut points and the heavy values: those that
+    fill two or more consecutive cut points, so that each holds at least
+    about ``1 / buckets`` of the rows.  One small job; the result has at most
+    ``buckets - 1`` numbers whatever the size of ``df``.
     """
     if buckets <= 1:
-        return []
+        return [], []
     probs = [i / buckets for i in range(1, buckets)]
-    qs = df.select(F.col(value).cast("double").alias(value)).approxQuantile(value, probs, accuracy)
-    return sorted(set(q for q in qs if q is not None))
+    qs = [q for q in df.select(F.col(value).cast("double").alias(value)).approxQuantile(value, probs, accuracy) if q is not None]
+    counts: dict[float, int] = {}
+    for q in qs:
+        counts[q] = counts.get(q, 0) + 1
+    return sorted(counts), sorted(q for q, n in counts.items() if n > 1)
 
 
 def global_rank(
@@ -123,45 +128,57 @@ def global_rank(
     cut at approximate quantiles computed once and inlined as literals, so
     every branch of the plan sees the same buckets and ties share one
     bucket.  Each bucket is ranked in its own task; the only global step
-    is a running sum over one row per bucket.
+    is a running sum over one row per bucket.  A heavy value, one that fills
+    several quantiles, gets a bucket of its own: its rows all tie, so their
+    rank and dense rank need no window at all.
     """
     names = list(names or kinds)
     if "row_number" in kinds and not tiebreak:
         raise ValueError("row_number needs a tiebreak so that its result is defined")
     if buckets is None:
         buckets = max(2, 4 * df.sparkSession.sparkContext.defaultParallelism)
-    bounds = value_bounds(df, value, buckets)
-    v = F.col(value)
+    bounds, heavy = value_bounds(df, value, buckets)
+    v = F.col(value).cast("double")
     if bounds:
         arr = F.array(*[F.lit(float(b)) for b in bounds])
-        # Number of bounds ahead of the value in the requested direction.
+        # Number of cut points ahead of the value in the requested direction.
         if descending:
-            idx = F.size(F.filter(arr, lambda b: b > v.cast("double")))
+            idx = F.size(F.filter(arr, lambda b: b > v))
         else:
-            idx = F.size(F.filter(arr, lambda b: b < v.cast("double")))
+            idx = F.size(F.filter(arr, lambda b: b < v))
     else:
         idx = F.lit(0)
-    bucket = F.when(v.isNull(), F.lit(len(bounds) + 1)).otherwise(idx).alias("_bucket")
-    tagged = df.withColumn("_bucket", bucket)
+    is_heavy = v.isin(*[float(h) for h in heavy]) if heavy else F.lit(False)
+    # A heavy value is the last value of its range in either direction, so
+    # it follows the range's other values: bucket 2 * idx + 1.
+    bucket = F.when(v.isNull(), F.lit(2 * len(bounds) + 2)).otherwise(
+        idx * 2 + F.when(is_heavy, 1).otherwise(0)
+    )
+    tagged = df.withColumn("_bucket", bucket).withColumn("_heavy", F.coalesce(is_heavy, F.lit(False)))
 
     order = [_order(value, descending)]
+    tb = [F.col(c).asc_nulls_last() for c in tiebreak]
     inner = Window.partitionBy("_bucket").orderBy(*order)
-    inner_tb = Window.partitionBy("_bucket").orderBy(*order, *[F.col(c).asc_nulls_last() for c in tiebreak])
-    local = tagged
+    normal = tagged.filter(~F.col("_heavy"))
+    hot = tagged.filter(F.col("_heavy"))
     if "rank" in kinds:
-        local = local.withColumn("_r", F.rank().over(inner))
+        normal = normal.withColumn("_r", F.rank().over(inner))
+        hot = hot.withColumn("_r", F.lit(1))
     if "dense_rank" in kinds:
-        local = local.withColumn("_d", F.dense_rank().over(inner))
+        normal = normal.withColumn("_d", F.dense_rank().over(inner))
+        hot = hot.withColumn("_d", F.lit(1))
     if "row_number" in kinds:
-        local = local.withColumn("_rn", F.row_number().over(inner_tb))
+        normal = normal.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order, *tb)))
+        hot = hot.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*tb)))
+    local = normal.unionByName(hot)
 
     stats = tagged.groupBy("_bucket").agg(
         F.count(F.lit(1)).alias("_bn"),
-        F.count_distinct(v).alias("_bd"),
-        F.max(v.isNull().cast("int")).alias("_bnull"),
+        F.count_distinct(F.col(value)).alias("_bd"),
+        F.max(F.col(value).isNull().cast("int")).alias("_bnull"),
     )
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per bucket: this window is the only single-partition step.
+    # One row per bucket (at most 2 * buckets + 1): the only single-partition step.
     offsets = stats.select(
         "_bucket",
         F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_off_n"),

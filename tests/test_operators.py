@@ -14,7 +14,7 @@ from tessera.operators import nested as N
 from tessera.operators.aggregates import discrete_quantiles, fold_as_combined, ordered_fold
 from tessera.operators.dates import anniversary_in, calendar_window, exact_age, parse_ymd
 from tessera.operators.membership import compare_with_anchor, covering
-from tessera.operators.ranking import global_rank, ranks_within, top_k
+from tessera.operators.ranking import global_rank, ranks_within, top_k, value_bounds
 from tessera.operators.text import split_spaces, split_whitespace, word_count
 
 
@@ -198,3 +198,23 @@ def test_membership_modes(spark):
     assert run("equal") == [("C", 2), ("E", 2)]
     assert run("superset", anchor="nobody") == []
     assert sorted(map(tuple, covering(df, "e", "i").collect())) == [("B", 3)]
+
+
+def test_global_rank_with_a_heavy_value(spark):
+    # A third of the rows share one value, and a few share another.
+    rng = random.Random(11)
+    rows = [(f"id{i:05d}", 50.0 if i % 3 == 0 else (7.0 if i % 17 == 0 else float(rng.randint(0, 99)))) for i in range(3000)]
+    rows += [("nul1", None), ("nul2", None)]
+    df = spark.createDataFrame(rows, "id string, v double").repartition(6)
+    assert value_bounds(df, "v", 9)[1] == [50.0]
+    for descending in (True, False):
+        got = global_rank(df, "v", tiebreak=["id"], descending=descending, buckets=9)
+        order = [F.col("v").desc_nulls_last() if descending else F.col("v").asc_nulls_last()]
+        want = df.select(
+            "id",
+            "v",
+            F.rank().over(Window.orderBy(*order)).alias("rank"),
+            F.dense_rank().over(Window.orderBy(*order)).alias("dense_rank"),
+            F.row_number().over(Window.orderBy(*order, F.col("id"))).alias("row_number"),
+        )
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
