@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tessera.session import shared_root
+
 RANK_KINDS = ("rank", "dense_rank", "row_number")
 
 
@@ -55,6 +57,42 @@ def first_per_group(
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
+HOT_TIE_ROWS = 1_000_000  # tie groups larger than this are numbered in slices
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with nulls matching nulls; the right side's keys are dropped."""
+    renamed = right.select(*[F.col(c).alias(f"_rk{i}") for i, c in enumerate(keys)], *[c for c in right.columns if c not in keys])
+    cond = [F.col(c).eqNullSafe(F.col(f"_rk{i}")) for i, c in enumerate(keys)]
+    return left.join(renamed, cond, how).drop(*[f"_rk{i}" for i in range(len(keys))])
+
+
+def tie_positions(rows: DataFrame, keys: Sequence[str], tiebreak: Sequence[str], name: str) -> DataFrame:
+    """Position 1, 2, ... of each row within its tie group ``keys``, ordered by ``tiebreak``.
+
+    Meant for tie groups too large for one task.  The rows are range-partitioned
+    by (keys, tiebreak), which cuts one group into ordered slices on several
+    tasks; each slice is numbered on its own and offset by the sizes of the
+    slices before it.  The partitioned rows are checkpointed to the shared
+    folder first, so the numbering and the slice sizes see the same split.
+    """
+    tb = [F.col(c).asc_nulls_last() for c in tiebreak]
+    shared_root(rows.sparkSession)
+    spread = (
+        rows.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys], *tb)
+        .withColumn("_slice", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    local = spread.withColumn(
+        "_lp", F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*tb))
+    )
+    sizes = spread.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("_sn"))
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, "_slice", F.coalesce(F.sum("_sn").over(before), F.lit(0)).alias("_so"))
+    numbered = _null_safe_join(local, offsets, [*keys, "_slice"])
+    return numbered.withColumn(name, F.col("_lp") + F.col("_so")).drop("_slice", "_lp", "_so")
+
+
 def ranks_within(
     df: DataFrame,
     group: Sequence[str],
@@ -62,6 +100,7 @@ def ranks_within(
     tiebreak: Sequence[str],
     descending: bool = True,
     names: Sequence[str] = ("rank1", "rank2", "rank3"),
+    hot_rows: int = HOT_TIE_ROWS,
 ) -> DataFrame:
     """Rank, dense rank and row number of every row by ``value`` within ``group``.
 
@@ -69,28 +108,37 @@ def ranks_within(
     ``(group, value)`` counts, which is combined map-side; only the row
     number needs an ordering of rows, and it is computed per tie group
     ``(group, value)`` rather than per group, then offset by the number of
-    rows ahead of the tie.  Suits values with a bounded domain, such as
-    exam scores; use ``global_rank`` for an ordering of distinct values.
+    rows ahead of the tie.  A tie group of more than ``hot_rows`` rows is
+    numbered in ordered slices (see ``tie_positions``).  Suits values with a
+    bounded domain, such as exam scores; use ``global_rank`` for an ordering
+    of distinct values.
     """
     rank_name, dense_name, row_name = names
     keys = list(group) + [value]
-    hist = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    # The histogram is small (one row per distinct group and value); it is
+    # materialized once so the ranks and the check for hot ties share it.
+    shared_root(df.sparkSession)
+    hist = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
     ordered = Window.partitionBy(*group).orderBy(_order(value, descending))
     ahead = ordered.rowsBetween(Window.unboundedPreceding, -1)
     hist = hist.select(
-        *[F.col(c).alias(f"_k{i}") for i, c in enumerate(keys)],
+        *keys,
+        "_n",
         F.coalesce(F.sum("_n").over(ahead), F.lit(0)).alias("_ahead"),
         F.row_number().over(ordered).alias(dense_name),
     )
-    # A null value is a group of its own, so the join must match nulls.
-    cond = [F.col(c).eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(keys)]
-    joined = df.join(hist, cond, "inner").drop(*[f"_k{i}" for i in range(len(keys))])
-    tie = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in tiebreak])
+    joined = _null_safe_join(df, hist, keys)
+    tb = [F.col(c).asc_nulls_last() for c in tiebreak]
+    light = joined.filter(F.col("_n") <= hot_rows)
+    light = light.withColumn("_pos", F.row_number().over(Window.partitionBy(*keys).orderBy(*tb)))
+    if hist.filter(F.col("_n") > hot_rows).limit(1).count():
+        hot = tie_positions(joined.filter(F.col("_n") > hot_rows), keys, tiebreak, "_pos")
+        light = light.unionByName(hot)
     return (
-        joined.withColumn(rank_name, (F.col("_ahead") + 1).cast("int"))
+        light.withColumn(rank_name, (F.col("_ahead") + 1).cast("int"))
         .withColumn(dense_name, F.col(dense_name).cast("int"))
-        .withColumn(row_name, (F.col("_ahead") + F.row_number().over(tie)).cast("int"))
-        .drop("_ahead")
+        .withColumn(row_name, (F.col("_ahead") + F.col("_pos")).cast("int"))
+        .drop("_ahead", "_pos", "_n")
     )
 
 
@@ -130,7 +178,8 @@ def global_rank(
     bucket.  Each bucket is ranked in its own task; the only global step
     is a running sum over one row per bucket.  A heavy value, one that fills
     several quantiles, gets a bucket of its own: its rows all tie, so their
-    rank and dense rank need no window at all.
+    rank and dense rank need no window at all, and their row numbers come
+    from ordered slices (see ``tie_positions``).
     """
     names = list(names or kinds)
     if "row_number" in kinds and not tiebreak:
@@ -169,7 +218,10 @@ def global_rank(
         hot = hot.withColumn("_d", F.lit(1))
     if "row_number" in kinds:
         normal = normal.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order, *tb)))
-        hot = hot.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*tb)))
+        if heavy:
+            hot = tie_positions(hot, ["_bucket"], tiebreak, "_rn")
+        else:
+            hot = hot.withColumn("_rn", F.lit(1))
     local = normal.unionByName(hot)
 
     stats = tagged.groupBy("_bucket").agg(
@@ -198,4 +250,4 @@ def global_rank(
     return ranked.select(*[F.col(c) for c in df.columns], *out_cols)
 
 
-__all__ = ["top_k", "first_per_group", "ranks_within", "global_rank", "value_bounds", "RANK_KINDS"]
+__all__ = ["top_k", "first_per_group", "ranks_within", "global_rank", "value_bounds", "tie_positions", "RANK_KINDS", "HOT_TIE_ROWS"]

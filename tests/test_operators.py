@@ -218,3 +218,20 @@ def test_global_rank_with_a_heavy_value(spark):
             F.row_number().over(Window.orderBy(*order, F.col("id"))).alias("row_number"),
         )
         assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_ranks_within_splits_hot_ties(spark):
+    # One (group, value) tie holds a third of the rows; a low threshold forces the sliced path.
+    rng = random.Random(13)
+    rows = [("g1" if i % 2 else "g2", f"id{i:05d}", 60.0 if i % 3 == 0 else float(rng.randint(0, 5))) for i in range(2400)]
+    rows += [("g1", "idnull", None), (None, "nogroup", 60.0)]
+    df = spark.createDataFrame(rows, "g string, id string, v double").repartition(4)
+    got = ranks_within(df, ["g"], "v", ["id"], hot_rows=50).select("id", "rank1", "rank2", "rank3")
+    w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
+    want = df.select(
+        "id",
+        F.rank().over(w).alias("rank1"),
+        F.dense_rank().over(w).alias("rank2"),
+        F.row_number().over(Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last(), "id")).alias("rank3"),
+    )
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
