@@ -1,16 +1,22 @@
 """The exact per-seller order summary, kept up to date from a stream of order rows.
 
-Each micro-batch is reduced to three small partial tables, written
+Two streaming queries read the same order files, each with its own
+checkpoint, and reduce every micro-batch to small partial tables written
 idempotently under the state folder:
 
-- ``units``: per seller, sums and counts of ``num`` and ``price``;
-- ``prices``: per seller and price, the number of rows (a histogram);
-- ``orders``: per seller, the batch's distinct order ids.
-
-The published summary merges the partials: sums add up, the histograms
-add up to the exact discrete 80th percentile, and the order ids are
-deduplicated across batches.  Late rows count wherever they arrive, and
-the query's checkpoint plus batch-keyed partitions make restarts exact.
+- the row query writes ``units`` (per seller, sums and counts of ``num``
+  and ``price``) and ``prices`` (per seller and price, the number of rows);
+- the order query drops (seller, order id) pairs already seen, using
+  Spark's state store, and writes ``new_orders``: per seller, the number of
+  ids first seen in the batch.
+
+The published summary only adds partials up: units and price sums, the
+price histograms (whose running sums give the exact discrete 80th
+percentile) and the new-id counts (which add up to the exact number of
+distinct orders).  Late rows count wherever they arrive; checkpoints plus
+batch-keyed partitions make restarts exact.  The state of seen ids grows
+with the number of orders, since a late row may repeat any earlier id; a
+large deployment should use the RocksDB state store provider.
 """
 
 from __future__ import annotations
@@ -29,8 +35,8 @@ ORDER_SCHEMA = (
 )
 
 
-def _partials(batch: DataFrame, batch_id: int, state: str) -> None:
-    batch = batch.select("order_id", "god_uid", "price", "num").persist()
+def _row_partials(batch: DataFrame, batch_id: int, state: str) -> None:
+    batch = batch.select("god_uid", "price", "num").persist()
     try:
         units = batch.groupBy("god_uid").agg(
             F.sum("num").cast("bigint").alias("units"),
@@ -40,14 +46,24 @@ def _partials(batch: DataFrame, batch_id: int, state: str) -> None:
         prices = batch.filter(F.col("price").isNotNull()).groupBy("god_uid", "price").agg(
             F.count(F.lit(1)).alias("n")
         )
-        ids = batch.filter(F.col("order_id").isNotNull()).select("god_uid", "order_id").distinct()
         write_batch(units, batch_id, f"{state}/units")
         write_batch(prices, batch_id, f"{state}/prices")
-        write_batch(ids, batch_id, f"{state}/orders")
     finally:
         batch.unpersist()
 
 
+def _new_order_counts(batch: DataFrame, batch_id: int, state: str) -> None:
+    counts = batch.groupBy("god_uid").agg(F.count(F.lit(1)).alias("new_orders"))
+    write_batch(counts, batch_id, f"{state}/new_orders")
+
+
+def _reader(spark: SparkSession, files: str, max_files_per_trigger: int | None):
+    reader = spark.readStream.option("pathGlobFilter", files).schema(ORDER_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader
+
+
 def start_order_summary(
     spark: SparkSession,
     source: str,
@@ -55,23 +71,40 @@ def start_order_summary(
     files: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-) -> StreamingQuery:
-    """Start the stream over the Parquet files in folder ``source`` matching ``files``.
+) -> list[StreamingQuery]:
+    """Start both streams over the Parquet files in folder ``source`` matching ``files``.
 
-    ``state`` holds the query checkpoint and the partial tables; reuse it
-    to resume where a stopped run ended.
+    ``state`` holds the checkpoints and the partial tables; reuse it to
+    resume where a stopped run ended.  Returns the two running queries.
     """
-    reader = spark.readStream.option("pathGlobFilter", files).schema(ORDER_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
-    writer = (
-        stream.writeStream.foreachBatch(lambda df, bid: _partials(df, bid, state))
-        .option("checkpointLocation", f"{state}/checkpoint")
+    rows = _reader(spark, files, max_files_per_trigger).parquet(source)
+    ids = (
+        _reader(spark, files, max_files_per_trigger)
+        .parquet(source)
+        .filter(F.col("order_id").isNotNull())
+        .select("god_uid", "order_id")
+        .dropDuplicates(["god_uid", "order_id"])
     )
+    writers = [
+        rows.writeStream.foreachBatch(lambda df, bid: _row_partials(df, bid, state)).option(
+            "checkpointLocation", f"{state}/checkpoint_rows"
+        ),
+        ids.writeStream.foreachBatch(lambda df, bid: _new_order_counts(df, bid, state)).option(
+            "checkpointLocation", f"{state}/checkpoint_orders"
+        ),
+    ]
     if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+        writers = [w.trigger(availableNow=True) for w in writers]
+    return [w.start() for w in writers]
+
+
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait for every query to end; raise the first failure."""
+    for q in queries:
+        q.awaitTermination()
+    for q in queries:
+        if q.exception() is not None:
+            raise q.exception()
 
 
 def current_summary(spark: SparkSession, state: str) -> DataFrame:
@@ -80,8 +113,8 @@ def current_summary(spark: SparkSession, state: str) -> DataFrame:
         F.sum("units").cast("bigint").alias("total_sum"),
         F.try_divide(F.sum("price_sum"), F.sum("price_n")).alias("avg_price"),
     )
-    ids = spark.read.parquet(f"{state}/orders").groupBy("god_uid").agg(
-        F.count_distinct("order_id").alias("order_num")
+    ids = spark.read.parquet(f"{state}/new_orders").groupBy("god_uid").agg(
+        F.sum("new_orders").alias("order_num")
     )
     p80 = discrete_quantiles(
         spark.read.parquet(f"{state}/prices"), ["god_uid"], "price", {"p80_price": 0.8}, weight="n"
@@ -109,16 +142,14 @@ def publish_summary(spark: SparkSession, state: str) -> DataFrame:
 def order_summary_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Consume the whole order log as a stream, then publish the summary."""
     state = fresh_folder(spark, "order-summary-stream")
-    query = start_order_summary(spark, folder, state, files="play_orders.parquet")
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    await_all(start_order_summary(spark, folder, state, files="play_orders.parquet"))
     return publish_summary(spark, state)
 
 
 __all__ = [
     "ORDER_SCHEMA",
     "start_order_summary",
+    "await_all",
     "current_summary",
     "publish_summary",
     "order_summary_stream",

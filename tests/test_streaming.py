@@ -43,8 +43,8 @@ def _stage(src_dirs, dest, upto):
                         b.write(a.read())
 
 
-def _drop_last_commit(state):
-    commits = os.path.join(_local(state), "checkpoint", "commits")
+def _drop_last_commit(state, checkpoint="checkpoint"):
+    commits = os.path.join(_local(state), checkpoint, "commits")
     last = max(int(f) for f in os.listdir(commits) if f.isdigit())
     os.remove(os.path.join(commits, str(last)))
     crc = os.path.join(commits, f".{last}.crc")
@@ -58,11 +58,12 @@ def test_order_summary_stream_restarts(spark, folder):
     parts = _split(spark, orders, base + "/parts", 4)
     src, state = base + "/source", base + "/state"
     _stage(parts, src, 2)
-    SO.start_order_summary(spark, src, state, max_files_per_trigger=1).awaitTermination()
+    SO.await_all(SO.start_order_summary(spark, src, state, max_files_per_trigger=1))
     # A batch whose commit was lost is replayed on restart; it must not count twice.
-    _drop_last_commit(state)
+    _drop_last_commit(state, "checkpoint_rows")
+    _drop_last_commit(state, "checkpoint_orders")
     _stage(parts, src, 4)
-    SO.start_order_summary(spark, src, state, max_files_per_trigger=1).awaitTermination()
+    SO.await_all(SO.start_order_summary(spark, src, state, max_files_per_trigger=1))
     got = spark_rows(SO.publish_summary(spark, state))
     assert_rows(got, spark_rows(O.order_summary_exact(spark, folder)))
 
