@@ -71,6 +71,7 @@ def raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def typed(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed stones of ``folder``'s raw gem list (see ``sources.gems.typed_gems``)."""
     return typed_gems(raw(spark, folder))
 
 
@@ -99,6 +100,7 @@ def typed_ingest_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parquet_export(spark: SparkSession, folder: str) -> DataFrame:
+    """gem_id, color and clarity written to a new Parquet folder and read back."""
     path = fresh_folder(spark, "gems-parquet")
     raw(spark, folder).select("gem_id", "color", "clarity").write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
@@ -117,6 +119,7 @@ def write_gem_json(spark: SparkSession, folder: str) -> str:
 
 
 def json_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed (gem_id, carat, color, arr1) written as JSON lines and read back with a declared schema."""
     return spark.read.schema(JSON_SCHEMA).json(write_gem_json(spark, folder))
 
 
@@ -172,6 +175,7 @@ def schema_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gem_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Stones heavier than 0.2 carat whose y is exactly 0 or 4."""
     return filtered(typed(spark, folder))
 
 
@@ -191,6 +195,7 @@ WHERE color IS NOT NULL AND clarity IS NOT NULL AND depth IS NOT NULL
 
 
 def sorted_gems(spark: SparkSession, folder: str) -> DataFrame:
+    """All typed stones by x descending, y ascending, then gem_id."""
     return typed(spark, folder).orderBy(
         F.col("x").desc_nulls_last(), F.col("y").asc_nulls_last(), F.col("gem_id").asc()
     )
@@ -200,6 +205,7 @@ SORTED_GEMS_SQL = TYPED_GEMS_CTE + "SELECT * FROM typed ORDER BY x DESC NULLS LA
 
 
 def fahrenheit_x(spark: SparkSession, folder: str) -> DataFrame:
+    """``x * 9 / 5 + 32`` for every stone."""
     return typed(spark, folder).select("gem_id", "color", "clarity", fahrenheit(F.col("x")).alias("x_f"))
 
 
@@ -207,6 +213,7 @@ FAHRENHEIT_X_SQL = TYPED_GEMS_CTE + "SELECT gem_id, color, clarity, ((x * 9.0) /
 
 
 def lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stone: code points in color and elements in the text array."""
     return typed(spark, folder).select(
         "gem_id", F.char_length("color").alias("color_len"), F.size("arr2").alias("arr2_len")
     )
@@ -218,6 +225,7 @@ SELECT gem_id, CAST(length(color) AS INT) AS color_len, CAST(len(arr2) AS INT) A
 
 
 def numeric_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stone: x / y, the truncated remainder, sqrt(x * y), (x + y)^2 and x^2 + y^2 + z^2."""
     x, y, z = F.col("x"), F.col("y"), F.col("z")
     return typed(spark, folder).select(
         "gem_id",
@@ -241,6 +249,7 @@ FROM typed
 
 
 def explode_dims(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per element of each stone's dimension array, with all typed columns."""
     return typed(spark, folder).withColumn("new_clo_from_arr", F.explode("arr1"))
 
 
@@ -248,6 +257,7 @@ EXPLODE_DIMS_SQL = TYPED_GEMS_CTE + "SELECT *, unnest(arr1) AS new_clo_from_arr
 
 
 def color_depth_map(spark: SparkSession, folder: str) -> DataFrame:
+    """A one-entry map {color: depth} per stone, expanded back into key and value rows."""
     m = F.create_map(F.col("color"), F.col("depth"))
     return (
         typed(spark, folder)
@@ -272,6 +282,7 @@ FLAT_VALUES_SQL = TYPED_GEMS_CTE + "SELECT color, unnest(arr2) AS value FROM typ
 
 
 def vv_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of text-array elements, over all stones, containing 'VV'."""
     hits = F.size(F.filter("arr2", lambda e: e.contains("VV")))
     return typed(spark, folder).agg(F.coalesce(F.sum(hits), F.lit(0)).cast("bigint").alias("vv_count"))
 
@@ -282,11 +293,13 @@ SELECT CAST(coalesce(sum(len(list_filter(arr2, lambda e: contains(e, 'VV')))), 0
 
 
 def bag_intersect_dims(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stone, the multiset intersection of its dimensions (as text) with its text array."""
     left = F.transform("arr1", double_text)
     return typed(spark, folder).select("gem_id", bag_intersect(left, F.col("arr2")).alias("inter"))
 
 
 def set_intersect_dims(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stone, the distinct values in both its dimension text and its text array."""
     left = F.transform("arr1", double_text)
     return typed(spark, folder).select("gem_id", F.array_intersect(left, F.col("arr2")).alias("inter"))
 
@@ -295,6 +308,7 @@ def set_intersect_dims(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_gems(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct typed stones over the nine value columns, arrays included."""
     return typed(spark, folder).select(*VALUE_COLUMNS).distinct()
 
 
@@ -302,6 +316,7 @@ DISTINCT_GEMS_SQL = TYPED_GEMS_CTE + "SELECT DISTINCT carat, color, clarity, x,
 
 
 def union_filtered(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct stones followed by the filtered stones, duplicates kept."""
     t = typed(spark, folder)
     return t.select(*VALUE_COLUMNS).distinct().unionByName(filtered(t).select(*VALUE_COLUMNS))
 
@@ -358,6 +373,7 @@ SELECT * FROM typed WHERE ('0x' || substr(md5(CAST(gem_id AS VARCHAR)), 1, 8))::
 
 
 def color_depth_agg(spark: SparkSession, folder: str) -> DataFrame:
+    """Per color and depth text: stones with a clarity, sum of x - 2y, and mean y."""
     return typed(spark, folder).groupBy("color", "depth").agg(
         F.count("clarity").alias("count"),
         F.sum(F.col("x") - 2 * F.col("y")).alias("sum"),
@@ -384,6 +400,7 @@ SELECT color, clarity, sum(x) AS sum_x, max(x) AS max_x FROM typed GROUP BY colo
 
 
 def z_sum_by_color(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum of z per color."""
     return typed(spark, folder).groupBy("color").agg(F.sum("z").alias("z_sum"))
 
 
@@ -391,6 +408,7 @@ Z_SUM_BY_COLOR_SQL = TYPED_GEMS_CTE + "SELECT color, sum(z) AS z_sum FROM typed
 
 
 def count_by_color_clarity(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of stones per (color, clarity), nulls as their own groups."""
     return typed(spark, folder).groupBy("color", "clarity").agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -18,6 +18,7 @@ SCORE_TABLE = "scores_by_course"
 
 
 def student_typed_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the student register with typed birth dates and the unparsable ones; return the register."""
     t = Tables(spark, folder)
     out = fresh_folder(spark, "students-typed")
     typed, _rejects = write_typed_students(spark, t.students, out + "/typed", out + "/bad_birth_dates")
@@ -25,6 +26,7 @@ def student_typed_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_validated_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the valid distinct score rows and the quarantine; return the valid rows read back."""
     t = Tables(spark, folder)
     out = fresh_folder(spark, "scores-validated")
     valid, _quarantine = write_validated_scores(
@@ -34,6 +36,7 @@ def score_validated_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_table_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the whole order log as a table partitioned by order day and return it read back."""
     out = fresh_folder(spark, "orders-table")
     return write_order_table(spark, Tables(spark, folder).play_orders, out + "/table", out + "/quarantine")
 
@@ -67,4 +70,5 @@ def save_scores_table(
 
 
 def score_catalog_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the scores as a catalog table partitioned by course and return it read by name."""
     return save_scores_table(spark, Tables(spark, folder).scores)

@@ -24,6 +24,7 @@ DISTINCT_RSD = 0.02  # well inside the 15% error the summary allows, 3 KB of ske
 
 
 def orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The order log of ``folder``."""
     return Tables(spark, folder).play_orders
 
 
@@ -38,6 +39,7 @@ def summary(df: DataFrame) -> DataFrame:
 
 
 def order_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller: units, approximate distinct orders, mean price and approximate 80th-percentile price."""
     return summary(orders(spark, folder))
 
 
@@ -55,6 +57,7 @@ def exact_summary(df: DataFrame) -> DataFrame:
 
 
 def order_summary_exact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller: units, exact distinct orders, mean price and exact discrete 80th-percentile price."""
     return exact_summary(orders(spark, folder))
 
 
@@ -152,6 +155,7 @@ def status_maps(df: DataFrame) -> DataFrame:
 
 
 def seller_status_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller: status -> row count map, the count at status '0', and the sorted statuses."""
     m = F.col("status_counts")
     return status_maps(orders(spark, folder)).select(
         "god_uid",
@@ -172,6 +176,7 @@ def seller_status_map_edit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seller_status_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per (seller, status) with its number of rows, from the status maps."""
     return status_maps(orders(spark, folder)).select(
         "god_uid", F.explode("status_counts").alias("status", "n")
     )

@@ -83,6 +83,7 @@ WHERE a.cid = '01' AND b.cid = '02' AND a.score > b.score
 
 
 def took_both_courses(spark: SparkSession, folder: str, a: str = COURSE_A, b: str = COURSE_B) -> DataFrame:
+    """Students with score rows in both course ``a`` and course ``b``."""
     t = Tables(spark, folder)
     per = (
         t.scores.filter(F.col("cid").isin(a, b))
@@ -138,6 +139,7 @@ WHERE a.score_avg >= 60
 
 
 def students_with_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Student rows, unchanged, that have at least one non-null score."""
     t = Tables(spark, folder)
     return t.students.join(t.scores.filter(F.col("score").isNotNull()), "sid", "left_semi")
 
@@ -155,6 +157,7 @@ def _totals(scores: DataFrame) -> DataFrame:
 
 
 def student_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per student with scores: number of score rows and the sum of non-null scores."""
     t = Tables(spark, folder)
     return _with_names(_totals(t.scores), t).select("sname", "sid", "nums", "score_sum")
 
@@ -185,6 +188,7 @@ LEFT JOIN (SELECT sid, count(*) AS nums, sum(score) AS score_sum FROM scores GRO
 
 
 def teachers_with_surname(spark: SparkSession, folder: str, prefix: str = SURNAME) -> DataFrame:
+    """Number of teachers whose name starts with ``prefix``."""
     t = Tables(spark, folder)
     return t.teachers.filter(F.col("tname").startswith(prefix)).agg(F.count(F.lit(1)).alias("nums"))
 
@@ -233,6 +237,7 @@ HAVING count(DISTINCT s.cid) < (SELECT count(DISTINCT cid) FROM scores)
 
 
 def shares_a_course(spark: SparkSession, folder: str, anchor: str = ANCHOR_SID) -> DataFrame:
+    """Other students sharing at least one course with the anchor student; ``nums`` counts the shared courses."""
     t = Tables(spark, folder)
     return compare_with_anchor(t.scores, "sid", "cid", anchor, "overlap")
 
@@ -248,6 +253,7 @@ GROUP BY p.sid
 
 
 def covers_anchor_courses(spark: SparkSession, folder: str, anchor: str = ANCHOR_SID) -> DataFrame:
+    """Other students whose course set contains the anchor student's whole set; ``nums`` is their set's size."""
     t = Tables(spark, folder)
     return compare_with_anchor(t.scores, "sid", "cid", anchor, "superset")
 
@@ -265,6 +271,7 @@ WHERE m = (SELECT count(*) FROM anchor) AND m > 0
 
 
 def same_courses_as_anchor(spark: SparkSession, folder: str, anchor: str = ANCHOR_SID) -> DataFrame:
+    """Other students whose course set equals the anchor student's; ``nums`` is its size."""
     t = Tables(spark, folder)
     return compare_with_anchor(t.scores, "sid", "cid", anchor, "equal")
 
@@ -301,6 +308,7 @@ FROM students st LEFT JOIN per ON per.sid = st.sid
 
 
 def none_of_teacher(spark: SparkSession, folder: str, tname: str = TEACHER_NAME) -> DataFrame:
+    """Students (with or without scores) who took none of the named teacher's courses."""
     t = Tables(spark, folder)
     tc = _teacher_courses(t, tname)
     taken = join_small(t.scores.select("sid", "cid"), tc, "cid", "left_semi")
@@ -331,6 +339,7 @@ HAVING count(DISTINCT cid) = (SELECT count(DISTINCT cid) FROM scores)
 
 
 def repeated_failures(spark: SparkSession, folder: str, fail_at_most: float = 60.0, times: int = 2) -> DataFrame:
+    """Students with at least ``times`` scores at or below ``fail_at_most``, with their mean score."""
     t = Tables(spark, folder)
     per = (
         t.scores.groupBy("sid")
@@ -388,6 +397,7 @@ ORDER BY s.sid, s.score DESC
 
 
 def average_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean score per student, highest first (nulls last), ties by sid."""
     t = Tables(spark, folder)
     return (
         t.scores.groupBy("sid")
@@ -512,6 +522,7 @@ def _ranked_scores(t: Tables, k: int, descending: bool) -> DataFrame:
 
 
 def top_three(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """Per course, the non-null score rows ranked in the top ``k`` (rank with gaps), ties kept."""
     t = Tables(spark, folder)
     return _ranked_scores(t, k, True).select("sid", "cid", "score", "rank1")
 
@@ -525,6 +536,7 @@ WHERE rank1 <= 3
 
 
 def top_two(spark: SparkSession, folder: str, k: int = 2) -> DataFrame:
+    """Per course, the non-null score rows ranked in the top ``k`` (rank with gaps), ties kept."""
     t = Tables(spark, folder)
     return _ranked_scores(t, k, True).select("cid", "sid", "score", "rank1")
 
@@ -538,6 +550,7 @@ WHERE rank1 <= 2
 
 
 def bottom_two(spark: SparkSession, folder: str, k: int = 2) -> DataFrame:
+    """Per course, the non-null score rows ranked in the bottom ``k`` (rank with gaps, ascending), ties kept."""
     t = Tables(spark, folder)
     return _ranked_scores(t, k, False).select("cid", "sid", "score", "rank1")
 
@@ -594,6 +607,7 @@ WHERE rank1 = 1
 
 
 def single_best_for_teacher(spark: SparkSession, folder: str, tname: str = TEACHER_NAME) -> DataFrame:
+    """One best row per course of the named teacher(s): highest score, ties broken by sid."""
     t = Tables(spark, folder)
     best = first_per_group(_named_teacher_scores(t, tname), ["cid"], "score", ["sid"])
     return best.select("cid", "sid", "sname", "score")
@@ -634,6 +648,7 @@ WHERE nums > 1
 
 
 def enrollment(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct students per course seen in the scores."""
     t = Tables(spark, folder)
     return t.scores.groupBy("cid").agg(F.count_distinct("sid").alias("nums"))
 
@@ -642,6 +657,7 @@ ENROLLMENT_SQL = "SELECT cid, count(DISTINCT sid) AS nums FROM scores GROUP BY c
 
 
 def popular_courses(spark: SparkSession, folder: str, minimum: int = 5) -> DataFrame:
+    """Courses with at least ``minimum`` distinct students."""
     return enrollment(spark, folder).filter(F.col("nums") >= minimum)
 
 
@@ -651,6 +667,7 @@ SELECT cid, count(DISTINCT sid) AS nums FROM scores GROUP BY cid HAVING count(DI
 
 
 def min_courses(spark: SparkSession, folder: str, minimum: int = 2) -> DataFrame:
+    """Students with at least ``minimum`` distinct courses."""
     t = Tables(spark, folder)
     return t.scores.groupBy("sid").agg(F.count_distinct("cid").alias("nums")).filter(
         F.col("nums") >= minimum
@@ -663,6 +680,7 @@ SELECT sid, count(DISTINCT cid) AS nums FROM scores GROUP BY sid HAVING count(DI
 
 
 def min_scores(spark: SparkSession, folder: str, minimum: int = 2) -> DataFrame:
+    """Students with at least ``minimum`` non-null score rows, with names."""
     t = Tables(spark, folder)
     per = t.scores.groupBy("sid").agg(F.count("score").alias("nums")).filter(F.col("nums") >= minimum)
     return _with_names(per, t).select("sid", "sname", "nums")
@@ -676,6 +694,7 @@ GROUP BY s.sid, st.sname HAVING count(s.score) >= 2
 
 
 def count_by_sex(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of students per sex value; null is a group of its own."""
     t = Tables(spark, folder)
     return t.students.groupBy("ssex").agg(F.count(F.lit(1)).alias("nums"))
 
@@ -684,6 +703,7 @@ COUNT_BY_SEX_SQL = "SELECT ssex, count(*) AS nums FROM students GROUP BY ssex"
 
 
 def name_contains(spark: SparkSession, folder: str, fragment: str = NAME_FRAGMENT) -> DataFrame:
+    """Students whose name contains ``fragment`` as an exact substring."""
     t = Tables(spark, folder)
     return t.students.filter(F.col("sname").contains(fragment))
 
@@ -709,6 +729,7 @@ GROUP BY sname HAVING count(*) >= 2
 
 
 def duplicate_names_and_sex(spark: SparkSession, folder: str) -> DataFrame:
+    """(name, sex) pairs held by two or more students."""
     return duplicate_names(spark, folder, ("sname", "ssex"))
 
 
@@ -722,6 +743,7 @@ GROUP BY sname, ssex HAVING count(*) >= 2
 
 
 def failed_named_course(spark: SparkSession, folder: str, cname: str = COURSE_NAME, fail_below: float = 60.0) -> DataFrame:
+    """Failing score rows (below ``fail_below``) in every course named ``cname``, with names."""
     t = Tables(spark, folder)
     cids = t.courses.filter(F.col("cname") == F.lit(cname)).select("cid")
     rows = join_small(t.scores.filter(F.col("score") < fail_below), cids, "cid", "left_semi")
@@ -736,6 +758,7 @@ WHERE s.score < 60 AND s.cid IN (SELECT cid FROM courses WHERE cname = 'Chemistr
 
 
 def all_enrollments(spark: SparkSession, folder: str) -> DataFrame:
+    """Every student with each of their score rows; a student without scores gives one row of nulls."""
     t = Tables(spark, folder)
     return _names(t).join(t.scores, "sid", "left").select("sname", "sid", "cid", "score")
 
@@ -746,6 +769,7 @@ SELECT st.sname, st.sid, s.cid, s.score FROM students st LEFT JOIN scores s ON s
 
 
 def high_scores(spark: SparkSession, folder: str, above: float = 70.0) -> DataFrame:
+    """Score rows above ``above`` of known students and courses, with both names."""
     t = Tables(spark, folder)
     rows = join_small(t.scores.filter(F.col("score") > above), t.courses.select("cid", "cname"), "cid")
     return _with_names(rows, t).select("sname", "sid", "cid", "cname", "score")
@@ -759,6 +783,7 @@ WHERE s.score > 70
 
 
 def failing_scores(spark: SparkSession, folder: str, fail_below: float = 60.0) -> DataFrame:
+    """Every score row below ``fail_below``, unknown students and courses included."""
     t = Tables(spark, folder)
     return t.scores.filter(F.col("score") < fail_below).select("sid", "cid", "score")
 
@@ -767,6 +792,7 @@ FAILING_SCORES_SQL = "SELECT sid, cid, score FROM scores WHERE score < 60"
 
 
 def above_in_course(spark: SparkSession, folder: str, course: str = COURSE_A, above: float = 40.0) -> DataFrame:
+    """Students with a score above ``above`` (strict) in ``course``."""
     t = Tables(spark, folder)
     sids = t.scores.filter((F.col("cid") == course) & (F.col("score") > above)).select("sid").distinct()
     return _with_names(sids, t).select("sname", "sid")
@@ -782,6 +808,7 @@ WHERE st.sid IN (SELECT sid FROM scores WHERE cid = '01' AND score > 40)
 
 
 def born_in_year(spark: SparkSession, folder: str, year: int = 2003) -> DataFrame:
+    """Students whose parsed birth date falls in ``year``; unparsable dates never match."""
     t = Tables(spark, folder)
     birth = parse_ymd(F.col("sage"))
     return t.students.filter(F.year(birth) == year)
@@ -797,6 +824,7 @@ BORN_IN_YEAR_SQL = f"SELECT * FROM students WHERE year({_BIRTH_SQL}) = 2003"
 
 
 def age_by_calendar_year(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Every student's age as the calendar year of ``as_of`` minus the birth year."""
     t = Tables(spark, folder)
     return t.students.select("sid", age_by_year(parse_ymd(F.col("sage")), as_of).alias("age1"))
 
@@ -805,6 +833,7 @@ AGE_BY_CALENDAR_YEAR_SQL = f"SELECT sid, CAST(2026 - year({_BIRTH_SQL}) AS INT)
 
 
 def age_in_years(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Every student's age in completed years on ``as_of``; 29 February turns over on 1 March."""
     t = Tables(spark, folder)
     return t.students.select("sid", exact_age(parse_ymd(F.col("sage")), as_of).alias("age2"))
 
@@ -826,18 +855,22 @@ def birthdays_in(spark: SparkSession, folder: str, which: str, as_of: str = DEFA
 
 
 def birthdays_this_week(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Students with a birthday in the Monday-to-Sunday week holding ``as_of``."""
     return birthdays_in(spark, folder, "this_week", as_of)
 
 
 def birthdays_next_week(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Students with a birthday in the Monday-to-Sunday week after ``as_of``'s week."""
     return birthdays_in(spark, folder, "next_week", as_of)
 
 
 def birthdays_this_month(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Students with a birthday in ``as_of``'s calendar month."""
     return birthdays_in(spark, folder, "this_month", as_of)
 
 
 def birthdays_next_month(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Students with a birthday in the calendar month after ``as_of``'s month."""
     return birthdays_in(spark, folder, "next_month", as_of)
 
 

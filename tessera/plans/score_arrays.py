@@ -11,7 +11,7 @@ functions, so none needs a Python worker.  Indexes start at 0.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import double_text
@@ -37,6 +37,7 @@ def _lists(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_arrays(spark: SparkSession, folder: str) -> DataFrame:
+    """Per student in the scores: parallel course and score arrays ordered by course, then score (nulls first)."""
     return _lists(spark, folder).select("sid", "cid_list", "score_list")
 
 
@@ -57,6 +58,7 @@ COURSE_SETS_SQL = "SELECT sid, list(DISTINCT cid ORDER BY cid) AS courses FROM s
 
 
 def score_array_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per student: list length, and sum, minimum, maximum and passes (>= 60) of the non-null scores."""
     sl = F.col("score_list")
     present = F.filter(sl, lambda x: x.isNotNull())
     return _lists(spark, folder).select(
@@ -77,6 +79,7 @@ FROM scores GROUP BY sid
 
 
 def score_array_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Per student: append 100, insert -1 at index 2, drop index 0, drop the first 60, set index 1 to 0."""
     sl = F.col("score_list")
     return _lists(spark, folder).select(
         "sid",
@@ -89,6 +92,7 @@ def score_array_edits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_array_slices(spark: SparkSession, folder: str) -> DataFrame:
+    """Per student: indexes [1, 4), all but the first two, all but the last two, and the list after its leading run below 60."""
     sl = F.col("score_list")
     return _lists(spark, folder).select(
         "sid",
@@ -100,6 +104,7 @@ def score_array_slices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_array_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Per student: element at index 3, first score of 90 or more, and index of the first 60 (-1 if none)."""
     sl = F.col("score_list")
     return _lists(spark, folder).select(
         "sid",
@@ -110,6 +115,7 @@ def score_array_search(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_array_dedup_sort(spark: SparkSession, folder: str) -> DataFrame:
+    """Per student: first occurrences, ascending and descending sorts, and the reversed list."""
     sl = F.col("score_list")
     return _lists(spark, folder).select(
         "sid",
@@ -121,6 +127,7 @@ def score_array_dedup_sort(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_array_transform(spark: SparkSession, folder: str) -> DataFrame:
+    """Per student: natural logarithm (null unless positive), times 1.5, and squared, element by element."""
     sl = F.col("score_list")
     return _lists(spark, folder).select(
         "sid",
@@ -140,6 +147,7 @@ FROM scores GROUP BY sid
 
 
 def score_array_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Per student: scores below 60, and the (course, score) pairs at 90 or more."""
     pairs = F.col("_pairs")
     return _lists(spark, folder).select(
         "sid",
@@ -149,6 +157,7 @@ def score_array_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_array_to_string(spark: SparkSession, folder: str) -> DataFrame:
+    """Per student, the non-null scores joined by ',' as shortest decimal text."""
     sl = F.col("score_list")
     return _lists(spark, folder).select(
         "sid", F.array_join(F.transform(sl, double_text), ",").alias("joined")
@@ -166,6 +175,7 @@ def _with_anchor(lists: DataFrame, anchor: str) -> DataFrame:
 
 
 def course_bag_intersect(spark: SparkSession, folder: str, anchor: str = ANCHOR_SID) -> DataFrame:
+    """Per student, their course list intersected with the anchor's, as multisets, and its length."""
     lists = _with_anchor(_lists(spark, folder), anchor)
     common = N.bag_intersect(F.col("cid_list"), F.col("_anchor"))
     return lists.select("sid", common.alias("common")).select(
@@ -174,6 +184,7 @@ def course_bag_intersect(spark: SparkSession, folder: str, anchor: str = ANCHOR_
 
 
 def course_bag_diff(spark: SparkSession, folder: str, anchor: str = ANCHOR_SID) -> DataFrame:
+    """Per student, their course list minus the anchor's, as multisets, in their own order."""
     lists = _with_anchor(_lists(spark, folder), anchor)
     return lists.select("sid", N.bag_difference(F.col("cid_list"), F.col("_anchor")).alias("rest"))
 

@@ -28,6 +28,7 @@ def start_word_count(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
+    """Start the stream of word counts over the Parquet files in folder ``source`` matching ``files``."""
     reader = spark.readStream.option("pathGlobFilter", files).schema(LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

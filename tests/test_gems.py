@@ -6,7 +6,6 @@ import math
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.plans import gems as G
 from tessera.session import fresh_folder, path_exists

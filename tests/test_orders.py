@@ -6,7 +6,6 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.plans import orders as O
 
