@@ -98,6 +98,39 @@ def load_order_day(spark: SparkSession, orders: DataFrame, table_path: str, day)
     return read_order_day(spark, table_path, day)
 
 
+def save_order_table(spark: SparkSession, orders: DataFrame, name: str, location: str) -> DataFrame:
+    """Backfill into a catalog table ``name`` partitioned by ``order_date``, stored at ``location``."""
+    (
+        timed_orders(orders)
+        .repartitionByRange("order_date", "create_ts")
+        .write.mode("overwrite")
+        .partitionBy("order_date")
+        .option("path", location)
+        .saveAsTable(name)
+    )
+    return spark.read.table(name)
+
+
+def insert_order_day(spark: SparkSession, orders: DataFrame, name: str, day) -> DataFrame:
+    """Replace one day of the catalog order table ``name`` with ``insertInto``.
+
+    ``insertInto`` matches columns by position, so the rows are projected to
+    the table's column order; dynamic partition overwrite replaces only the
+    day written.  Returns the day read back from the table.
+    """
+    day = dt.date.fromisoformat(day) if isinstance(day, str) else day
+    columns = spark.read.table(name).columns
+    rows = timed_orders(orders).filter(F.col("order_date") == F.lit(day)).select(*columns)
+    (
+        rows.repartitionByRange("create_ts")
+        .write.option("partitionOverwriteMode", "dynamic")
+        .insertInto(name, overwrite=True)
+    )
+    return spark.read.table(name).filter(F.col("order_date") == F.lit(day)).select(
+        *ORDER_COLUMNS, "create_ts", "order_date"
+    )
+
+
 def read_order_day(spark: SparkSession, table_path: str, day) -> DataFrame:
     """One day of the order table; partition pruning reads only that folder."""
     day = dt.date.fromisoformat(day) if isinstance(day, str) else day
@@ -118,5 +151,7 @@ __all__ = [
     "time_quarantine",
     "write_order_table",
     "load_order_day",
+    "save_order_table",
+    "insert_order_day",
     "read_order_day",
 ]

@@ -83,3 +83,21 @@ def test_catalog_table_replaces(spark, folder):
     n = first.count()
     again = L.score_catalog_table(spark, folder)
     assert again.count() == n == Tables(spark, folder).scores.count()
+
+
+def test_insert_day_into_catalog_table(spark, folder):
+    from tessera.sources.orders import insert_order_day, save_order_table
+
+    orders = Tables(spark, folder).play_orders
+    location = fresh_folder(spark, "catalog-orders")
+    name = "orders_by_day_test"
+    day = dt.date(2026, 4, 15)
+    table = save_order_table(spark, orders, name, location)
+    other = table.filter(F.col("order_date") != day)
+    before = spark_rows(other)
+    # Replace the day with half its rows, then reload it in full.
+    half = orders.filter(F.col("num") == 1)
+    insert_order_day(spark, half, name, day)
+    got = spark_rows(insert_order_day(spark, orders, name, day))
+    assert_rows(got, spark_rows(timed_orders(orders).filter(F.col("order_date") == day)))
+    assert_rows(spark_rows(spark.read.table(name).filter(F.col("order_date") != day)), before)
