@@ -12,6 +12,7 @@ run again after a stop, leaves one copy of the day.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,19 +113,26 @@ def save_order_table(spark: SparkSession, orders: DataFrame, name: str, location
 
 
 def insert_order_day(spark: SparkSession, orders: DataFrame, name: str, day) -> DataFrame:
-    """Replace one day of the catalog order table ``name`` with ``insertInto``.
+    """Replace one day of the catalog order table ``name``.
 
-    ``insertInto`` matches columns by position, so the rows are projected to
-    the table's column order; dynamic partition overwrite replaces only the
-    day written.  Returns the day read back from the table.
+    ``INSERT OVERWRITE ... PARTITION (order_date = day)`` names the partition
+    statically, so exactly that day is replaced whatever the session's
+    partition overwrite mode.  Returns the day read back from the table.
     """
+    if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)*", name):
+        raise ValueError(f"not a table name: {name!r}")
     day = dt.date.fromisoformat(day) if isinstance(day, str) else day
-    columns = spark.read.table(name).columns
-    rows = timed_orders(orders).filter(F.col("order_date") == F.lit(day)).select(*columns)
-    (
-        rows.repartitionByRange("create_ts")
-        .write.option("partitionOverwriteMode", "dynamic")
-        .insertInto(name, overwrite=True)
+    columns = [c for c in spark.read.table(name).columns if c != "order_date"]
+    rows = (
+        timed_orders(orders)
+        .filter(F.col("order_date") == F.lit(day))
+        .select(*columns)
+        .repartitionByRange("create_ts")
+    )
+    spark.sql(
+        f"INSERT OVERWRITE TABLE {name} PARTITION (order_date = DATE '{day.isoformat()}') "
+        f"SELECT {', '.join(columns)} FROM {{rows}}",
+        rows=rows,
     )
     return spark.read.table(name).filter(F.col("order_date") == F.lit(day)).select(
         *ORDER_COLUMNS, "create_ts", "order_date"
