@@ -939,25 +939,41 @@ FROM base
 
 
 def course_report(spark: SparkSession, folder: str) -> DataFrame:
-    """One line per course: teacher, enrollment, average, pass rate and best student."""
+    """One line per course: teacher, enrollment, average, pass rate and best student.
+
+    The best student is found apart from the other figures: the highest
+    score per course first, then the smallest sid among the rows with it.
+    Keeping the text-valued pick out of the main aggregate lets that one
+    stay a hash aggregate; only the tied top rows reach the second step.
+    """
     t = Tables(spark, folder)
     s = F.col("score")
-    best_key = F.when(s.isNotNull(), F.struct((-s).alias("neg"), F.col("sid")))
     per = t.scores.groupBy("cid").agg(
         F.count_distinct("sid").alias("students"),
         F.avg("score").alias("avg_score"),
         share(F.count_if(s >= 60), F.count("score")).alias("pass_rate"),
-        F.min_by("sid", best_key).alias("best_sid"),
+        F.max("score").alias("_top"),
+    )
+    tops = per.select("cid", F.col("_top").alias("score")).filter(F.col("score").isNotNull())
+    best = (
+        t.scores.select("cid", "score", "sid")
+        .join(tops, ["cid", "score"], "left_semi")
+        .groupBy("cid")
+        .agg(F.min("sid").alias("best_sid"))
     )
     courses = t.courses.join(t.teachers, "tid", "left").select("cid", "cname", "tname")
-    return courses.join(per, "cid", "left").select(
-        "cid",
-        "cname",
-        "tname",
-        F.coalesce("students", F.lit(0)).alias("students"),
-        "avg_score",
-        "pass_rate",
-        "best_sid",
+    return (
+        courses.join(per, "cid", "left")
+        .join(best, "cid", "left")
+        .select(
+            "cid",
+            "cname",
+            "tname",
+            F.coalesce("students", F.lit(0)).alias("students"),
+            "avg_score",
+            "pass_rate",
+            "best_sid",
+        )
     )
 
 
