@@ -235,3 +235,18 @@ def test_ranks_within_splits_hot_ties(spark):
         F.row_number().over(Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last(), "id")).alias("rank3"),
     )
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_join_small_both_ways(spark):
+    from tessera.session import at_most, join_small
+
+    big = spark.createDataFrame([(i % 7, i) for i in range(200)], "k int, v int")
+    small = spark.createDataFrame([(k, f"n{k}") for k in range(5)], "k int, name string")
+    assert at_most(small, 5) and not at_most(small, 4)
+    want = sorted(map(tuple, big.join(small, "k").collect()))
+    hinted = join_small(big, small, "k", max_rows=10)
+    assert "BroadcastHashJoin" in hinted._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, hinted.collect())) == want
+    # Beyond the bound no hint is given; the planner chooses, and the rows are the same.
+    plain = join_small(big, small, "k", max_rows=2)
+    assert sorted(map(tuple, plain.collect())) == want
