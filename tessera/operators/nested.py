@@ -26,7 +26,8 @@ def bag_intersect(left: Column, right: Column) -> Column:
     """Multiset intersection in ``left``'s order.
 
     The k-th occurrence of a value in ``left`` survives when ``right``
-    holds the value at least k times.  Null elements never match.
+    holds the value at least k times.  Null elements never match.  Pass
+    column references: both arrays are read once per element.
     """
     return F.filter(
         left,

@@ -293,9 +293,13 @@ SELECT CAST(coalesce(sum(len(list_filter(arr2, lambda e: contains(e, 'VV')))), 0
 
 
 def bag_intersect_dims(spark: SparkSession, folder: str) -> DataFrame:
-    """Per stone, the multiset intersection of its dimensions (as text) with its text array."""
-    left = F.transform("arr1", double_text)
-    return typed(spark, folder).select("gem_id", bag_intersect(left, F.col("arr2")).alias("inter"))
+    """Per stone, the multiset intersection of its dimensions (as text) with its text array.
+
+    The text form of the dimensions is projected once as a column, so the
+    occurrence counts inside the filter read it instead of recomputing it.
+    """
+    dims = typed(spark, folder).select("gem_id", F.transform("arr1", double_text).alias("_t"), "arr2")
+    return dims.select("gem_id", bag_intersect(F.col("_t"), F.col("arr2")).alias("inter"))
 
 
 def set_intersect_dims(spark: SparkSession, folder: str) -> DataFrame:
@@ -493,8 +497,8 @@ def sql_functions(spark: SparkSession, folder: str) -> DataFrame:
                to_fahrenheit(x) AS x_f,
                strlen(color) AS color_len,
                arr_len(arr2) AS arr2_len,
-               bag_intersect(transform(arr1, v -> CAST(v AS STRING)), arr2) AS inter
-        FROM {gems}
+               bag_intersect(dims, arr2) AS inter
+        FROM (SELECT *, transform(arr1, v -> CAST(v AS STRING)) AS dims FROM {gems})
         """,
         gems=typed(spark, folder),
     )
