@@ -71,8 +71,10 @@ def typed_gems(raw: DataFrame) -> DataFrame:
     are left out (see ``gem_quarantine``)."""
     ok = F.lit(True)
     for c in NUMERIC_FIELDS:
-        ok = ok & number_text(F.col(c)).isNotNull()
-    return _typed(raw.filter(ok), lambda c: number_text(F.col(c)).cast("double"))
+        ok = ok & F.coalesce(F.col(c).rlike(NUMBER_PATTERN), F.lit(False))
+    # Past the filter every field is a plain decimal literal, which the cast
+    # reads directly; it ignores the surrounding white space as well.
+    return _typed(raw.filter(ok), lambda c: F.col(c).cast("double"))
 
 
 def gem_quarantine(raw: DataFrame) -> DataFrame:
