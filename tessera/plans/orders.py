@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from tessera.operators.aggregates import discrete_quantiles
 from tessera.operators.nested import map_total, map_with, map_without
-from tessera.sources.orders import timed_orders
+from tessera.sources.orders import with_order_time
 from tessera.sources.tables import Tables
 
 SKETCH_ACCURACY = 10_000  # percentile sketch: rank error at most n / 10000
@@ -96,11 +96,20 @@ ORDER BY units DESC, god_uid LIMIT 20
 
 
 def seller_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per seller and order day (by parsed order time): units, distinct orders, revenue."""
-    return timed_orders(orders(spark, folder)).groupBy("god_uid", "order_date").agg(
-        F.sum("num").cast("bigint").alias("units"),
-        F.count_distinct("order_id").alias("orders"),
-        F.sum("order_amount").alias("revenue"),
+    """Per seller and order day (by parsed order time): units, distinct orders, revenue.
+
+    Rows whose time does not parse form one null-day group per seller,
+    dropped after the aggregation, so each row's time is parsed only once.
+    """
+    return (
+        with_order_time(orders(spark, folder))
+        .groupBy("god_uid", "order_date")
+        .agg(
+            F.sum("num").cast("bigint").alias("units"),
+            F.count_distinct("order_id").alias("orders"),
+            F.sum("order_amount").alias("revenue"),
+        )
+        .filter(F.col("order_date").isNotNull())
     )
 
 
