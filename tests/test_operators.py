@@ -250,3 +250,23 @@ def test_join_small_both_ways(spark):
     # Beyond the bound no hint is given; the planner chooses, and the rows are the same.
     plain = join_small(big, small, "k", max_rows=2)
     assert sorted(map(tuple, plain.collect())) == want
+
+
+def test_order_time_layouts(spark):
+    from tessera.sources.orders import order_time
+
+    rows = [
+        ("2026-03-01 00:12:05.0", dt.datetime(2026, 3, 1, 0, 12, 5)),
+        ("2026-03-01 00:12:05", dt.datetime(2026, 3, 1, 0, 12, 5)),
+        ("2026-03-01 00:12:05.25", dt.datetime(2026, 3, 1, 0, 12, 5, 250000)),
+        ("2026/03/01 23:59:59", dt.datetime(2026, 3, 1, 23, 59, 59)),
+        ("2026-03-01T08:00:00Z", dt.datetime(2026, 3, 1, 8, 0, 0)),
+        ("0000-00-00 00:00:00", None),
+        ("2026-02-30 10:00:00", None),
+        ("2026-03-01", None),
+        ("", None),
+        (None, None),
+    ]
+    df = spark.createDataFrame([(r[0],) for r in rows], "t string")
+    got = [r.ts for r in df.select(order_time(F.col("t")).alias("ts")).collect()]
+    assert got == [r[1] for r in rows]
