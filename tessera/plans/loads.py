@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.sources.orders import load_order_day, write_order_table
 from tessera.sources.school import write_typed_students, write_validated_scores
 from tessera.sources.tables import Tables
-from tessera.session import fresh_folder, shared_root
+from tessera.session import fresh_folder
 
 DEFAULT_DAY = "2026-04-15"
 SCORE_TABLE = "scores_by_course"
@@ -54,11 +54,12 @@ def save_scores_table(
 ) -> DataFrame:
     """Save scores as a catalog table partitioned by course, replacing any earlier one.
 
-    The table's files live at ``location``, by default ``tables/<name>`` in
-    the shared folder, so every session of the cluster finds the same data
-    and an overwrite replaces it in place.
+    The table is external: its files live at ``location``, by default a fresh
+    folder under the shared folder.  Saving again points the table at the new
+    files, so a rerun replaces the table's rows instead of appending, and no
+    file written earlier is deleted.
     """
-    location = location or f"{shared_root(spark)}/tables/{name}"
+    location = location or fresh_folder(spark, f"tables/{name}")
     (
         scores.select("sid", "cid", "score")
         .write.mode("overwrite")
