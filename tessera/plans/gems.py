@@ -30,9 +30,9 @@ from tessera.operators.nested import bag_intersect
 from tessera.operators.ranking import ranks_within
 from tessera.session import fresh_folder
 from tessera.sources.gems import (
-    RAW_COLUMNS,
     read_gem_csv,
     typed_gems,
+    write_gem_csv,
     write_strict_typed_gems,
     write_typed_gems,
 )
@@ -146,16 +146,7 @@ def csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     apart; white space around fields is kept on both sides.
     """
     path = fresh_folder(spark, "gems-csv")
-    (
-        raw(spark, folder)
-        .select(*RAW_COLUMNS)
-        .write.mode("errorifexists")
-        .option("header", "true")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("emptyValue", '""')
-        .csv(path)
-    )
+    write_gem_csv(raw(spark, folder), path)
     return read_gem_csv(spark, path)
 
 

@@ -44,6 +44,23 @@ def read_gem_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def write_gem_csv(raw: DataFrame, path: str) -> None:
+    """Write the raw gem list as CSV with a header line.
+
+    Nulls are written as nothing and empty text as ``""``, so ``read_gem_csv``
+    tells them apart; white space around fields is kept.
+    """
+    (
+        raw.select(*RAW_COLUMNS)
+        .write.mode("errorifexists")
+        .option("header", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("emptyValue", '""')
+        .csv(path)
+    )
+
+
 def number_text(field: Column) -> Column:
     """The trimmed literal if ``field`` is a plain decimal number, else null."""
     core = F.regexp_extract(field, NUMBER_PATTERN, 1)
@@ -138,6 +155,7 @@ __all__ = [
     "TYPED_COLUMNS",
     "RAW_COLUMNS",
     "read_gem_csv",
+    "write_gem_csv",
     "number_text",
     "typed_gems",
     "gem_quarantine",
