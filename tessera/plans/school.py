@@ -412,21 +412,30 @@ ORDER BY score_avg DESC NULLS LAST, sid
 """
 
 
-def grade_bands(spark: SparkSession, folder: str) -> DataFrame:
-    """Per course, shares of rows passing and in the 70s, 80s and 90+ bands."""
+def grade_bands(spark: SparkSession, folder: str, detail: bool = False) -> DataFrame:
+    """Per course, shares of rows passing and in the 70s, 80s and 90+ bands.
+
+    With ``detail``, the highest, lowest and mean non-null score of the
+    course follow the shares.
+    """
     t = Tables(spark, folder)
     s = F.col("score")
     n = F.count(F.lit(1))
+    extra = [F.max("score").alias("max_score"), F.min("score").alias("min_score"), F.avg("score").alias("avg_score")]
     per = t.scores.groupBy("cid").agg(
         share(F.count_if(s >= 60), n).alias("pass_rate"),
         share(F.count_if((s >= 70) & (s < 80)), n).alias("mid_rate"),
         share(F.count_if((s >= 80) & (s < 90)), n).alias("good_rate"),
         share(F.count_if(s >= 90), n).alias("top_rate"),
         n.alias("nums"),
+        *(extra if detail else []),
     )
+    cols = ["cname", "cid", "pass_rate", "mid_rate", "good_rate", "top_rate", "nums"]
+    if detail:
+        cols += ["max_score", "min_score", "avg_score"]
     return (
         join_small(per, t.courses.select("cid", "cname"), "cid")
-        .select("cname", "cid", "pass_rate", "mid_rate", "good_rate", "top_rate", "nums")
+        .select(*cols)
         .orderBy(F.col("nums").desc(), F.col("cid").asc())
     )
 
@@ -463,6 +472,19 @@ def score_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return join_small(per, t.courses.select("cid", "cname"), "cid").select(*cols)
 
 
+GRADE_BANDS_DETAIL_SQL = """
+SELECT c.cname, s.cid,
+  count(*) FILTER (WHERE score >= 60) / count(*) AS pass_rate,
+  count(*) FILTER (WHERE score >= 70 AND score < 80) / count(*) AS mid_rate,
+  count(*) FILTER (WHERE score >= 80 AND score < 90) / count(*) AS good_rate,
+  count(*) FILTER (WHERE score >= 90) / count(*) AS top_rate,
+  count(*) AS nums, max(score) AS max_score, min(score) AS min_score, avg(score) AS avg_score
+FROM scores s JOIN courses c ON c.cid = s.cid
+GROUP BY c.cname, s.cid
+ORDER BY nums DESC, s.cid
+"""
+
+
 SCORE_HISTOGRAM_SQL = """
 SELECT s.cid, c.cname,
   count(*) FILTER (WHERE score >= 85 AND score <= 100) AS n_b85,

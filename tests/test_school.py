@@ -71,3 +71,9 @@ CASES = [
 def test_matches_reference_sql(spark, folder, odd_folder, fn, sql, ordered, which):
     path = folder if which == "sf0.01" else odd_folder
     assert_same(fn(spark, path), duck(path), sql, ordered=ordered)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_grade_bands_detail(spark, folder, odd_folder, which):
+    path = folder if which == "sf0.01" else odd_folder
+    assert_same(S.grade_bands(spark, path, detail=True), duck(path), S.GRADE_BANDS_DETAIL_SQL, ordered=True)
