@@ -78,23 +78,44 @@ def universe_size(df: DataFrame, item: str):
     return df.agg(F.count_distinct(item)).scalar()
 
 
+def _in_universe(df: DataFrame, item: str, universe: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose item is one of the universe's items."""
+    return df.join(universe.select(item).distinct(), item, "left_semi")
+
+
 def covering(df: DataFrame, entity: str, item: str, universe: DataFrame | None = None) -> DataFrame:
     """Entities whose distinct items cover the whole universe (relational division).
 
     The universe is the distinct items of ``universe`` or, by default, of
-    ``df`` itself.  ``nums`` is the universe's size.
+    ``df`` itself.  Only an entity's items inside the universe count, so an
+    item the universe lacks never stands in for a missing one.  ``nums`` is
+    the universe's size.
     """
-    uni = universe if universe is not None else df
-    size = universe_size(uni, item)
-    counts = distinct_counts(df, entity, item)
+    if universe is None:
+        size = universe_size(df, item)
+        return distinct_counts(df, entity, item).filter(F.col("nums") == size)
+    size = universe_size(universe, item)
+    counts = distinct_counts(_in_universe(df, item, universe), entity, item)
     return counts.filter(F.col("nums") == size)
 
 
 def missing_some(df: DataFrame, entity: str, item: str, universe: DataFrame | None = None) -> DataFrame:
-    """Entities with at least one item, lacking at least one universe item."""
-    uni = universe if universe is not None else df
-    size = universe_size(uni, item)
-    return distinct_counts(df, entity, item).filter(F.col("nums") < size)
+    """Entities with at least one item, lacking at least one universe item.
+
+    ``nums`` is the entity's number of distinct items, inside the universe
+    or not.
+    """
+    if universe is None:
+        size = universe_size(df, item)
+        return distinct_counts(df, entity, item).filter(F.col("nums") < size)
+    size = universe_size(universe, item)
+    matched = distinct_counts(_in_universe(df, item, universe), entity, item, "_m")
+    return (
+        distinct_counts(df, entity, item)
+        .join(matched, entity, "left")
+        .filter(F.coalesce(F.col("_m"), F.lit(0)) < size)
+        .select(entity, "nums")
+    )
 
 
 __all__ = [

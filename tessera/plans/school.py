@@ -222,10 +222,21 @@ WHERE te.tname = '李婷宇'
 # ---------------------------------------------------------------- course sets
 
 
-def missing_courses(spark: SparkSession, folder: str) -> DataFrame:
-    """Students with scores lacking a course that appears anywhere in the scores."""
+def _universe(t: Tables, universe: str) -> DataFrame:
+    """The courses to cover: those seen in the scores, or the course list."""
+    if universe == "scores":
+        return t.scores.select("cid")
+    if universe == "courses":
+        return t.courses.select("cid")
+    raise ValueError(f"unknown universe {universe!r}")
+
+
+def missing_courses(spark: SparkSession, folder: str, universe: str = "scores") -> DataFrame:
+    """Students with scores lacking a course of the universe (``"scores"``: every
+    course seen in the scores; ``"courses"``: the course list)."""
     t = Tables(spark, folder)
-    return _with_names(missing_some(t.scores, "sid", "cid"), t).select("sname", "sid", "nums")
+    per = missing_some(t.scores, "sid", "cid", _universe(t, universe))
+    return _with_names(per, t).select("sname", "sid", "nums")
 
 
 MISSING_COURSES_SQL = """
@@ -323,10 +334,27 @@ WHERE NOT EXISTS (
 """
 
 
-def all_courses(spark: SparkSession, folder: str) -> DataFrame:
-    """Students whose distinct courses cover every course seen in the scores."""
+def all_courses(spark: SparkSession, folder: str, universe: str = "scores") -> DataFrame:
+    """Students whose distinct courses cover the universe (``"scores"``: every
+    course seen in the scores; ``"courses"``: the course list)."""
     t = Tables(spark, folder)
-    return covering(t.scores, "sid", "cid")
+    return covering(t.scores, "sid", "cid", _universe(t, universe))
+
+
+MISSING_LISTED_COURSES_SQL = """
+SELECT st.sname, s.sid, count(DISTINCT s.cid) AS nums
+FROM scores s JOIN students st ON st.sid = s.sid
+GROUP BY st.sname, s.sid
+HAVING count(DISTINCT s.cid) FILTER (WHERE s.cid IN (SELECT cid FROM courses))
+     < (SELECT count(DISTINCT cid) FROM courses)
+"""
+
+
+ALL_LISTED_COURSES_SQL = """
+SELECT sid, count(DISTINCT cid) FILTER (WHERE cid IN (SELECT cid FROM courses)) AS nums
+FROM scores GROUP BY sid
+HAVING count(DISTINCT cid) FILTER (WHERE cid IN (SELECT cid FROM courses)) = (SELECT count(DISTINCT cid) FROM courses)
+"""
 
 
 ALL_COURSES_SQL = """
@@ -396,16 +424,31 @@ ORDER BY s.sid, s.score DESC
 """
 
 
-def average_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean score per student, highest first (nulls last), ties by sid."""
+def average_ranking(spark: SparkSession, folder: str, detail: bool = False) -> DataFrame:
+    """Mean score per student, highest first (nulls last), ties by sid.
+
+    With ``detail``, ``scores`` lists the student's (cid, score) rows sorted
+    by course, then score with nulls first.
+    """
     t = Tables(spark, folder)
+    aggs = [F.avg("score").alias("score_avg")]
+    if detail:
+        aggs.append(F.sort_array(F.collect_list(F.struct("cid", "score"))).alias("scores"))
     return (
         t.scores.groupBy("sid")
-        .agg(F.avg("score").alias("score_avg"))
+        .agg(*aggs)
         .orderBy(F.col("score_avg").desc_nulls_last(), F.col("sid").asc())
     )
 
 
+AVERAGE_RANKING_DETAIL_SQL = """
+SELECT sid, avg(score) AS score_avg,
+       list({'cid': cid, 'score': score} ORDER BY cid, score NULLS FIRST) AS scores
+FROM scores GROUP BY sid
+ORDER BY score_avg DESC NULLS LAST, sid
+"""
+
+
 AVERAGE_RANKING_SQL = """
 SELECT sid, avg(score) AS score_avg FROM scores GROUP BY sid
 ORDER BY score_avg DESC NULLS LAST, sid

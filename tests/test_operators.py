@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 from tessera.operators import nested as N
 from tessera.operators.aggregates import discrete_quantiles, fold_as_combined, ordered_fold
 from tessera.operators.dates import anniversary_in, calendar_window, exact_age, parse_ymd
-from tessera.operators.membership import compare_with_anchor, covering
+from tessera.operators.membership import compare_with_anchor, covering, missing_some
 from tessera.operators.ranking import global_rank, ranks_within, top_k, value_bounds
 from tessera.operators.text import split_spaces, split_whitespace, word_count
 
@@ -270,3 +270,12 @@ def test_order_time_layouts(spark):
     df = spark.createDataFrame([(r[0],) for r in rows], "t string")
     got = [r.ts for r in df.select(order_time(F.col("t")).alias("ts")).collect()]
     assert got == [r[1] for r in rows]
+
+
+def test_division_ignores_items_outside_the_universe(spark):
+    pairs = [("A", 1), ("A", 2), ("B", 1), ("B", 9), ("C", 1)]
+    df = spark.createDataFrame(pairs, "e string, i int")
+    universe = spark.createDataFrame([(1,), (2,)], "i int")
+    # B has two items, but 9 is outside the universe and does not replace 2.
+    assert sorted(map(tuple, covering(df, "e", "i", universe).collect())) == [("A", 2)]
+    assert sorted(map(tuple, missing_some(df, "e", "i", universe).collect())) == [("B", 2), ("C", 1)]

@@ -77,3 +77,16 @@ def test_matches_reference_sql(spark, folder, odd_folder, fn, sql, ordered, whic
 def test_grade_bands_detail(spark, folder, odd_folder, which):
     path = folder if which == "sf0.01" else odd_folder
     assert_same(S.grade_bands(spark, path, detail=True), duck(path), S.GRADE_BANDS_DETAIL_SQL, ordered=True)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_average_ranking_detail(spark, folder, odd_folder, which):
+    path = folder if which == "sf0.01" else odd_folder
+    assert_same(S.average_ranking(spark, path, detail=True), duck(path), S.AVERAGE_RANKING_DETAIL_SQL, ordered=True)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_course_list_universe(spark, folder, odd_folder, which):
+    path = folder if which == "sf0.01" else odd_folder
+    assert_same(S.missing_courses(spark, path, universe="courses"), duck(path), S.MISSING_LISTED_COURSES_SQL)
+    assert_same(S.all_courses(spark, path, universe="courses"), duck(path), S.ALL_LISTED_COURSES_SQL)
