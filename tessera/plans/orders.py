@@ -28,13 +28,14 @@ def orders(spark: SparkSession, folder: str) -> DataFrame:
     return Tables(spark, folder).play_orders
 
 
-def summary(df: DataFrame) -> DataFrame:
-    """Per seller: units, approximate distinct orders, mean and approximate p80 price."""
+def summary(df: DataFrame, quantile: float = 0.8, name: str = "p80_price") -> DataFrame:
+    """Per seller: units, approximate distinct orders, mean price and the
+    approximate ``quantile`` of the price (an input value, never interpolated)."""
     return df.groupBy("god_uid").agg(
         F.sum("num").cast("bigint").alias("total_sum"),
         F.approx_count_distinct("order_id", DISTINCT_RSD).alias("order_num"),
         F.avg("price").alias("avg_price"),
-        F.percentile_approx("price", 0.8, SKETCH_ACCURACY).alias("p80_price"),
+        F.percentile_approx("price", quantile, SKETCH_ACCURACY).alias(name),
     )
 
 
@@ -43,17 +44,16 @@ def order_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summary(orders(spark, folder))
 
 
-def exact_summary(df: DataFrame) -> DataFrame:
-    """Per seller: units, exact distinct orders, mean and exact discrete p80 price."""
+def exact_summary(df: DataFrame, quantile: float = 0.8, name: str = "p80_price") -> DataFrame:
+    """Per seller: units, exact distinct orders, mean price and the exact
+    discrete ``quantile`` of the price."""
     base = df.groupBy("god_uid").agg(
         F.sum("num").cast("bigint").alias("total_sum"),
         F.count_distinct("order_id").alias("order_num"),
         F.avg("price").alias("avg_price"),
     )
-    p80 = discrete_quantiles(df, ["god_uid"], "price", {"p80_price": 0.8})
-    return base.join(p80, "god_uid", "left").select(
-        "god_uid", "total_sum", "order_num", "avg_price", "p80_price"
-    )
+    q = discrete_quantiles(df, ["god_uid"], "price", {name: quantile})
+    return base.join(q, "god_uid", "left").select("god_uid", "total_sum", "order_num", "avg_price", name)
 
 
 def order_summary_exact(spark: SparkSession, folder: str) -> DataFrame:

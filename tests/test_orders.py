@@ -91,3 +91,13 @@ def test_status_maps(spark, odd_folder):
         want["7"] = 0
         want["total"] = sum(m.values())
         assert edited[g] == want
+
+
+def test_summary_median_option(spark, folder):
+    prices = _prices(duck(folder))
+    exact = {r.god_uid: r.p50_price for r in O.exact_summary(O.orders(spark, folder), 0.5, "p50_price").collect()}
+    approx = {r.god_uid: r.p50_price for r in O.summary(O.orders(spark, folder), 0.5, "p50_price").collect()}
+    for g, vals in prices.items():
+        n = len(vals)
+        assert exact[g] == vals[(n + 1) // 2 - 1]
+        assert _rank_ok(vals, approx[g], 0.5)
