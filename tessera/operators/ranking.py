@@ -58,6 +58,7 @@ def first_per_group(
 
 
 HOT_TIE_ROWS = 1_000_000  # tie groups larger than this are numbered in slices
+MAX_BUCKETS = 1024  # each row compares its value with at most this many cut points
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -186,6 +187,7 @@ def global_rank(
         raise ValueError("row_number needs a tiebreak so that its result is defined")
     if buckets is None:
         buckets = max(2, 4 * df.sparkSession.sparkContext.defaultParallelism)
+    buckets = min(buckets, MAX_BUCKETS)
     bounds, heavy = value_bounds(df, value, buckets)
     v = F.col(value).cast("double")
     if bounds:
@@ -250,4 +252,4 @@ def global_rank(
     return ranked.select(*[F.col(c) for c in df.columns], *out_cols)
 
 
-__all__ = ["top_k", "first_per_group", "ranks_within", "global_rank", "value_bounds", "tie_positions", "RANK_KINDS", "HOT_TIE_ROWS"]
+__all__ = ["top_k", "first_per_group", "ranks_within", "global_rank", "value_bounds", "tie_positions", "RANK_KINDS", "HOT_TIE_ROWS", "MAX_BUCKETS"]
