@@ -143,22 +143,25 @@ def ranks_within(
     )
 
 
-def value_bounds(df: DataFrame, value: str, buckets: int, accuracy: float = 1e-3) -> tuple[list[float], list[float]]:
-    """Approximate quantiles that cut the non-null values into ``buckets`` parts.
+def value_bounds(df: DataFrame, value: str, buckets: int, accuracy: int = 1000) -> tuple[list[float], list[float], int, int]:
+    """Cut points, heavy values, null count and row count of ``value``, in one job.
 
-    Returns the sorted distinct cut points and the heavy values: those that
-    fill two or more consecutive cut points, so that each holds at least
-    about ``1 / buckets`` of the rows.  One small job; the result has at most
-    ``buckets - 1`` numbers whatever the size of ``df``.
+    The cut points are approximate quantiles that split the non-null values
+    into ``buckets`` parts; heavy values fill two or more consecutive cut
+    points, so each holds at least about ``1 / buckets`` of the rows.  The
+    result has at most ``buckets - 1`` numbers whatever the size of ``df``.
     """
-    if buckets <= 1:
-        return [], []
-    probs = [i / buckets for i in range(1, buckets)]
-    qs = [q for q in df.select(F.col(value).cast("double").alias(value)).approxQuantile(value, probs, accuracy) if q is not None]
+    v = F.col(value).cast("double")
+    aggs = [F.count_if(v.isNull()).alias("nulls"), F.count(F.lit(1)).alias("n")]
+    if buckets > 1:
+        probs = [i / buckets for i in range(1, buckets)]
+        aggs.append(F.percentile_approx(v, probs, accuracy).alias("q"))
+    row = df.agg(*aggs).first()
+    qs = [q for q in (row["q"] or []) if q is not None] if buckets > 1 else []
     counts: dict[float, int] = {}
     for q in qs:
         counts[q] = counts.get(q, 0) + 1
-    return sorted(counts), sorted(q for q, n in counts.items() if n > 1)
+    return sorted(counts), sorted(q for q, k in counts.items() if k > 1), int(row["nulls"]), int(row["n"])
 
 
 def global_rank(
@@ -169,6 +172,7 @@ def global_rank(
     kinds: Sequence[str] = RANK_KINDS,
     names: Sequence[str] | None = None,
     buckets: int | None = None,
+    hot_rows: int = HOT_TIE_ROWS,
 ) -> DataFrame:
     """Rank every row of ``df`` by ``value`` over the whole table, nulls last.
 
@@ -178,9 +182,10 @@ def global_rank(
     every branch of the plan sees the same buckets and ties share one
     bucket.  Each bucket is ranked in its own task; the only global step
     is a running sum over one row per bucket.  A heavy value, one that fills
-    several quantiles, gets a bucket of its own: its rows all tie, so their
-    rank and dense rank need no window at all, and their row numbers come
-    from ordered slices (see ``tie_positions``).
+    several quantiles, gets a bucket of its own, and so do the nulls: their
+    rows all tie, so their rank and dense rank need no window at all, and
+    when such a group may exceed ``hot_rows`` rows its row numbers come from
+    ordered slices (see ``tie_positions``).
     """
     names = list(names or kinds)
     if "row_number" in kinds and not tiebreak:
@@ -188,7 +193,7 @@ def global_rank(
     if buckets is None:
         buckets = max(2, 4 * df.sparkSession.sparkContext.defaultParallelism)
     buckets = min(buckets, MAX_BUCKETS)
-    bounds, heavy = value_bounds(df, value, buckets)
+    bounds, heavy, nulls, total = value_bounds(df, value, buckets)
     v = F.col(value).cast("double")
     if bounds:
         arr = F.array(*[F.lit(float(b)) for b in bounds])
@@ -205,7 +210,9 @@ def global_rank(
     bucket = F.when(v.isNull(), F.lit(2 * len(bounds) + 2)).otherwise(
         idx * 2 + F.when(is_heavy, 1).otherwise(0)
     )
-    tagged = df.withColumn("_bucket", bucket).withColumn("_heavy", F.coalesce(is_heavy, F.lit(False)))
+    tagged = df.withColumn("_bucket", bucket).withColumn(
+        "_heavy", F.col(value).isNull() | F.coalesce(is_heavy, F.lit(False))
+    )
 
     order = [_order(value, descending)]
     tb = [F.col(c).asc_nulls_last() for c in tiebreak]
@@ -220,10 +227,10 @@ def global_rank(
         hot = hot.withColumn("_d", F.lit(1))
     if "row_number" in kinds:
         normal = normal.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order, *tb)))
-        if heavy:
+        if nulls > hot_rows or (heavy and total / buckets > hot_rows):
             hot = tie_positions(hot, ["_bucket"], tiebreak, "_rn")
         else:
-            hot = hot.withColumn("_rn", F.lit(1))
+            hot = hot.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*tb)))
     local = normal.unionByName(hot)
 
     stats = tagged.groupBy("_bucket").agg(

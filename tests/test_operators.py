@@ -206,9 +206,10 @@ def test_global_rank_with_a_heavy_value(spark):
     rows = [(f"id{i:05d}", 50.0 if i % 3 == 0 else (7.0 if i % 17 == 0 else float(rng.randint(0, 99)))) for i in range(3000)]
     rows += [("nul1", None), ("nul2", None)]
     df = spark.createDataFrame(rows, "id string, v double").repartition(6)
-    assert value_bounds(df, "v", 9)[1] == [50.0]
-    for descending in (True, False):
-        got = global_rank(df, "v", tiebreak=["id"], descending=descending, buckets=9)
+    bounds, heavy, nulls, total = value_bounds(df, "v", 9)
+    assert heavy == [50.0] and nulls == 2 and total == 3002
+    for descending, hot_rows in ((True, 100), (False, 10_000)):
+        got = global_rank(df, "v", tiebreak=["id"], descending=descending, buckets=9, hot_rows=hot_rows)
         order = [F.col("v").desc_nulls_last() if descending else F.col("v").asc_nulls_last()]
         want = df.select(
             "id",
@@ -279,3 +280,18 @@ def test_division_ignores_items_outside_the_universe(spark):
     # B has two items, but 9 is outside the universe and does not replace 2.
     assert sorted(map(tuple, covering(df, "e", "i", universe).collect())) == [("A", 2)]
     assert sorted(map(tuple, missing_some(df, "e", "i", universe).collect())) == [("B", 2), ("C", 1)]
+
+
+def test_global_rank_with_many_nulls(spark):
+    rows = [(f"id{i:04d}", None if i % 3 == 0 else float(i % 11)) for i in range(900)]
+    df = spark.createDataFrame(rows, "id string, v double").repartition(5)
+    got = global_rank(df, "v", tiebreak=["id"], buckets=6, hot_rows=50)
+    order = [F.col("v").desc_nulls_last()]
+    want = df.select(
+        "id",
+        "v",
+        F.rank().over(Window.orderBy(*order)).alias("rank"),
+        F.dense_rank().over(Window.orderBy(*order)).alias("dense_rank"),
+        F.row_number().over(Window.orderBy(*order, F.col("id"))).alias("row_number"),
+    )
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
