@@ -210,8 +210,11 @@ def global_rank(
     bucket = F.when(v.isNull(), F.lit(2 * len(bounds) + 2)).otherwise(
         idx * 2 + F.when(is_heavy, 1).otherwise(0)
     )
+    # Nulls take the hot path only when there are many: a constant-false test
+    # lets the optimizer drop the empty hot branch and read the input once.
+    null_hot = F.col(value).isNull() if nulls > hot_rows else F.lit(False)
     tagged = df.withColumn("_bucket", bucket).withColumn(
-        "_heavy", F.col(value).isNull() | F.coalesce(is_heavy, F.lit(False))
+        "_heavy", null_hot | F.coalesce(is_heavy, F.lit(False))
     )
 
     order = [_order(value, descending)]
@@ -228,6 +231,7 @@ def global_rank(
     if "row_number" in kinds:
         normal = normal.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order, *tb)))
         if nulls > hot_rows or (heavy and total / buckets > hot_rows):
+            # Slices when a hot group may exceed ``hot_rows`` rows.
             hot = tie_positions(hot, ["_bucket"], tiebreak, "_rn")
         else:
             hot = hot.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*tb)))
