@@ -15,32 +15,24 @@ from compare import assert_rows, spark_rows
 
 
 def _split(spark, df, path, parts):
-    """Write ``df`` as ``parts`` files in arrival order, one folder per file."""
-    ordered = df.coalesce(1).collect()
-    size = (len(ordered) + parts - 1) // parts
-    names = []
-    for i in range(parts):
-        chunk = ordered[i * size:(i + 1) * size]
-        sub = f"{path}/part{i:03d}"
-        spark.createDataFrame(chunk, df.schema).coalesce(1).write.parquet(sub)
-        names.append(sub)
-    return names
+    """Write ``df`` as ``parts`` Parquet files with Spark; returns the file paths."""
+    df.repartition(parts).write.parquet(path)
+    local = _local(path)
+    return sorted(os.path.join(local, f) for f in os.listdir(local) if f.endswith(".parquet"))
 
 
 def _local(path):
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def _stage(src_dirs, dest, upto):
-    """Copy the first ``upto`` part folders' files into ``dest`` (the stream's source)."""
+def _stage(files, dest, upto):
+    """Copy the first ``upto`` files into ``dest``, the stream's source folder."""
     os.makedirs(_local(dest), exist_ok=True)
-    for i, d in enumerate(src_dirs[:upto]):
-        for f in os.listdir(_local(d)):
-            if f.endswith(".parquet"):
-                target = os.path.join(_local(dest), f"{i:03d}-{f}")
-                if not os.path.exists(target):
-                    with open(os.path.join(_local(d), f), "rb") as a, open(target, "wb") as b:
-                        b.write(a.read())
+    for i, f in enumerate(files[:upto]):
+        target = os.path.join(_local(dest), f"{i:03d}-{os.path.basename(f)}")
+        if not os.path.exists(target):
+            with open(f, "rb") as a, open(target, "wb") as b:
+                b.write(a.read())
 
 
 def _drop_last_commit(state, checkpoint="checkpoint"):
