@@ -41,12 +41,19 @@ def order_table_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return write_order_table(spark, Tables(spark, folder).play_orders, out + "/table", out + "/quarantine")
 
 
-def order_daily_partition_load(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
-    """Backfill a new order table, then reload one day into it and return that day."""
-    orders = Tables(spark, folder).play_orders
-    out = fresh_folder(spark, "orders-daily")
-    write_order_table(spark, orders, out + "/table", out + "/quarantine")
-    return load_order_day(spark, orders, out + "/table", day)
+def order_daily_partition_load(
+    spark: SparkSession, folder: str, day: str = DEFAULT_DAY, table: str | None = None
+) -> DataFrame:
+    """Routine daily load: replace the ``day`` partition of the order table at
+    ``table`` (a fresh folder when not given) and return that day read back.
+
+    Only that day's partition is written; other days already in the table
+    keep their files, and a rerun replaces the day again instead of adding
+    to it.  The whole order log is scanned, since a late row belongs to the
+    day of its order time, not of its arrival.
+    """
+    table = table or fresh_folder(spark, "orders-daily") + "/table"
+    return load_order_day(spark, Tables(spark, folder).play_orders, table, day)
 
 
 def save_scores_table(

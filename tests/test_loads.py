@@ -101,3 +101,10 @@ def test_insert_day_into_catalog_table(spark, folder):
     got = spark_rows(insert_order_day(spark, orders, name, day))
     assert_rows(got, spark_rows(timed_orders(orders).filter(F.col("order_date") == day)))
     assert_rows(spark_rows(spark.read.table(name).filter(F.col("order_date") != day)), before)
+
+
+def test_daily_load_job_returns_the_day(spark, odd_folder):
+    day = dt.date(2026, 4, 15)
+    got = spark_rows(L.order_daily_partition_load(spark, odd_folder, day.isoformat()))
+    want = spark_rows(timed_orders(Tables(spark, odd_folder).play_orders).filter(F.col("order_date") == day))
+    assert_rows(got, want)
