@@ -56,10 +56,11 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 def at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
-    Reads no more than ``max_rows + 1`` rows, so the check stays cheap on a
-    large input and proves a bound before anything is broadcast.
+    Every task counts its own rows, so only numbers travel; on Parquet the counts
+    come from the files' footers.  The result proves a bound before anything is
+    broadcast.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 SMALL_SIDE_ROWS = 2_000_000
@@ -74,7 +75,7 @@ def join_small(
 ) -> DataFrame:
     """Join ``big`` with a side that is usually small.
 
-    The small side is broadcast only after a bounded count proves it has at
+    The small side is broadcast only after a count proves it has at
     most ``max_rows`` rows; otherwise the join is left to the planner, which
     shuffles both sides (and splits skewed keys under adaptive execution).
     The count runs the small side's plan once more, so use this for sides
