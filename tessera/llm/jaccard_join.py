@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components, stored
+from tessera.session import join_small
 
 #: Counters of the sketch of word frequencies.  A shingle is at most as frequent as
 #: its rarest word, and that fixes the common order of all shingles.  More counters
@@ -31,7 +32,7 @@ _CHUNK = 1 << 16
 
 #: Shingles whose rarest word has a higher level are frequent.  Levels up to 15 are
 #: counts; each further one is twice as many.
-RARE = 12
+RARE = 17
 
 #: Shingles of one side of a tile.
 TILE_SHINGLES = 2_000_000
@@ -264,8 +265,9 @@ def similar_texts(
     # 3. Groups of sets that entries connect, cut into blocks of bounded size.
     groups = stored(components(near), "groups")
     own = F.struct("n", "tokens")
+    # Most sets are in no group; a short list of groups keeps them out of the shuffle.
     members = (
-        sets.join(groups, F.col("set") == F.col("node"))
+        join_small(sets, groups.withColumnRenamed("node", "set"), "set")
         .groupBy("component", "set").agg(F.first(own).alias("own"))
         .select("component", "set", "own.n", "own.tokens")
     )
