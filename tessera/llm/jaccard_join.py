@@ -225,24 +225,29 @@ def similar_texts(
     shared = spark.sparkContext.broadcast(levels)
 
     def make_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace the text in the last column by its set: size, name, and tokens or index entries."""
         words = _Words()
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                found = [shingles(word_codes(v.as_py(), words), shingle, shared.value) for v in part.column(1)]
+                *kept, texts = batch.slice(at, 1000).columns
+                found = [shingles(word_codes(v.as_py(), words), shingle, shared.value) for v in texts]
                 data = [s.tobytes() for s in found]
+                indexed = "text_id" in batch.schema.names
+                keys = pa.array([index_keys(s, percent).tobytes() for s in found] if indexed else data, pa.binary())
+                sizes = pa.array(map(len, found), pa.int64())
+                names = pa.array([xxhash.xxh3_64_intdigest(d) - (1 << 63) for d in data], pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column(0),
-                        pa.array(map(len, found), pa.int64()),
-                        pa.array([xxhash.xxh3_64_intdigest(d) - (1 << 63) for d in data], pa.int64()),
-                        pa.array(data, pa.binary()),
-                    ],
-                    ["id", "n", "set", "tokens"],
+                    [*kept, sizes, names, keys], [*batch.schema.names[:-1], "n", "set", "tokens"]
                 )
 
-    sets = stored(rows.mapInArrow(make_sets, f"id {kind}, n long, set long, tokens binary"), "sets")
-    tokens = sets.where("n > 0").select("set", "tokens")
+    # Sets are kept by their index entries alone; the few that matter are made again.
+    texts = rows.withColumn("text_id", F.xxhash64("text"))
+    sets = stored(
+        texts.select("id", "text_id", "text").mapInArrow(
+            make_sets, f"id {kind}, text_id long, n long, set long, tokens binary"
+        ),
+        "sets",
+    )
 
     # 2. Index entries; each task lists a set once, however often it is repeated.
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,30 +257,31 @@ def similar_texts(
             for owner, value in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if owner not in seen:
                     seen.add(owner)
-                    found = index_keys(np.frombuffer(value.as_buffer(), np.uint64), percent)
+                    found = np.frombuffer(value.as_buffer(), np.int64)
                     owners.append(np.full(len(found), owner, np.int64))
-                    keys.append(found.view(np.int64))
+                    keys.append(found)
             if keys:
                 yield pa.RecordBatch.from_pydict({"key": np.concatenate(keys), "set": np.concatenate(owners)})
 
-    entries = tokens.mapInArrow(enter, "key long, set long")
+    entries = sets.where("n > 0").select("set", "tokens").mapInArrow(enter, "key long, set long")
     least = entries.groupBy("key").agg(F.min("set").alias("b"), F.max("set").alias("last")).where("b < last")
     near = entries.join(least.select("key", "b"), "key").select(F.col("set").alias("a"), "b").where("a > b").distinct()
 
     # 3. Groups of sets that entries connect, cut into blocks of bounded size.
     groups = stored(components(near), "groups")
-    own = F.struct("n", "tokens")
-    # Most sets are in no group; a short list of groups keeps them out of the shuffle.
-    members = (
-        join_small(sets, groups.withColumnRenamed("node", "set"), "set")
-        .groupBy("component", "set").agg(F.first(own).alias("own"))
-        .select("component", "set", "own.n", "own.tokens")
+    # Most texts are in no group; a short list of groups keeps them out of the shuffle.
+    one = sets.select("set", "text_id").groupBy("set").agg(F.min("text_id").alias("text_id"))
+    wanted = stored(one.join(groups.withColumnRenamed("node", "set"), "set").select("component", "text_id"), "wanted")
+    own = join_small(texts, wanted, "text_id").select("component", "text").mapInArrow(
+        make_sets, "component long, n long, set long, tokens binary"
     )
+    whole = F.first(F.struct("n", "tokens")).alias("own")
+    members = own.groupBy("component", "set").agg(whole).select("component", "set", "own.n", "own.tokens")
     members = stored(members, "members")
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n") / TILE_SHINGLES).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
     tiles = (
-        members.join(blocks, "component").withColumn("block", block)
+        join_small(members, blocks, "component").withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("component", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"), "set", "tokens")
     )
