@@ -13,12 +13,13 @@ ends are connected by other links already.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components, stored
@@ -32,10 +33,10 @@ _CHUNK = 1 << 16
 
 #: Shingles whose rarest word has a higher level are frequent.  Levels up to 15 are
 #: counts; each further one is twice as many.
-RARE = 17
+RARE = 12
 
 #: Shingles of one side of a tile.
-TILE_SHINGLES = 2_000_000
+TILE_SHINGLES = 3_000_000
 
 #: Word hashes a task remembers before it starts afresh.
 REMEMBERED = 1_000_000
@@ -241,7 +242,7 @@ def similar_texts(
                 )
 
     # Sets are kept by their index entries alone; the few that matter are made again.
-    texts = rows.withColumn("text_id", F.xxhash64("text"))
+    texts = rows.withColumn("text_id", F.xxhash64("id", "text"))
     sets = stored(
         texts.select("id", "text_id", "text").mapInArrow(
             make_sets, f"id {kind}, text_id long, n long, set long, tokens binary"
@@ -253,19 +254,27 @@ def similar_texts(
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            owners, keys = [], []
-            for owner, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+            owners, sizes, keys = [], [], []
+            for owner, size, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 if owner not in seen:
                     seen.add(owner)
                     found = np.frombuffer(value.as_buffer(), np.int64)
                     owners.append(np.full(len(found), owner, np.int64))
+                    sizes.append(np.full(len(found), size, np.int32))
                     keys.append(found)
             if keys:
-                yield pa.RecordBatch.from_pydict({"key": np.concatenate(keys), "set": np.concatenate(owners)})
-
-    entries = sets.where("n > 0").select("set", "tokens").mapInArrow(enter, "key long, set long")
-    least = entries.groupBy("key").agg(F.min("set").alias("b"), F.max("set").alias("last")).where("b < last")
-    near = entries.join(least.select("key", "b"), "key").select(F.col("set").alias("a"), "b").where("a > b").distinct()
+                columns = [np.concatenate(x) for x in (keys, owners, sizes)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "set", "n"])
+
+    entries = sets.where("n > 0").select("set", "n", "tokens").mapInArrow(enter, "key long, set long, n int")
+    # Along the sets of an entry, ordered by size, each is tied to the one before it
+    # unless their sizes rule out any similarity across that step.
+    along = Window.partitionBy("key").orderBy("n", "set")
+    near = (
+        entries.select(F.col("set").alias("a"), "n", F.lag("set").over(along).alias("b"), F.lag("n").over(along).alias("before"))
+        .where((F.col("a") != F.col("b")) & (100 * F.col("before") >= percent * F.col("n")))
+        .select("a", "b").distinct()
+    )
 
     # 3. Groups of sets that entries connect, cut into blocks of bounded size.
     groups = stored(components(near), "groups")
@@ -278,12 +287,17 @@ def similar_texts(
     whole = F.first(F.struct("n", "tokens")).alias("own")
     members = own.groupBy("component", "set").agg(whole).select("component", "set", "own.n", "own.tokens")
     members = stored(members, "members")
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("n") / TILE_SHINGLES).cast("int").alias("blocks"))
+    # Similar sets lie in the same class of sizes or in neighbouring ones.
+    step = max(math.log(100 / percent), 0.01) * (1 + 1e-9)
+    level = F.floor(F.log("n") / step).cast("int")
+    members = members.withColumn("sizes", F.explode(F.array(level, level - 1)))
+    place = ["component", "sizes"]
+    blocks = members.groupBy(place).agg(F.ceil(F.sum("n") / TILE_SHINGLES).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
     tiles = (
-        join_small(members, blocks, "component").withColumn("block", block)
+        join_small(members, blocks, place).withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("component", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"), "set", "tokens")
+        .select(*place, F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"), "set", "tokens")
     )
 
     def compare(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -296,7 +310,7 @@ def similar_texts(
             {"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64())}
         )
 
-    links = tiles.groupBy("component", "row", "column").applyInArrow(compare, "a long, b long")
+    links = tiles.groupBy(*place, "row", "column").applyInArrow(compare, "a long, b long")
 
     # 4. What the links connect, named by the smallest id.
     linked = components(links).withColumnRenamed("node", "set").withColumnRenamed("component", "class")
