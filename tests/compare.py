@@ -5,12 +5,21 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 
 import duckdb
+import pytest
 
 TABLES = ("students", "courses", "teachers", "scores", "play_orders", "gems", "text_lines")
 
 
+def data_root() -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per table of ``folder``."""
     con = duckdb.connect()

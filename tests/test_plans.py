@@ -9,7 +9,7 @@ import pytest
 
 from tessera.plans import gems, orders, school, score_arrays, words
 
-from conftest import data_root
+from compare import data_root
 
 MODULES = (school, score_arrays, gems, orders, words)
 
