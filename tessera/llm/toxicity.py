@@ -32,7 +32,7 @@ SHORTEST, LONGEST = 3, 5
 LONGEST_STEM = 10
 
 #: At most so many labelled rows of each class are fitted.
-ROWS_PER_CLASS = 3000
+ROWS_PER_CLASS = 1500
 
 #: Every text counts as having so many more subwords, which say nothing.  This
 #: keeps the few words of a short text from deciding alone.
