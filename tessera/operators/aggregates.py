@@ -106,11 +106,10 @@ def fold_as_combined(df: DataFrame, group: Sequence[str], value: str) -> DataFra
     """
     keys = list(group)
 
-    def reducer(acc, v):
-        return F.concat(acc, F.lit("_"), v, F.lit("*"))
-
     def fold(arr):
-        return F.reduce(F.slice(arr, 2, F.greatest(F.size(arr) - 1, F.lit(0))), F.get(arr, 0), reducer)
+        # The pieces are joined once; adding them one by one copies the text each time.
+        rest = F.slice(arr, 2, F.greatest(F.size(arr) - 1, F.lit(0)))
+        return F.concat(F.get(arr, 0), F.array_join(F.transform(rest, lambda v: F.concat(F.lit("_"), v, F.lit("*"))), ""))
 
     rows = df.filter(F.col(value).isNotNull())
     partial = rows.groupBy(*keys, F.spark_partition_id().alias("_p")).agg(
