@@ -1,11 +1,10 @@
-"""Ranking, top-k and global ordering without a single-partition window.
+"""Ranking and top-k that no large group or heavy tie can slow down.
 
-Spark evaluates ``Window.orderBy(...)`` without ``partitionBy`` in one task,
-so a global rank over a large table is the one ranking that needs care.
-``global_rank`` splits the value range into buckets fixed as literals, ranks
-inside each bucket in parallel, and adds the sizes of the earlier buckets.
-``ranks_within`` ranks inside groups from a per-group value histogram, so a
-hot group is aggregated map-side instead of being sorted in one task.
+A window sorts each of its partitions in one task, so ranking a whole table, a
+hot group or a value that a third of the rows share needs care.  Here rows are
+first dealt into ordered slices of similar size, whatever their groups and
+values; each slice is ranked on its own, and small figures about the slices
+before it put its ranks in place.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessera.session import shared_root
+from tessera.session import broadcast_small, kept
 
 RANK_KINDS = ("rank", "dense_rank", "row_number")
 
@@ -25,6 +24,13 @@ def _order(col: str, descending: bool) -> Column:
     return F.col(col).desc_nulls_last() if descending else F.col(col).asc_nulls_last()
 
 
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join on ``keys`` with nulls matching nulls; the right side's keys are dropped."""
+    renamed = right.select(*[F.col(c).alias(f"_rk{i}") for i, c in enumerate(keys)], *[c for c in right.columns if c not in keys])
+    cond = [F.col(c).eqNullSafe(F.col(f"_rk{i}")) for i, c in enumerate(keys)]
+    return left.join(renamed, cond).drop(*[f"_rk{i}" for i in range(len(keys))])
+
+
 def top_k(
     df: DataFrame,
     group: Sequence[str],
@@ -35,12 +41,15 @@ def top_k(
 ) -> DataFrame:
     """Rows whose rank (with gaps) by ``value`` within ``group`` is at most k.
 
-    Ties at place k are all kept.  Spark plans the filter on a rank as a
-    ``WindowGroupLimit`` that keeps only the leading rows of each group
-    before the shuffle, so a hot group never travels whole.
+    Ties at place k are all kept.  The rank is that of a value among the counts of
+    its group's values, which tasks add up before they are shuffled; the rows are
+    then picked by a join with the at most k leading values of each group.
     """
-    w = Window.partitionBy(*group).orderBy(_order(value, descending))
-    return df.withColumn(rank_col, F.rank().over(w)).filter(F.col(rank_col) <= k)
+    counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
+    ahead = Window.partitionBy(*group).orderBy(_order(value, descending)).rowsBetween(Window.unboundedPreceding, -1)
+    rank = (F.coalesce(F.sum("_n").over(ahead), F.lit(0)) + 1).cast("int")
+    leading = kept(counts.withColumn(rank_col, rank).where(F.col(rank_col) <= k).drop("_n"))
+    return _null_safe_join(df, broadcast_small(leading), [*group, value])
 
 
 def first_per_group(
@@ -57,41 +66,19 @@ def first_per_group(
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-HOT_TIE_ROWS = 1_000_000  # tie groups larger than this are numbered in slices
-MAX_BUCKETS = 1024  # each row compares its value with at most this many cut points
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` with nulls matching nulls; the right side's keys are dropped."""
-    renamed = right.select(*[F.col(c).alias(f"_rk{i}") for i, c in enumerate(keys)], *[c for c in right.columns if c not in keys])
-    cond = [F.col(c).eqNullSafe(F.col(f"_rk{i}")) for i, c in enumerate(keys)]
-    return left.join(renamed, cond, how).drop(*[f"_rk{i}" for i in range(len(keys))])
-
-
-def tie_positions(rows: DataFrame, keys: Sequence[str], tiebreak: Sequence[str], name: str) -> DataFrame:
-    """Position 1, 2, ... of each row within its tie group ``keys``, ordered by ``tiebreak``.
+def ordered_slices(
+    df: DataFrame, group: Sequence[str], value: str, tiebreak: Sequence[str], descending: bool = True
+) -> DataFrame:
+    """Add ``_slice``: numbered runs of the rows ordered by group, value and tiebreak.
 
-    Meant for tie groups too large for one task.  The rows are range-partitioned
-    by (keys, tiebreak), which cuts one group into ordered slices on several
-    tasks; each slice is numbered on its own and offset by the sizes of the
-    slices before it.  The partitioned rows are checkpointed to the shared
-    folder first, so the numbering and the slice sizes see the same split.
+    A group or a tie larger than a slice goes on in the next one.  Without a
+    tiebreak, ties are spread by a hash of the row.  The rows are kept in the
+    shared folder, so all that follows sees the same slices.
     """
-    tb = [F.col(c).asc_nulls_last() for c in tiebreak]
-    shared_root(rows.sparkSession)
-    spread = (
-        rows.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys], *tb)
-        .withColumn("_slice", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    local = spread.withColumn(
-        "_lp", F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*tb))
-    )
-    sizes = spread.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("_sn"))
-    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*keys, "_slice", F.coalesce(F.sum("_sn").over(before), F.lit(0)).alias("_so"))
-    numbered = _null_safe_join(local, offsets, [*keys, "_slice"])
-    return numbered.withColumn(name, F.col("_lp") + F.col("_so")).drop("_slice", "_lp", "_so")
+    spread = [F.col(c).asc_nulls_last() for c in tiebreak] or [F.xxhash64(*df.columns)]
+    groups = [F.col(g).asc_nulls_first() for g in group]
+    dealt = df.repartitionByRange(*groups, _order(value, descending), *spread)
+    return kept(dealt.withColumn("_slice", F.spark_partition_id()))
 
 
 def ranks_within(
@@ -101,67 +88,55 @@ def ranks_within(
     tiebreak: Sequence[str],
     descending: bool = True,
     names: Sequence[str] = ("rank1", "rank2", "rank3"),
-    hot_rows: int = HOT_TIE_ROWS,
 ) -> DataFrame:
     """Rank, dense rank and row number of every row by ``value`` within ``group``.
 
-    Nulls sort last.  Rank and dense rank come from a histogram of
-    ``(group, value)`` counts, which is combined map-side; only the row
-    number needs an ordering of rows, and it is computed per tie group
-    ``(group, value)`` rather than per group, then offset by the number of
-    rows ahead of the tie.  A tie group of more than ``hot_rows`` rows is
-    numbered in ordered slices (see ``tie_positions``).  Suits values with a
-    bounded domain, such as exam scores; use ``global_rank`` for an ordering
-    of distinct values.
+    Nulls sort last.  Ranks count from 1 in each slice first.  Rows of the slices
+    before are added then, and a value that began in an earlier slice takes the
+    rank that it has there.
     """
     rank_name, dense_name, row_name = names
-    keys = list(group) + [value]
-    # The histogram is small (one row per distinct group and value); it is
-    # materialized once so the ranks and the check for hot ties share it.
-    shared_root(df.sparkSession)
-    hist = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
-    ordered = Window.partitionBy(*group).orderBy(_order(value, descending))
-    ahead = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    hist = hist.select(
-        *keys,
-        "_n",
-        F.coalesce(F.sum("_n").over(ahead), F.lit(0)).alias("_ahead"),
-        F.row_number().over(ordered).alias(dense_name),
-    )
-    joined = _null_safe_join(df, hist, keys)
     tb = [F.col(c).asc_nulls_last() for c in tiebreak]
-    light = joined.filter(F.col("_n") <= hot_rows)
-    light = light.withColumn("_pos", F.row_number().over(Window.partitionBy(*keys).orderBy(*tb)))
-    if hist.filter(F.col("_n") > hot_rows).limit(1).count():
-        hot = tie_positions(joined.filter(F.col("_n") > hot_rows), keys, tiebreak, "_pos")
-        light = light.unionByName(hot)
-    return (
-        light.withColumn(rank_name, (F.col("_ahead") + 1).cast("int"))
-        .withColumn(dense_name, F.col(dense_name).cast("int"))
-        .withColumn(row_name, (F.col("_ahead") + F.col("_pos")).cast("int"))
-        .drop("_ahead", "_pos", "_n")
+    inside = Window.partitionBy(*group, "_slice").orderBy(_order(value, descending))
+    ranked = (
+        ordered_slices(df, group, value, tiebreak, descending)
+        .withColumn("_rank", F.rank().over(inside))
+        .withColumn("_dense", F.dense_rank().over(inside))
+        .withColumn("_row", F.row_number().over(Window.partitionBy(*group, "_slice").orderBy(_order(value, descending), *tb)))
+    )
+    along = Window.partitionBy(*group).orderBy("_slice")
+    before = along.rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each slice, or for each group in it.
+    slices = (
+        ranked.groupBy(*group, "_slice")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.max("_dense").alias("_values"),
+            F.max("_rank").alias("_last_rank"),
+            F.min_by(value, "_row").alias("_first"),
+            F.max_by(value, "_row").alias("_last"),
+        )
+        .withColumn("_goes_on", (F.row_number().over(along) > 1) & F.col("_first").eqNullSafe(F.lag("_last").over(along)))
+        .withColumn("_rows_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+        .withColumn(
+            "_values_before",
+            F.coalesce(F.sum("_values").over(before), F.lit(0)) - F.sum(F.col("_goes_on").cast("int")).over(along),
+        )
+        # The rank of a slice's last value, where that value begins in the slice.
+        .withColumn(
+            "_begun", F.when(~(F.col("_goes_on") & (F.col("_values") == 1)), F.col("_rows_before") + F.col("_last_rank"))
+        )
+        .withColumn("_first_rank", F.last("_begun", ignorenulls=True).over(before))
+        .select(*group, "_slice", "_goes_on", "_rows_before", "_values_before", "_first_rank")
+    )
+    placed = _null_safe_join(ranked, broadcast_small(kept(slices)), [*group, "_slice"])
+    rank = F.when(F.col("_goes_on") & (F.col("_dense") == 1), F.col("_first_rank")).otherwise(F.col("_rows_before") + F.col("_rank"))
+    return placed.select(
+        *df.columns,
+        rank.cast("int").alias(rank_name),
+        (F.col("_values_before") + F.col("_dense")).cast("int").alias(dense_name),
+        (F.col("_rows_before") + F.col("_row")).cast("int").alias(row_name),
     )
-
-
-def value_bounds(df: DataFrame, value: str, buckets: int, accuracy: int = 1000) -> tuple[list[float], list[float], int, int]:
-    """Cut points, heavy values, null count and row count of ``value``, in one job.
-
-    The cut points are approximate quantiles that split the non-null values
-    into ``buckets`` parts; heavy values fill two or more consecutive cut
-    points, so each holds at least about ``1 / buckets`` of the rows.  The
-    result has at most ``buckets - 1`` numbers whatever the size of ``df``.
-    """
-    v = F.col(value).cast("double")
-    aggs = [F.count_if(v.isNull()).alias("nulls"), F.count(F.lit(1)).alias("n")]
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        aggs.append(F.percentile_approx(v, probs, accuracy).alias("q"))
-    row = df.agg(*aggs).first()
-    qs = [q for q in (row["q"] or []) if q is not None] if buckets > 1 else []
-    counts: dict[float, int] = {}
-    for q in qs:
-        counts[q] = counts.get(q, 0) + 1
-    return sorted(counts), sorted(q for q, k in counts.items() if k > 1), int(row["nulls"]), int(row["n"])
 
 
 def global_rank(
@@ -171,96 +146,20 @@ def global_rank(
     descending: bool = True,
     kinds: Sequence[str] = RANK_KINDS,
     names: Sequence[str] | None = None,
-    buckets: int | None = None,
-    hot_rows: int = HOT_TIE_ROWS,
 ) -> DataFrame:
     """Rank every row of ``df`` by ``value`` over the whole table, nulls last.
 
     ``kinds`` picks among rank (gaps after ties), dense_rank and row_number;
-    row_number breaks ties by ``tiebreak`` ascending.  The value range is
-    cut at approximate quantiles computed once and inlined as literals, so
-    every branch of the plan sees the same buckets and ties share one
-    bucket.  Each bucket is ranked in its own task; the only global step
-    is a running sum over one row per bucket.  A heavy value, one that fills
-    several quantiles, gets a bucket of its own, and so do the nulls: their
-    rows all tie, so their rank and dense rank need no window at all, and
-    when such a group may exceed ``hot_rows`` rows its row numbers come from
-    ordered slices (see ``tie_positions``).
+    row_number breaks ties by ``tiebreak`` ascending.  The only step in a single
+    task is a running sum over one row for each slice.
     """
-    names = list(names or kinds)
+    if unknown := set(kinds) - set(RANK_KINDS):
+        raise ValueError(f"unknown rank kinds {sorted(unknown)}")
     if "row_number" in kinds and not tiebreak:
         raise ValueError("row_number needs a tiebreak so that its result is defined")
-    if buckets is None:
-        buckets = max(2, 4 * df.sparkSession.sparkContext.defaultParallelism)
-    buckets = min(buckets, MAX_BUCKETS)
-    bounds, heavy, nulls, total = value_bounds(df, value, buckets)
-    v = F.col(value).cast("double")
-    if bounds:
-        arr = F.array(*[F.lit(float(b)) for b in bounds])
-        # Number of cut points ahead of the value in the requested direction.
-        if descending:
-            idx = F.size(F.filter(arr, lambda b: b > v))
-        else:
-            idx = F.size(F.filter(arr, lambda b: b < v))
-    else:
-        idx = F.lit(0)
-    is_heavy = v.isin(*[float(h) for h in heavy]) if heavy else F.lit(False)
-    # A heavy value is the last value of its range in either direction, so
-    # it follows the range's other values: bucket 2 * idx + 1.
-    bucket = F.when(v.isNull(), F.lit(2 * len(bounds) + 2)).otherwise(
-        idx * 2 + F.when(is_heavy, 1).otherwise(0)
-    )
-    # Nulls take the hot path only when there are many: a constant-false test
-    # lets the optimizer drop the empty hot branch and read the input once.
-    null_hot = F.col(value).isNull() if nulls > hot_rows else F.lit(False)
-    tagged = df.withColumn("_bucket", bucket).withColumn(
-        "_heavy", null_hot | F.coalesce(is_heavy, F.lit(False))
-    )
-
-    order = [_order(value, descending)]
-    tb = [F.col(c).asc_nulls_last() for c in tiebreak]
-    inner = Window.partitionBy("_bucket").orderBy(*order)
-    normal = tagged.filter(~F.col("_heavy"))
-    hot = tagged.filter(F.col("_heavy"))
-    if "rank" in kinds:
-        normal = normal.withColumn("_r", F.rank().over(inner))
-        hot = hot.withColumn("_r", F.lit(1))
-    if "dense_rank" in kinds:
-        normal = normal.withColumn("_d", F.dense_rank().over(inner))
-        hot = hot.withColumn("_d", F.lit(1))
-    if "row_number" in kinds:
-        normal = normal.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order, *tb)))
-        if nulls > hot_rows or (heavy and total / buckets > hot_rows):
-            # Slices when a hot group may exceed ``hot_rows`` rows.
-            hot = tie_positions(hot, ["_bucket"], tiebreak, "_rn")
-        else:
-            hot = hot.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*tb)))
-    local = normal.unionByName(hot)
-
-    stats = tagged.groupBy("_bucket").agg(
-        F.count(F.lit(1)).alias("_bn"),
-        F.count_distinct(F.col(value)).alias("_bd"),
-        F.max(F.col(value).isNull().cast("int")).alias("_bnull"),
-    )
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per bucket (at most 2 * buckets + 1): the only single-partition step.
-    offsets = stats.select(
-        "_bucket",
-        F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_off_n"),
-        F.coalesce(F.sum(F.col("_bd") + F.col("_bnull")).over(before), F.lit(0)).alias("_off_d"),
-    )
-    ranked = local.join(F.broadcast(offsets), "_bucket")
-    out_cols = []
-    for kind, name in zip(kinds, names):
-        if kind == "rank":
-            out_cols.append((F.col("_r") + F.col("_off_n")).cast("int").alias(name))
-        elif kind == "dense_rank":
-            out_cols.append((F.col("_d") + F.col("_off_d")).cast("int").alias(name))
-        elif kind == "row_number":
-            out_cols.append((F.col("_rn") + F.col("_off_n")).cast("int").alias(name))
-        else:
-            raise ValueError(f"unknown rank kind {kind!r}")
-    return ranked.select(*[F.col(c) for c in df.columns], *out_cols)
+    every = [f"_{kind}_over_all" for kind in RANK_KINDS]
+    ranked = ranks_within(df, [], value, tiebreak, descending, every)
+    return ranked.select(*df.columns, *[F.col(f"_{k}_over_all").alias(n) for k, n in zip(kinds, names or kinds)])
 
 
-__all__ = ["top_k", "first_per_group", "ranks_within", "global_rank", "value_bounds", "tie_positions", "RANK_KINDS", "HOT_TIE_ROWS", "MAX_BUCKETS"]
+__all__ = ["top_k", "first_per_group", "ordered_slices", "ranks_within", "global_rank", "RANK_KINDS"]

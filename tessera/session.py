@@ -66,6 +66,17 @@ def at_most(df: DataFrame, max_rows: int) -> bool:
 SMALL_SIDE_ROWS = 2_000_000
 
 
+def kept(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, where lost executors don't matter."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def broadcast_small(df: DataFrame, max_rows: int = SMALL_SIDE_ROWS) -> DataFrame:
+    """``df`` marked for broadcast if a count proves that it has at most ``max_rows`` rows."""
+    return F.broadcast(df) if at_most(df, max_rows) else df
+
+
 def join_small(
     big: DataFrame,
     small: DataFrame,
@@ -78,14 +89,12 @@ def join_small(
     The small side is broadcast only after a count proves it has at
     most ``max_rows`` rows; otherwise the join is left to the planner, which
     shuffles both sides (and splits skewed keys under adaptive execution).
-    The count runs the small side's plan once more, so use this for sides
-    read from small tables, not for sides derived from a large one.
+    The count runs the small side's plan once more, so a side derived from a
+    large table should be ``kept`` first.
     """
     if how not in ("inner", "left", "left_semi", "left_anti", "semi", "anti"):
         raise ValueError(f"join_small cannot broadcast the right side of a {how} join")
-    if at_most(small, max_rows):
-        small = F.broadcast(small)
-    return big.join(small, on, how)
+    return big.join(broadcast_small(small, max_rows), on, how)
 
 
 __all__ = [
@@ -94,6 +103,8 @@ __all__ = [
     "path_exists",
     "remove_own_folder",
     "at_most",
+    "kept",
+    "broadcast_small",
     "join_small",
     "SMALL_SIDE_ROWS",
 ]

@@ -6,6 +6,7 @@ import datetime as dt
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -14,7 +15,7 @@ from tessera.operators import nested as N
 from tessera.operators.aggregates import discrete_quantiles, fold_as_combined, ordered_fold
 from tessera.operators.dates import anniversary_in, calendar_window, exact_age, parse_ymd
 from tessera.operators.membership import compare_with_anchor, covering, missing_some
-from tessera.operators.ranking import global_rank, ranks_within, top_k, value_bounds
+from tessera.operators.ranking import global_rank, ordered_slices, ranks_within, top_k
 from tessera.operators.text import split_spaces, split_whitespace, word_count
 
 
@@ -30,7 +31,7 @@ def _values(rows, n_keys=3, seed=1):
 def test_global_rank_matches_plain_window(spark):
     rows = _values(400)
     df = spark.createDataFrame(rows, "g string, id string, v double").repartition(5)
-    got = global_rank(df, "v", tiebreak=["id"], buckets=7).select("id", "rank", "dense_rank", "row_number")
+    got = global_rank(df, "v", tiebreak=["id"]).select("id", "rank", "dense_rank", "row_number")
     order = [F.col("v").desc_nulls_last()]
     want = df.select(
         "id",
@@ -200,16 +201,44 @@ def test_membership_modes(spark):
     assert sorted(map(tuple, covering(df, "e", "i").collect())) == [("B", 3)]
 
 
-def test_global_rank_with_a_heavy_value(spark):
+@pytest.fixture
+def small_slices(spark):
+    """Small tables are cut into slices too, as large ones are."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.set(setting, before)
+
+
+def test_no_slice_holds_a_whole_tie(spark, small_slices):
+    rows = [(f"id{i:05d}", 50.0 if i % 10 else float(i)) for i in range(10_000)]
+    df = spark.createDataFrame(rows, "id string, v double").repartition(6)
+    sizes = [r["count"] for r in ordered_slices(df, [], "v", ["id"]).groupBy("_slice").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2_500
+    got = {r.id: tuple(r)[2:] for r in global_rank(df, "v", ["id"]).collect()}
+    order = F.col("v").desc_nulls_last()
+    want = df.select("id", F.rank().over(Window.orderBy(order)), F.dense_rank().over(Window.orderBy(order)), F.row_number().over(Window.orderBy(order, "id")))
+    assert got == {r.id: tuple(r)[1:] for r in want.collect()}
+    # Without a tiebreak, rows that tie are still dealt over several slices.
+    sizes = [r["count"] for r in ordered_slices(df, [], "v", []).groupBy("_slice").count().collect()]
+    assert max(sizes) < 2_500
+
+
+def test_top_k_with_missing_values_and_groups(spark):
+    rows = [("a", 1, None), ("a", 2, 5.0), (None, 3, 1.0), (None, 4, 1.0), (None, 5, 0.5), ("b", 6, None)]
+    df = spark.createDataFrame(rows, "g string, id int, v double")
+    assert sorted((r.id, r.rank1) for r in top_k(df, ["g"], "v", 2).collect()) == [(1, 2), (2, 1), (3, 1), (4, 1), (6, 1)]
+
+
+def test_global_rank_with_a_heavy_value(spark, small_slices):
     # A third of the rows share one value, and a few share another.
     rng = random.Random(11)
     rows = [(f"id{i:05d}", 50.0 if i % 3 == 0 else (7.0 if i % 17 == 0 else float(rng.randint(0, 99)))) for i in range(3000)]
     rows += [("nul1", None), ("nul2", None)]
     df = spark.createDataFrame(rows, "id string, v double").repartition(6)
-    bounds, heavy, nulls, total = value_bounds(df, "v", 9)
-    assert heavy == [50.0] and nulls == 2 and total == 3002
-    for descending, hot_rows in ((True, 100), (False, 10_000)):
-        got = global_rank(df, "v", tiebreak=["id"], descending=descending, buckets=9, hot_rows=hot_rows)
+    for descending in (True, False):
+        got = global_rank(df, "v", tiebreak=["id"], descending=descending)
         order = [F.col("v").desc_nulls_last() if descending else F.col("v").asc_nulls_last()]
         want = df.select(
             "id",
@@ -221,13 +250,13 @@ def test_global_rank_with_a_heavy_value(spark):
         assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
 
-def test_ranks_within_splits_hot_ties(spark):
-    # One (group, value) tie holds a third of the rows; a low threshold forces the sliced path.
+def test_ranks_within_splits_hot_ties(spark, small_slices):
+    # One (group, value) tie holds a third of the rows.
     rng = random.Random(13)
     rows = [("g1" if i % 2 else "g2", f"id{i:05d}", 60.0 if i % 3 == 0 else float(rng.randint(0, 5))) for i in range(2400)]
     rows += [("g1", "idnull", None), (None, "nogroup", 60.0)]
     df = spark.createDataFrame(rows, "g string, id string, v double").repartition(4)
-    got = ranks_within(df, ["g"], "v", ["id"], hot_rows=50).select("id", "rank1", "rank2", "rank3")
+    got = ranks_within(df, ["g"], "v", ["id"]).select("id", "rank1", "rank2", "rank3")
     w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
     want = df.select(
         "id",
@@ -282,10 +311,10 @@ def test_division_ignores_items_outside_the_universe(spark):
     assert sorted(map(tuple, missing_some(df, "e", "i", universe).collect())) == [("B", 2), ("C", 1)]
 
 
-def test_global_rank_with_many_nulls(spark):
+def test_global_rank_with_many_nulls(spark, small_slices):
     rows = [(f"id{i:04d}", None if i % 3 == 0 else float(i % 11)) for i in range(900)]
     df = spark.createDataFrame(rows, "id string, v double").repartition(5)
-    got = global_rank(df, "v", tiebreak=["id"], buckets=6, hot_rows=50)
+    got = global_rank(df, "v", tiebreak=["id"])
     order = [F.col("v").desc_nulls_last()]
     want = df.select(
         "id",

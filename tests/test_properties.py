@@ -53,7 +53,7 @@ def test_results_do_not_depend_on_partitioning(spark):
         df = base.repartition(parts)
         outs.append(
             (
-                _collect(global_rank(df.select("o", "v"), "v", ["o"], buckets=5)),
+                _collect(global_rank(df.select("o", "v"), "v", ["o"])),
                 _collect(ranks_within(df.select("g", "o", "v"), ["g"], "v", ["o"])),
                 _collect(discrete_quantiles(df, ["g"], "v", {"q": 0.8})),
                 _collect(ordered_fold(df, ["g"], "c", "o", chunk=16)),
