@@ -7,6 +7,7 @@ folder (``spark.checkpoint.dir``) and returns what it wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.sources.orders import load_order_day, write_order_table
 from tessera.sources.school import write_typed_students, write_validated_scores
@@ -49,8 +50,7 @@ def order_daily_partition_load(
 
     Only that day's partition is written; other days already in the table
     keep their files, and a rerun replaces the day again instead of adding
-    to it.  The whole order log is scanned, since a late row belongs to the
-    day of its order time, not of its arrival.
+    to it.  A late row belongs to the day of its order time, not of its arrival.
     """
     table = table or fresh_folder(spark, "orders-daily") + "/table"
     return load_order_day(spark, Tables(spark, folder).play_orders, table, day)
@@ -68,7 +68,9 @@ def save_scores_table(
     """
     location = location or fresh_folder(spark, f"tables/{name}")
     (
+        # Scores of a course meet in few tasks, so it gets few files.
         scores.select("sid", "cid", "score")
+        .hint("rebalance", F.col("cid"))
         .write.mode("overwrite")
         .partitionBy("cid")
         .option("path", location)

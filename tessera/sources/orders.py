@@ -14,13 +14,18 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 ORDER_COLUMNS = (
     "order_id", "play_uid", "god_uid", "price", "num", "order_amount", "order_status", "create_time",
 )
 
+TABLE_SCHEMA = (
+    "order_id string, play_uid string, god_uid string, price double, num int, order_amount double, "
+    "order_status int, create_time string, create_ts timestamp_ntz, order_date date"
+)
+
 # The accepted create_time layouts: dashes with an optional fraction,
 # slashes, and ISO with 'T' and a trailing 'Z' (taken as written).
 DASH_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
@@ -63,14 +68,13 @@ def time_quarantine(orders: DataFrame) -> DataFrame:
 def write_order_table(spark: SparkSession, orders: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Backfill: write every timed row into a table partitioned by ``order_date``.
 
-    The rows are range-partitioned by (order_date, create_ts) first, so each
-    task writes the files of a few consecutive days and a busy day is spread
-    over several tasks instead of one.  Replaces the whole table.  Returns
-    the table read back.
+    The rows are gathered by day first, so a task writes the files of a few days;
+    Spark splits a busy day over several tasks.  Replaces the whole table.
+    Returns the table read back.
     """
     (
         timed_orders(orders)
-        .repartitionByRange("order_date", "create_ts")
+        .hint("rebalance", F.col("order_date"))
         .write.mode("overwrite")
         .partitionBy("order_date")
         .parquet(table_path)
@@ -79,23 +83,40 @@ def write_order_table(spark: SparkSession, orders: DataFrame, table_path: str, q
     return spark.read.parquet(table_path)
 
 
+def orders_of_day(orders: DataFrame, day: dt.date) -> DataFrame:
+    """Timed rows of one day.
+
+    All layouts begin with the date, so the raw text is compared first; Parquet
+    skips what cannot match, and only the day's rows are parsed.
+    """
+    text = F.col("create_time")
+    begins = text.startswith(f"{day:%Y-%m-%d}") | text.startswith(f"{day:%Y/%m/%d}")
+    return timed_orders(orders.filter(begins)).filter(F.col("order_date") == F.lit(day))
+
+
 def load_order_day(spark: SparkSession, orders: DataFrame, table_path: str, day) -> DataFrame:
     """Replace the ``order_date = day`` partition of the order table.
 
     The day's rows are selected by their parsed order time, so late rows
     land on their own day.  Dynamic partition overwrite replaces only the
-    partitions present in the written data; other days are untouched.  The
-    call is idempotent.  Returns the day's partition read back.
+    partitions present in the written data; other days are untouched.  A day
+    without rows is replaced by an empty partition.  The call is idempotent.
+    Returns the day's partition read back.
     """
     day = dt.date.fromisoformat(day) if isinstance(day, str) else day
-    rows = timed_orders(orders).filter(F.col("order_date") == F.lit(day))
+    seen = Observation()
+    rows = orders_of_day(orders, day)
     (
-        rows.repartitionByRange("create_ts")
+        rows.hint("rebalance")
+        .observe(seen, F.count(F.lit(1)).alias("rows"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("order_date")
         .parquet(table_path)
     )
+    if not seen.get["rows"]:
+        empty = spark.createDataFrame([], rows.drop("order_date").schema)
+        empty.write.mode("overwrite").parquet(f"{table_path}/order_date={day.isoformat()}")
     return read_order_day(spark, table_path, day)
 
 
@@ -103,7 +124,7 @@ def save_order_table(spark: SparkSession, orders: DataFrame, name: str, location
     """Backfill into a catalog table ``name`` partitioned by ``order_date``, stored at ``location``."""
     (
         timed_orders(orders)
-        .repartitionByRange("order_date", "create_ts")
+        .hint("rebalance", F.col("order_date"))
         .write.mode("overwrite")
         .partitionBy("order_date")
         .option("path", location)
@@ -124,10 +145,9 @@ def insert_order_day(spark: SparkSession, orders: DataFrame, name: str, day) ->
     day = dt.date.fromisoformat(day) if isinstance(day, str) else day
     columns = [c for c in spark.read.table(name).columns if c != "order_date"]
     rows = (
-        timed_orders(orders)
-        .filter(F.col("order_date") == F.lit(day))
+        orders_of_day(orders, day)
         .select(*columns)
-        .repartitionByRange("create_ts")
+        .hint("rebalance")
     )
     spark.sql(
         f"INSERT OVERWRITE TABLE {name} PARTITION (order_date = DATE '{day.isoformat()}') "
@@ -142,7 +162,7 @@ def insert_order_day(spark: SparkSession, orders: DataFrame, name: str, day) ->
 def read_order_day(spark: SparkSession, table_path: str, day) -> DataFrame:
     """One day of the order table; partition pruning reads only that folder."""
     day = dt.date.fromisoformat(day) if isinstance(day, str) else day
-    table = spark.read.parquet(table_path)
+    table = spark.read.schema(TABLE_SCHEMA).parquet(table_path)
     return table.filter(F.col("order_date") == F.lit(day)).select(
         *ORDER_COLUMNS, "create_ts", "order_date"
     )
@@ -158,6 +178,7 @@ __all__ = [
     "timed_orders",
     "time_quarantine",
     "write_order_table",
+    "orders_of_day",
     "load_order_day",
     "save_order_table",
     "insert_order_day",

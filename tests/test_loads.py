@@ -108,3 +108,30 @@ def test_daily_load_job_returns_the_day(spark, odd_folder):
     got = spark_rows(L.order_daily_partition_load(spark, odd_folder, day.isoformat()))
     want = spark_rows(timed_orders(Tables(spark, odd_folder).play_orders).filter(F.col("order_date") == day))
     assert_rows(got, want)
+
+
+def test_daily_load_of_a_day_without_rows(spark, folder):
+    orders = Tables(spark, folder).play_orders
+    out = fresh_folder(spark, "daily-empty-test")
+    table, day = out + "/table", dt.date(2026, 4, 15)
+    # Nothing on a new table.
+    none = orders.filter("false")
+    assert load_order_day(spark, none, out + "/new", day).count() == 0
+    # A day that lost all its rows; the others keep their files.
+    write_order_table(spark, orders, table, out + "/quarantine")
+    assert read_order_day(spark, table, day).count() > 0
+    before = {k: v for k, v in _files(table).items() if "order_date=" in k and "2026-04-15" not in k}
+    rest = timed_orders(orders).filter(F.col("order_date") != day)
+    assert load_order_day(spark, rest, table, day).count() == 0
+    assert before == {k: v for k, v in _files(table).items() if "order_date=" in k and "2026-04-15" not in k}
+    # Its rows come back with the next load.
+    assert load_order_day(spark, orders, table, day).count() == timed_orders(orders).filter(F.col("order_date") == day).count()
+
+
+def test_catalog_table_has_few_files_per_course(spark, folder):
+    scores = Tables(spark, folder).scores.repartition(16)
+    location = fresh_folder(spark, "few-files-test")
+    L.save_scores_table(spark, scores, "few_files_test", location)
+    files = [f for f in _files(location) if f.endswith(".parquet")]
+    courses = {os.path.dirname(f) for f in files}
+    assert len(courses) > 1 and len(files) <= 2 * len(courses)
