@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators.aggregates import discrete_quantiles
 from tessera.session import fresh_folder
-from tessera.streaming.sinks import write_batch
+from tessera.streaming.sinks import table_files, write_batch
 
 ORDER_SCHEMA = (
     "order_id string, play_uid string, god_uid string, price double, num int, "
@@ -72,7 +72,7 @@ def start_order_summary(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> list[StreamingQuery]:
-    """Start both streams over the Parquet files in folder ``source`` matching ``files``.
+    """Start both streams over the Parquet files at ``source`` matching ``files``.
 
     ``state`` holds the checkpoints and the partial tables; reuse it to
     resume where a stopped run ended.  Returns the two running queries.
@@ -142,7 +142,7 @@ def publish_summary(spark: SparkSession, state: str) -> DataFrame:
 def order_summary_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Consume the whole order log as a stream, then publish the summary."""
     state = fresh_folder(spark, "order-summary-stream")
-    await_all(start_order_summary(spark, folder, state, files="play_orders.parquet"))
+    await_all(start_order_summary(spark, table_files(folder, "play_orders"), state))
     return publish_summary(spark, state)
 
 

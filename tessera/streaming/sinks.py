@@ -13,6 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def table_files(folder: str, name: str) -> str:
+    """A stream's path for the table ``name``, stored as one file or as a folder of files.
+
+    A stream takes a single file only as a match of a pattern, so this is one.
+    """
+    return f"{folder}/{{{name}}}.parquet"
+
+
 def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
     """Replace partition ``batch_id`` of the Parquet folder ``path`` with ``df``."""
     (
@@ -24,4 +32,4 @@ def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
     )
 
 
-__all__ = ["write_batch"]
+__all__ = ["table_files", "write_batch"]

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators.text import tokens
 from tessera.session import fresh_folder
-from tessera.streaming.sinks import write_batch
+from tessera.streaming.sinks import table_files, write_batch
 
 LINE_SCHEMA = "line_id bigint, line string"
 
@@ -28,7 +28,7 @@ def start_word_count(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream of word counts over the Parquet files in folder ``source`` matching ``files``."""
+    """Start the stream of word counts over the Parquet files at ``source`` matching ``files``."""
     reader = spark.readStream.option("pathGlobFilter", files).schema(LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -57,7 +57,7 @@ def current_counts(spark: SparkSession, state: str) -> DataFrame:
 def word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Consume all text lines as a stream and return the final counts."""
     state = fresh_folder(spark, "word-count-stream")
-    query = start_word_count(spark, folder, state, files="text_lines.parquet")
+    query = start_word_count(spark, table_files(folder, "text_lines"), state)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -72,3 +72,12 @@ def test_word_count_stream_restarts(spark, folder):
     SW.start_word_count(spark, src, state, max_files_per_trigger=1).awaitTermination()
     got = spark_rows(SW.current_counts(spark, state))
     assert_rows(got, spark_rows(W.word_count_whitespace(spark, folder)), ordered=True)
+
+
+def test_streams_read_tables_stored_as_folders(spark, folder):
+    t = Tables(spark, folder)
+    base = fresh_folder(spark, "folder-tables-test")
+    t.play_orders.repartition(3).write.parquet(base + "/play_orders.parquet")
+    t.text_lines.repartition(3).write.parquet(base + "/text_lines.parquet")
+    assert_rows(spark_rows(SO.order_summary_stream(spark, base)), spark_rows(O.order_summary_exact(spark, folder)))
+    assert_rows(spark_rows(SW.word_count_stream(spark, base)), spark_rows(W.word_count_whitespace(spark, folder)))
