@@ -28,16 +28,22 @@ RAW_COLUMNS = (
 )
 
 
+ROWS_PER_CSV_FILE = 1_000_000
+
+
 def read_gem_csv(spark: SparkSession, path: str) -> DataFrame:
     """The gem list as written: header line, every field read as text.
 
     An unquoted empty field reads as null and a quoted one (``""``) as empty
     text; the null marker is set to a NUL character, which text never holds,
-    so that the two stay apart.
+    so that the two stay apart.  Quoted fields may hold line breaks, so each file
+    is read by one task.
     """
     return (
         spark.read.option("header", "true")
         .option("inferSchema", "false")
+        .option("multiLine", "true")
+        .option("escape", '"')
         .option("nullValue", "\u0000")
         .option("emptyValue", "")
         .csv(path)
@@ -48,7 +54,8 @@ def write_gem_csv(raw: DataFrame, path: str) -> None:
     """Write the raw gem list as CSV with a header line.
 
     Nulls are written as nothing and empty text as ``""``, so ``read_gem_csv``
-    tells them apart; white space around fields is kept.
+    tells them apart; white space around fields is kept.  Files are limited in
+    rows, since each is read by one task.
     """
     (
         raw.select(*RAW_COLUMNS)
@@ -57,6 +64,8 @@ def write_gem_csv(raw: DataFrame, path: str) -> None:
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("emptyValue", '""')
+        .option("escape", '"')
+        .option("maxRecordsPerFile", ROWS_PER_CSV_FILE)
         .csv(path)
     )
 

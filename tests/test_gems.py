@@ -150,3 +150,16 @@ def test_sql_functions_match_dataframe_versions(spark, odd_folder):
         assert r.x_f == fx[gid]
         assert r.color_len == ln[gid].color_len and r.arr2_len == ln[gid].arr2_len
         assert r.inter == bag[gid]
+
+
+def test_csv_keeps_line_breaks_quotes_commas_and_backslashes(spark):
+    from tessera.session import fresh_folder
+    from tessera.sources.gems import RAW_COLUMNS, read_gem_csv, write_gem_csv
+
+    # Made up for this test: fields that are awkward in a CSV file.
+    odd = ["two\nlines", 'a "quoted" word', "a, b", "back\\slash", 'ends with \\', 'both \\" at once', "win\r\ndows", "", None, " spaces "]
+    rows = [(str(i), *[odd[(i + j) % len(odd)] for j in range(len(RAW_COLUMNS) - 1)]) for i in range(len(odd))]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in RAW_COLUMNS))
+    path = fresh_folder(spark, "odd-csv")
+    write_gem_csv(df, path)
+    assert sorted(map(tuple, read_gem_csv(spark, path).collect()), key=str) == sorted(rows, key=str)
