@@ -1,7 +1,7 @@
 """Comparing the item sets of entities without building a set per entity.
 
-Each entity's set is the distinct ``(entity, item)`` pairs.  Comparing with
-an anchor's set is a join against that set plus two counts per entity:
+Each entity's set is the distinct ``(entity, item)`` pairs.  An anchor's set is
+one small array, so comparing with it takes two counts per entity and no join:
 ``m`` matched items and ``n`` items; with ``t`` the anchor's size, overlap
 is ``m > 0``, superset is ``m = t`` and equality is ``m = t = n``.
 Relational division against a universe is the same count against the
@@ -19,29 +19,6 @@ def item_pairs(df: DataFrame, entity: str, item: str) -> DataFrame:
     return df.select(entity, item).distinct()
 
 
-def anchor_items(df: DataFrame, entity: str, item: str, anchor) -> DataFrame:
-    """The anchor entity's distinct items, one column named ``item``."""
-    return df.filter(F.col(entity) == F.lit(anchor)).select(item).distinct()
-
-
-def match_counts(
-    df: DataFrame, entity: str, item: str, target: DataFrame
-) -> DataFrame:
-    """Per entity: ``n`` distinct items and ``m`` of them present in ``target``.
-
-    ``target`` holds one distinct ``item`` per row.  It is usually tiny but
-    derived from the same large table, so counting it up front would scan
-    that table twice; the join is left to adaptive execution, which
-    broadcasts the target once it has measured it.
-    """
-    flagged = target.select(item).withColumn("_hit", F.lit(1))
-    pairs = item_pairs(df, entity, item)
-    joined = pairs.join(flagged, item, "left")
-    return joined.groupBy(entity).agg(
-        F.count(F.lit(1)).alias("n"), F.count("_hit").alias("m")
-    )
-
-
 def compare_with_anchor(
     df: DataFrame, entity: str, item: str, anchor, mode: str
 ) -> DataFrame:
@@ -52,9 +29,12 @@ def compare_with_anchor(
     entity's set size) or ``"equal"`` (same set; ``nums`` is its size).  An
     anchor without items yields no rows.
     """
-    target = anchor_items(df, entity, item, anchor)
-    counts = match_counts(df.filter(F.col(entity) != F.lit(anchor)), entity, item, target)
-    t = target.agg(F.count(F.lit(1))).scalar()
+    # Items are wrapped, so that a missing one counts as an item that nothing matches.
+    own = df.filter(F.col(entity) == F.lit(anchor)).agg(F.collect_set(F.struct(item))).scalar()
+    pairs = item_pairs(df.filter(F.col(entity) != F.lit(anchor)), entity, item)
+    matches = F.col(item).isNotNull() & F.array_contains(own, F.struct(item))
+    counts = pairs.groupBy(entity).agg(F.count(F.lit(1)).alias("n"), F.count_if(matches).alias("m"))
+    t = F.size(own)
     if mode == "overlap":
         kept = counts.filter(F.col("m") > 0).select(entity, F.col("m").alias("nums"))
     elif mode == "superset":
@@ -120,8 +100,6 @@ def missing_some(df: DataFrame, entity: str, item: str, universe: DataFrame | No
 
 __all__ = [
     "item_pairs",
-    "anchor_items",
-    "match_counts",
     "compare_with_anchor",
     "distinct_counts",
     "universe_size",

@@ -32,7 +32,7 @@ from tessera.operators.dates import (
 )
 from tessera.operators.membership import compare_with_anchor, covering, missing_some
 from tessera.operators.ranking import first_per_group, global_rank, ranks_within, top_k
-from tessera.session import join_small
+from tessera.session import join_small, kept
 from tessera.sources.tables import Tables
 
 COURSE_A = "01"
@@ -222,10 +222,10 @@ WHERE te.tname = '李婷宇'
 # ---------------------------------------------------------------- course sets
 
 
-def _universe(t: Tables, universe: str) -> DataFrame:
-    """The courses to cover: those seen in the scores, or the course list."""
+def _universe(t: Tables, universe: str) -> DataFrame | None:
+    """The courses to cover: the course list, or nothing for those seen in the scores."""
     if universe == "scores":
-        return t.scores.select("cid")
+        return None
     if universe == "courses":
         return t.courses.select("cid")
     raise ValueError(f"unknown universe {universe!r}")
@@ -697,8 +697,8 @@ def tied_scores(spark: SparkSession, folder: str) -> DataFrame:
     """
     t = Tables(spark, folder)
     rows = t.scores.filter(F.col("score").isNotNull()).select("sid", "cid", "score")
-    counts = rows.groupBy("cid", "score").agg(F.count(F.lit(1)).alias("nums")).filter("nums > 1")
-    return rows.join(counts, ["cid", "score"]).select("sid", "cid", "score", "nums")
+    counts = kept(rows.groupBy("cid", "score").agg(F.count(F.lit(1)).alias("nums")).filter("nums > 1"))
+    return join_small(rows, counts, ["cid", "score"]).select("sid", "cid", "score", "nums")
 
 
 TIED_SCORES_SQL = """
@@ -833,6 +833,29 @@ SELECT st.sname, st.sid, s.cid, s.score FROM students st LEFT JOIN scores s ON s
 """
 
 
+def course_failures(spark: SparkSession, folder: str, pass_mark: float = 60) -> DataFrame:
+    """Every listed course with its number of scores below ``pass_mark`` and the lowest of them.
+
+    Courses without such scores stay, with 0 and null.  Scores are added up before
+    the join, so a popular course does not weigh on one task.
+    """
+    t = Tables(spark, folder)
+    failing = t.scores.filter(F.col("score") < pass_mark).groupBy("cid").agg(
+        F.count(F.lit(1)).alias("failures"), F.min("score").alias("lowest")
+    )
+    return failing.join(t.courses.select("cid", "cname"), "cid", "right").select(
+        "cid", "cname", F.coalesce("failures", F.lit(0)).alias("failures"), "lowest"
+    )
+
+
+COURSE_FAILURES_SQL = """
+SELECT c.cid, c.cname, count(s.score) AS failures, min(s.score) AS lowest
+FROM (SELECT cid, score FROM scores WHERE score < 60) s RIGHT JOIN
+     (SELECT row_number() OVER () AS listed, cid, cname FROM courses) c ON c.cid = s.cid
+GROUP BY c.listed, c.cid, c.cname
+"""
+
+
 def high_scores(spark: SparkSession, folder: str, above: float = 70.0) -> DataFrame:
     """Score rows above ``above`` of known students and courses, with both names."""
     t = Tables(spark, folder)

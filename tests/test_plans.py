@@ -17,8 +17,8 @@ MODULES = (school, score_arrays, gems, orders, words)
 SKIP = {"typed_ingest", "typed_ingest_strict", "parquet_export", "json_export", "json_explode", "csv_roundtrip", "schema_report", "write_gem_json"}
 
 # Unpartitioned windows over data of bounded size: one row per course
-# (course_averages), the k leading sellers (top_sellers), one row per rank
-# bucket (global_rank in rank_totals and student_report).
+# (course_averages), the k leading sellers (top_sellers), one row per slice
+# (global_rank in rank_totals and student_report).
 UNPARTITIONED_WINDOW_OK = {"course_averages", "top_sellers", "rank_totals", "student_report"}
 
 
@@ -73,3 +73,11 @@ def test_detects_unpartitioned_window(spark):
     folder = os.path.join(data_root(), "sf0.001")
     root = school.course_averages(spark, folder)._jdf.queryExecution().executedPlan()
     assert any(n.nodeName() == "Window" and n.partitionSpec().isEmpty() for n in _nodes(root))
+
+
+@pytest.mark.parametrize("report", ["missing_courses", "shares_a_course", "covers_anchor_courses", "same_courses_as_anchor", "all_courses"])
+def test_course_sets_are_compared_without_a_join_on_courses(spark, report):
+    folder = os.path.join(data_root(), "sf0.001")
+    root = getattr(school, report)(spark, folder)._jdf.queryExecution().executedPlan()
+    joins = [n.simpleString(1000) for n in _nodes(root) if "Join" in n.nodeName()]
+    assert not [j for j in joins if "[cid#" in j]

@@ -63,6 +63,7 @@ CASES = [
     (S.student_report, S.STUDENT_REPORT_SQL, False),
     (S.course_report, S.COURSE_REPORT_SQL, False),
     (S.teacher_load, S.TEACHER_LOAD_SQL, False),
+    (S.course_failures, S.COURSE_FAILURES_SQL, False),
 ]
 
 
