@@ -32,8 +32,9 @@ COUNTERS = 1 << 23
 _CHUNK = 1 << 16
 
 #: Shingles whose rarest word has a higher level are frequent.  Levels up to 15 are
-#: counts; each further one is twice as many.
-RARE = 12
+#: counts; each further one is twice as many, so this is a word in 1,024 texts.  A
+#: shingle is far rarer than its rarest word.
+RARE = 22
 
 #: Shingles of one side of a tile.
 TILE_SHINGLES = 3_000_000
@@ -226,8 +227,11 @@ def similar_texts(
     shared = spark.sparkContext.broadcast(levels)
 
     def make_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Replace the text in the last column by its set: size, name, and tokens or index entries."""
-        words = _Words()
+        """Replace the text in the last column by its set: size, name, and tokens or index entries.
+
+        Rows with a ``text_id`` get index entries.  Of others, a task gives equal ones once.
+        """
+        words, seen = _Words(), set()
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 *kept, texts = batch.slice(at, 1000).columns
@@ -237,9 +241,13 @@ def similar_texts(
                 keys = pa.array([index_keys(s, percent).tobytes() for s in found] if indexed else data, pa.binary())
                 sizes = pa.array(map(len, found), pa.int64())
                 names = pa.array([xxhash.xxh3_64_intdigest(d) - (1 << 63) for d in data], pa.int64())
-                yield pa.RecordBatch.from_arrays(
+                made = pa.RecordBatch.from_arrays(
                     [*kept, sizes, names, keys], [*batch.schema.names[:-1], "n", "set", "tokens"]
                 )
+                if not indexed:
+                    rows = list(zip(names.to_pylist(), *(column.to_pylist() for column in kept)))
+                    made = made.filter(pa.array([r not in seen and not seen.add(r) for r in rows], pa.bool_()))
+                yield made
 
     # Sets are kept by their index entries alone; the few that matter are made again.
     texts = rows.withColumn("text_id", F.xxhash64("id", "text"))
@@ -278,33 +286,36 @@ def similar_texts(
 
     # 3. Groups of sets that entries connect, cut into blocks of bounded size.
     groups = stored(components(near), "groups")
-    # Most texts are in no group; a short list of groups keeps them out of the shuffle.
-    one = sets.select("set", "text_id").groupBy("set").agg(F.min("text_id").alias("text_id"))
-    wanted = stored(one.join(groups.withColumnRenamed("node", "set"), "set").select("component", "text_id"), "wanted")
-    own = join_small(texts, wanted, "text_id").select("component", "text").mapInArrow(
-        make_sets, "component long, n long, set long, tokens binary"
-    )
-    whole = F.first(F.struct("n", "tokens")).alias("own")
-    members = own.groupBy("component", "set").agg(whole).select("component", "set", "own.n", "own.tokens")
-    members = stored(members, "members")
-    # Similar sets lie in the same class of sizes or in neighbouring ones.
+    one = sets.groupBy("set").agg(F.min("text_id").alias("text_id"), F.max("n").alias("n"))
+    members = stored(one.join(groups.withColumnRenamed("node", "set"), "set"), "members")
+    totals = members.groupBy("component").agg(F.sum("n").alias("total"))
+    # In groups beyond one tile, only sets of similar size meet: those lie in the same
+    # class of sizes or in neighbouring ones.
     step = max(math.log(100 / percent), 0.01) * (1 + 1e-9)
     level = F.floor(F.log("n") / step).cast("int")
-    members = members.withColumn("sizes", F.explode(F.array(level, level - 1)))
+    classes = F.when(F.col("total") > TILE_SHINGLES, F.array(level, level - 1)).otherwise(F.array(F.lit(0)))
     place = ["component", "sizes"]
+    members = join_small(members, totals, "component").withColumn("sizes", F.explode(classes))
     blocks = members.groupBy(place).agg(F.ceil(F.sum("n") / TILE_SHINGLES).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
+    # Most texts are in no group; the short list of those that are keeps the others
+    # out of the shuffle.
+    wanted = stored(join_small(members, blocks, place).select("text_id", *place, "blocks"), "wanted")
+    own = join_small(texts, wanted, "text_id").select(*place, "blocks", "text").mapInArrow(
+        make_sets, "component long, sizes int, blocks int, n long, set long, tokens binary"
+    )
     tiles = (
-        join_small(members, blocks, place).withColumn("block", block)
+        own.withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(*place, F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"), "set", "tokens")
     )
 
     def compare(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, found = [], []
+        members: dict[int, np.ndarray] = {}  # a repeated row may come from several tasks
         for batch in batches:
-            names += batch.column("set").to_pylist()
-            found += [np.frombuffer(v.as_py(), np.uint64) for v in batch.column("tokens")]
+            for name, value in zip(batch.column("set").to_pylist(), batch.column("tokens")):
+                if name not in members:
+                    members[name] = np.frombuffer(value.as_py(), np.uint64)
+        names, found = list(members), list(members.values())
         pairs = [(names[i], names[j]) for i, j in linking_pairs(found, percent)]
         yield pa.RecordBatch.from_pydict(
             {"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64())}
