@@ -180,8 +180,10 @@ def test_page_text_layout():
     assert html_text.visible_text("<div>" * 5000 + "deep") == "deep"
 
 
-@pytest.mark.parametrize("percent,size", [(90, 3), (80, 5)])
-def test_similar_texts_equal_brute_force(spark, percent, size):
+@pytest.mark.parametrize("percent,size,tile", [(90, 3, None), (80, 5, None), (80, 3, 150)])
+def test_similar_texts_equal_brute_force(spark, monkeypatch, percent, size, tile):
+    if tile:  # groups are cut into many tiles
+        monkeypatch.setattr(jaccard_join, "TILE_SHINGLES", tile)
     random_ = random.Random(percent)
     vocabulary, rows = [f"w{i}" for i in range(40)], [(0, None), (1, " ")]
     for i in range(2, 400):
@@ -203,3 +205,18 @@ def test_similar_texts_equal_brute_force(spark, percent, size):
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     got = sorted(tuple(r) for r in jaccard_join.similar_texts(df, percent, size).collect())
     assert got == [(i, len(sets[i]), least[forest.root(i)]) for i in range(len(rows))]
+
+
+def test_frequent_shingles_are_indexed_in_pairs():
+    """Similar sets have an entry in common, also when all their shingles are frequent."""
+    random_ = random.Random(3)
+    frequent = (jaccard_join.RARE + 1) << 59
+    for _ in range(2000):
+        size = random_.choice([1, 2, 3, 5, 9, 30, 100])
+        a = set(random_.sample(range(4 * size), size))
+        b = set(a)
+        for _ in range(random_.randint(0, 1 + size // 6)):
+            (b.discard if random_.random() < 0.5 else b.add)(random_.randrange(4 * size))
+        if b and 100 * len(a & b) >= 80 * len(a | b):
+            one, two = (jaccard_join.index_keys(np.array(sorted(frequent + t for t in x), np.uint64), 80) for x in (a, b))
+            assert set(one.tolist()) & set(two.tolist())
