@@ -41,9 +41,13 @@ PATTERN = r"(?:(?<![A-Za-z])|(?=\+))(?:%s)" % "|".join(
     ]
 )
 
-#: After so many tries a kind of value has more members than surrogates.
+#: After so many tries a kind of fixed length, such as network addresses, has more
+#: members than surrogates.  Surrogates of all other kinds grow until each is free.
 MOST_TRIES = 50
 
+#: Telephone numbers grow only after so many tries, since most have a usual length.
+SAME_LENGTH_TRIES = 10
+
 #: Syllables of made-up names.
 _LATIN = "ba be da de fa ga ka la le li lo ma me mi mo na ne ni no pa ra re ri ro sa se si ta te va vi".split()
 _CYRILLIC = "ба бе да де фа га ка ла ле ли ло ма ме ми мо на не ни но па ра ре ри ро са се си та те ва ви".split()
@@ -68,7 +72,7 @@ def _parts(entity: Column) -> Column:
         .otherwise("phone")
     )
     return (
-        F.when(~entity.contains("@") & entity.rlike(secret), F.array(part("keep", group(secret, 1)), part("secret", group(secret, 2))))
+        F.when(entity.rlike(secret), F.array(part("keep", group(secret, 1)), part("secret", group(secret, 2))))
         .when(
             entity.rlike(name),
             F.when(group(name, 4) == "", F.array(part("keep", group(name, 1)), part(named("last"), group(name, 2))))
@@ -93,7 +97,7 @@ def _plain(kind: Column, value: Column) -> Column:
 
 
 def _surrogate(kind: Column, plain: Column, key: str, attempt: int) -> Column:
-    """A made-up value of a kind; another one for each attempt."""
+    """A made-up value of a kind; another one for each attempt, and a longer one where the kind allows it."""
     digest = F.col("__digest")
     number = lambda i: F.conv(F.substr(digest, 2 * (i % 64) + 1, F.lit(2)), 16, 10).cast("int")
     letters = lambda alphabet, i: F.substr(F.lit(alphabet), number(i) % len(alphabet) + 1, F.lit(1))
@@ -108,6 +112,7 @@ def _surrogate(kind: Column, plain: Column, key: str, attempt: int) -> Column:
             .when(c.rlike("[0-9]"), letters("0123456789", i))
             .when(c.rlike("[a-z]"), small)
             .when(c.rlike("[A-Z]"), F.upper(small))
+            .when(kind == "secret", letters("abcdefghijklmnopqrstuvwxyz0123456789", i))  # a kept sign would give it away
             .otherwise(c)
         )
 
@@ -118,19 +123,21 @@ def _surrogate(kind: Column, plain: Column, key: str, attempt: int) -> Column:
     total = F.aggregate(F.transform(digits, lambda d, i: doubled(d.cast("int"), i)), F.lit(0), lambda a, x: a + x)
     card = F.concat(F.col("__body"), ((10 - total % 10) % 10).cast("string"))
     syllable = lambda table, i: F.element_at(F.array(*map(F.lit, table)), number(F.lit(i)) % len(table) + 1)
-    latin = F.concat(*[syllable(_LATIN, i) for i in range(3)])
-    cyrillic = F.concat(*[syllable(_CYRILLIC, i) for i in range(3)])
+    latin = F.concat(*[syllable(_LATIN, i) for i in range(3 + attempt)])
+    cyrillic = F.concat(*[syllable(_CYRILLIC, i) for i in range(3 + attempt)])
     ending = (
         F.when(kind == "first f latin", F.concat(latin, F.lit("na"))).when(kind == "first m latin", F.concat(latin, F.lit("n")))
-        .when(kind.startswith("last") & kind.endswith("latin"), F.concat(latin, syllable(_LATIN, 3)))
+        .when(kind.startswith("last") & kind.endswith("latin"), F.concat(latin, syllable(_LATIN, 3 + attempt)))
         .when(kind == "first f cyrillic", F.concat(cyrillic, F.lit("на"))).when(kind == "first m cyrillic", F.concat(cyrillic, F.lit("н")))
         .when(kind == "last f cyrillic", F.concat(cyrillic, F.lit("кова"))).otherwise(F.concat(cyrillic, F.lit("ков")))
     )
     address = F.concat_ws(".", 1 + number(F.lit(0)) % 223, *[number(F.lit(i)) for i in (1, 2, 3)])
-    email = F.concat(changed(F.regexp_replace(plain, r"\.[a-z]+$", "")), F.lit(".example"))
+    more = lambda n: F.concat(F.lit(""), *[letters("0123456789", F.lit(63 - i)) for i in range(n)])
+    email = F.concat(more(attempt), changed(F.regexp_replace(plain, r"\.[a-z]+$", "")), F.lit(".example"))
     return (
         F.when(kind == "card", card).when(kind == "address", address).when(kind == "email", email)
-        .when(kind.rlike("^(first|last) "), ending).otherwise(changed(plain))
+        .when(kind.rlike("^(first|last) "), ending).when(kind == "secret", F.concat(changed(plain), more(attempt)))
+        .when(kind == "phone", F.concat(changed(plain), more(max(0, attempt - SAME_LENGTH_TRIES)))).otherwise(changed(plain))
     ), changed(F.substring(plain, 1, 15)), F.sha2(F.concat_ws("|", F.lit(key), kind, plain, F.lit(str(attempt))), 512)
 
 
@@ -169,7 +176,10 @@ def _written(kind: Column, value: Column, surrogate: Column) -> Column:
         c.rlike("[0-9A-Za-z]"),
         F.struct(F.concat(done["text"], F.substr(surrogate, done["at"], F.lit(1))).alias("text"), (done["at"] + 1).alias("at")),
     ).otherwise(F.struct(F.concat(done["text"], c).alias("text"), done["at"].alias("at")))
-    spaced = F.aggregate(F.split(value, ""), F.struct(F.lit("").alias("text"), F.lit(1).alias("at")), step)["text"]
+    spaced = F.aggregate(
+        F.split(value, ""), F.struct(F.lit("").alias("text"), F.lit(1).alias("at")), step,
+        lambda done: F.concat(done["text"], F.substr(surrogate, done["at"])),
+    )
     named = kind.rlike("^(first|last) ")
     return (
         F.when(kind.isin("phone", "card", "social", "account"), spaced)

@@ -173,6 +173,17 @@ def test_surrogates_keep_format_and_coreference(spark, odd):
     assert sorted(map(repr, rows)) == sorted(map(repr, odd.collect()))
 
 
+def test_every_value_gets_a_surrogate(spark, monkeypatch):
+    monkeypatch.setattr(privacy, "_LATIN", ["ba", "be"])  # eight first names of three syllables
+    secrets = ["********", "пароль", "p@ssw0rd"]  # made up
+    texts = [f"password: {s}" for s in secrets] + [f"Mr. {a}{b}o Smith" for a in "BCDFG" for b in "aeiu"] + ["_@-.com", "_@-.org"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = [r.text for r in privacy.replace_personal_data(df, "key").orderBy("doc_id").collect()]
+    assert len(set(got)) == len(texts) and not set(got) & set(texts)
+    for new, secret in zip(got, secrets):
+        assert new.startswith("password: ") and new[10:].isascii() and new[10:].isalnum() and len(new) >= 10 + len(secret)
+
+
 def test_page_text_layout():
     page = "<title>no</title><p>one <b>two</b><p>a &amp; b<ul><li>x<li>y</ul><table><tr><td>Ann<td>1<tr><td>Bo<td>22</table><div hidden>no</div><script>'</p>'</script>end"
     assert html_text.visible_text(page) == "one two\n\na & b\n\n- x\n- y\n\nAnn  1\nBo   22\n\nend"
