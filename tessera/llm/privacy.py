@@ -36,7 +36,7 @@ PATTERN = r"(?:(?<![A-Za-z])|(?=\+))(?:%s)" % "|".join(
         r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",  # bank account
         rf"(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.\d)",  # network address
         r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)",  # access key
-        rf"(?<!\w){_SECRET}[^\s\"']{{6,200}}",  # password or token
+        rf"(?<!\w){_SECRET}[^\s\"']{{6,}}+",  # password or token
         rf"(?<!\p{{L}})(?:{MALE}|{FEMALE})\.? {_NAME}(?: {_NAME})?",  # name after a title
     ]
 )
@@ -57,7 +57,7 @@ def _parts(entity: Column) -> Column:
     """An entity as parts of a kind each; parts of kind ``keep`` stay as they are."""
     part = lambda kind, value: F.struct((F.lit(kind) if isinstance(kind, str) else kind).alias("kind"), value.alias("value"))
     group = lambda pattern, n: F.regexp_extract(entity, pattern, n)
-    secret, name = rf"^({_SECRET})(.*)$", rf"^((?:{MALE}|{FEMALE})\.? )({_NAME})(?:( )({_NAME}))?$"
+    secret, name = rf"(?s)^({_SECRET})(.*)$", rf"^((?:{MALE}|{FEMALE})\.? )({_NAME})(?:( )({_NAME}))?$"
     sex = F.when(entity.rlike(rf"^{MALE}\.? "), "m").otherwise("f")
     script = F.when(entity.rlike(r"\p{IsCyrillic}+$"), "cyrillic").otherwise("latin")
     # Latin surnames are the same for all; others are inflected by gender.

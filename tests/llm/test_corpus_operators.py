@@ -184,6 +184,13 @@ def test_every_value_gets_a_surrogate(spark, monkeypatch):
         assert new.startswith("password: ") and new[10:].isascii() and new[10:].isalnum() and len(new) >= 10 + len(secret)
 
 
+def test_long_secrets_are_replaced_to_their_end(spark):
+    secret = "eyJhbGci.Zm9v_" * 90  # made up
+    df = spark.createDataFrame([(f"token={secret} end",)], "text string")
+    new = privacy.replace_personal_data(df, "key").first().text
+    assert len(new) == len(secret) + 10 and new.endswith(" end") and "Zm9v" not in new
+
+
 def test_page_text_layout():
     page = "<title>no</title><p>one <b>two</b><p>a &amp; b<ul><li>x<li>y</ul><table><tr><td>Ann<td>1<tr><td>Bo<td>22</table><div hidden>no</div><script>'</p>'</script>end"
     assert html_text.visible_text(page) == "one two\n\na & b\n\n- x\n- y\n\nAnn  1\nBo   22\n\nend"
