@@ -5,6 +5,10 @@ the same kind and format.  The same value gets the same surrogate in every text,
 different values get different ones, and without the secret key nobody can tell
 which value a surrogate stands for.
 
+Names are found by a title before them ("Mr. John Smith") and then replaced
+wherever the same text has them, with or without a title.  Names that a text never
+gives with a title are not detected.
+
 Everything is done by Spark's own functions.  Texts without personal data pass
 through untouched; of the others only the values found are shuffled, and their
 texts once.
@@ -18,7 +22,10 @@ from pyspark.sql import functions as F
 from tessera.llm.components import stored
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
-_NAME = r"\p{Lu}[\p{L}'-]{1,30}"
+_LETTER = r"[\p{L}\p{M}]"
+#: Parts joined by a hyphen or an apostrophe; the ending of "Smith's" is not part of the name.
+_JOINED = rf"['’-](?!s?(?!{_LETTER})){_LETTER}++"
+_NAME = rf"\p{{Lu}}(?:{_LETTER}++(?:{_JOINED}){{0,30}}+|(?:{_JOINED}){{1,30}}+)"
 #: Titles by which names are found, and the gender they tell.
 MALE = r"(?:Mr|Herr|Monsieur|Señor|г-н)"
 FEMALE = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|г-жа)"
@@ -188,6 +195,24 @@ def _written(kind: Column, value: Column, surrogate: Column) -> Column:
     )
 
 
+def _with_names(text: Column, names: Column) -> Column:
+    """A text with surrogates for the ``names`` that stand in it without a title."""
+    plain = F.transform(names, lambda n: n["plain"])
+    pattern = F.concat(
+        F.lit(rf"(?<!{_LETTER})(?=\p{{Lu}})(?iu:"), F.array_join(plain, "|"), F.lit(rf")(?!{_LETTER})")
+    )
+
+    def replaced(name: Column) -> Column:
+        surrogate = F.get(names, F.array_position(plain, F.lower(name)).cast("int") - 1)["surrogate"]
+        return F.when(name == F.upper(name), F.upper(surrogate)).otherwise(F.initcap(surrogate))
+
+    pieces = F.zip_with(
+        F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)),
+        lambda before, name: F.concat(before, F.coalesce(replaced(name), name, F.lit(""))),
+    )
+    return F.when(F.size(names) == 0, text).otherwise(F.array_join(pieces, ""))
+
+
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Replace personal data in every whole text; all columns and rows stay.
 
@@ -210,11 +235,16 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
         "new", F.when(F.col("kind") == "keep", F.col("value")).otherwise(_written(F.col("kind"), F.col("value"), F.col("surrogate")))
     )
     ordered = lambda *by: F.transform(F.sort_array(F.collect_list(F.struct(*by, "new"))), lambda x: x["new"])
-    whole = joined.groupBy("row", "at").agg(F.array_join(ordered("part"), "").alias("new"))
-    new = whole.groupBy("row").agg(ordered("at").alias("new"))
+    # Longer names come first, so that none is taken for a shorter one within it.
+    name = F.struct((-F.char_length("plain")).alias("order"), "plain", "kind", "surrogate")
+    titled = F.collect_list(F.when(F.col("kind").rlike("^(first|last) "), name))
+    whole = joined.groupBy("row", "at").agg(F.array_join(ordered("part"), "").alias("new"), titled.alias("names"))
+    new = whole.groupBy("row").agg(
+        ordered("at").alias("new"), F.sort_array(F.array_distinct(F.flatten(F.collect_list("names")))).alias("names")
+    )
     between = F.split(own, PATTERN, -1)
     joined_text = F.array_join(
-        F.zip_with(between, F.col("new"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), ""
+        F.zip_with(between, F.col("new"), lambda a, b: F.concat(_with_names(a, F.col("names")), F.coalesce(b, F.lit("")))), ""
     )
     changed = private.join(new, "row").withColumn(own, joined_text)
     changed = changed.select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(names)])

@@ -191,6 +191,15 @@ def test_long_secrets_are_replaced_to_their_end(spark):
     assert len(new) == len(secret) + 10 and new.endswith(" end") and "Zm9v" not in new
 
 
+def test_names_are_also_replaced_without_their_title(spark):
+    text = "Smith's car: Mr. John Smith called. Smith said SMITH, Smithson and smith; John-Paul met Mr. Smith's aunt, Mrs. O'Neil-Smith. O'Neil-Smith left"
+    new = privacy.replace_personal_data(spark.createDataFrame([(text,)], "text string"), "key").first().text
+    john, smith, aunt = new.split()[3], new.split()[0][:-2], new.split()[-2]
+    for old, surrogate in [("O'Neil-Smith", aunt), ("Smithson", "_"), ("Smith", smith), ("SMITH", smith.upper()), ("John", john), ("_", "Smithson")]:
+        text = text.replace(old, surrogate)
+    assert new == text and "Smith" not in (john, smith, aunt)
+
+
 def test_page_text_layout():
     page = "<title>no</title><p>one <b>two</b><p>a &amp; b<ul><li>x<li>y</ul><table><tr><td>Ann<td>1<tr><td>Bo<td>22</table><div hidden>no</div><script>'</p>'</script>end"
     assert html_text.visible_text(page) == "one two\n\na & b\n\n- x\n- y\n\nAnn  1\nBo   22\n\nend"
