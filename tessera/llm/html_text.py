@@ -58,6 +58,14 @@ for _starts, _ends, _limits in IMPLIED_ENDS:
     for _tag in _starts:
         _ENDED_BY.setdefault(_tag, []).append((_ends, _limits))
 
+#: Parts of a table; each ends what is open inside the part that it belongs to.
+ROW_GROUPS = set("tbody thead tfoot".split())
+CELLS = {"td", "th"}
+TABLE_PARTS = ROW_GROUPS | CELLS | {"caption", "colgroup", "tr"}
+
+#: Elements that end at the first text or other element than these.
+ONLY_HOLDS = {"colgroup": {"col", "template"}}
+
 #: Elements nested deeper than this are placed at this depth.
 DEEPEST = 150
 
@@ -90,6 +98,25 @@ class Element:
         )
 
 
+def _place_in_table(stack: list[Element], tag: str) -> bool:
+    """Close what a part of a table ends, and open the row that a cell lacks."""
+    at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == "table"), 0)
+    if not at:
+        return False
+    if tag in CELLS or tag == "tr":
+        at += at + 1 < len(stack) and stack[at + 1].tag in ROW_GROUPS
+    if tag in CELLS:
+        if at + 1 < len(stack) and stack[at + 1].tag == "tr":
+            at += 1
+        else:
+            row = Element("tr", {})
+            stack[at].children.append(row)
+            stack[at + 1 :] = [row]
+            at += 1
+    del stack[at + 1 :]
+    return True
+
+
 def parse(html: str) -> Element:
     """The page's tree, with the end tags that its author left out."""
     root = Element("html", {})
@@ -97,6 +124,8 @@ def parse(html: str) -> Element:
 
     def text(part: str) -> None:
         if part:
+            if stack[-1].tag in ONLY_HOLDS and not part.isspace():
+                stack.pop()
             stack[-1].children.append(unescape(part) if "&" in part else part)
 
     while found := _TAG.search(html, at):
@@ -115,7 +144,12 @@ def parse(html: str) -> Element:
         tag = (start or odd_start or "").lower()
         if not tag or tag == "html":
             continue
-        for ends, limits in _ENDED_BY.get(tag, ()):
+        if tag not in ONLY_HOLDS.get(stack[-1].tag, {tag}):
+            stack.pop()
+        if tag == "form" and stack[-1].tag in ROW_GROUPS | {"table", "tr"}:
+            continue  # the rows in it belong to the table
+        placed = tag in TABLE_PARTS and _place_in_table(stack, tag)
+        for ends, limits in () if placed else _ENDED_BY.get(tag, ()):
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].tag in limits:
                     break
@@ -191,17 +225,23 @@ def _rows(table: Element) -> Iterator[Element]:
         if isinstance(child, Element) and not child.hidden:
             if child.tag == "tr":
                 yield child
-            elif child.tag in ("thead", "tbody", "tfoot"):
+            elif child.tag in ROW_GROUPS:
                 yield from _rows(child)
 
 
+def _loose(table: Element) -> Iterator[Element | str]:
+    """What stands in a table or its row groups outside of all rows."""
+    for child in table.children:
+        if isinstance(child, str) or child.tag not in ROW_GROUPS | {"tr", "colgroup"}:
+            yield child
+        elif child.tag in ROW_GROUPS and not child.hidden:
+            yield from _loose(child)
+
+
 def _table(element: Element) -> list[str]:
     """Caption and loose text first, then rows whose cells line up."""
     loose = Element("div", {})
-    loose.children = [
-        c for c in element.children
-        if isinstance(c, str) or c.tag not in ("tr", "thead", "tbody", "tfoot", "colgroup")
-    ]
+    loose.children = list(_loose(element))
     rows = []
     for row in _rows(element):
         cells = []

@@ -207,6 +207,16 @@ def test_page_text_layout():
     assert html_text.visible_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_tables_show_all_their_text():
+    shown = html_text.visible_text
+    rows = "<tr><td>Ann<td>1<tr><td>Bo<td>22"
+    assert shown(f"<table><colgroup><col><col>{rows}</table>") == "Ann  1\nBo   22"
+    assert shown(f"<table><colgroup><col><tbody>{rows}</table>") == "Ann  1\nBo   22"
+    assert shown(f"<table><tbody><form>{rows}</form></tbody></table>") == "Ann  1\nBo   22"
+    assert shown("<table><tbody>loose<td>Ann<td>1</tbody><tbody><td>Bo<td>22<tr><td>C<b>d</b></table>end") == "loose\nAnn  1\nBo   22\nCd\n\nend"
+    assert shown(f"<table><tr><td><table>{rows}</table><td>x</table>") == "Ann  1   x\nBo   22"
+
+
 @pytest.mark.parametrize("percent,size,tile", [(90, 3, None), (80, 5, None), (80, 3, 150)])
 def test_similar_texts_equal_brute_force(spark, monkeypatch, percent, size, tile):
     if tile:  # groups are cut into many tiles
