@@ -22,12 +22,22 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 
 #: Elements that no reader sees.
 HIDDEN = set(
-    "head script style template noscript title iframe object audio video canvas svg math "
-    "datalist select".split()
+    "head script style template noscript noframes title iframe object audio video canvas datalist "
+    "annotation annotation-xml mphantom".split()
 )
 
 #: Elements whose content is text up to their own end tag.
-RAW = set("script style title textarea iframe noscript".split())
+RAW = set("script style title textarea iframe noscript noframes".split())
+
+#: Elements that end an open drawing or formula, except inside the second set.
+LEAVES_DRAWING = set(
+    "b blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li menu "
+    "meta ol p pre s small span strong sub sup table u ul var".split()
+)
+PAGE_IN_DRAWING = set("foreignobject desc annotation-xml mi mo mn ms mtext".split())
+
+#: Parts of a drawing that are not drawn where they stand.
+UNDRAWN = set("defs symbol clippath mask pattern marker desc metadata".split())
 
 #: Elements that start on a new line, and those also set apart by an empty line.
 BLOCK = set(
@@ -52,6 +62,7 @@ IMPLIED_ENDS = [
     ({"tbody", "thead", "tfoot"}, {"tbody", "thead", "tfoot", "tr", "td", "th", "caption"}, {"table"}),
     ({"option", "optgroup"}, {"option"}, {"select", "datalist"}),
     ({"body"}, {"head"}, set()),
+    ({"input", "textarea", "select"}, {"select"}, {"table"}),
 ]
 _ENDED_BY: dict[str, list[tuple[set, set]]] = {}
 for _starts, _ends, _limits in IMPLIED_ENDS:
@@ -64,7 +75,10 @@ CELLS = {"td", "th"}
 TABLE_PARTS = ROW_GROUPS | CELLS | {"caption", "colgroup", "tr"}
 
 #: Elements that end at the first text or other element than these.
-ONLY_HOLDS = {"colgroup": {"col", "template"}}
+ONLY_HOLDS = {
+    "colgroup": {"col", "template"},
+    "head": set("base basefont bgsound link meta noframes noscript script style template title".split()),
+}
 
 #: Elements nested deeper than this are placed at this depth.
 DEEPEST = 150
@@ -81,6 +95,7 @@ _TAG = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s"']++))?+""")
 _UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+_DRAWING = re.compile(r"<(?:svg|math)\b", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -121,6 +136,16 @@ def parse(html: str) -> Element:
     """The page's tree, with the end tags that its author left out."""
     root = Element("html", {})
     stack, at = [root], 0
+    drawings = bool(_DRAWING.search(html))
+
+    def drawing() -> int:
+        """Where the drawing or formula around the next element stands in the stack."""
+        for depth in range(len(stack) - 1, 0, -1):
+            if stack[depth].tag in PAGE_IN_DRAWING:
+                break
+            if stack[depth].tag in ("svg", "math"):
+                return depth
+        return 0
 
     def text(part: str) -> None:
         if part:
@@ -146,6 +171,12 @@ def parse(html: str) -> Element:
             continue
         if tag not in ONLY_HOLDS.get(stack[-1].tag, {tag}):
             stack.pop()
+        closed = False
+        if drawings and (depth := drawing()):
+            if tag in LEAVES_DRAWING:
+                del stack[depth:]
+            else:
+                closed = (inside or odd_inside or "").endswith("/")
         if tag == "form" and stack[-1].tag in ROW_GROUPS | {"table", "tr"}:
             continue  # the rows in it belong to the table
         placed = tag in TABLE_PARTS and _place_in_table(stack, tag)
@@ -164,6 +195,8 @@ def parse(html: str) -> Element:
                 attributes.setdefault(name.lower(), unescape(value.strip("\"'")))
         element = Element(tag, attributes)
         stack[-1].children.append(element)
+        if closed:
+            continue
         if tag in RAW:
             close = re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.I).search(html, at)
             if tag == "textarea":
@@ -277,6 +310,34 @@ def render(element: Element) -> list[str]:
     return page.lines
 
 
+def _inner(element: Element) -> Iterator[Element]:
+    """All elements within one, in the order of the page."""
+    for child in element.children:
+        if isinstance(child, Element):
+            yield child
+            yield from _inner(child)
+
+
+def _chosen(select: Element) -> list[Element]:
+    """The options that a closed menu or an open list shows."""
+    options = [e for e in _inner(select) if e.tag == "option"]
+    size = select.attributes.get("size", "1")
+    if "multiple" in select.attributes or size.isascii() and size.isdigit() and int(size) > 1:
+        return [o for o in options if not o.hidden]
+    selected = [o for o in options if "selected" in o.attributes]
+    return selected[-1:] or [o for o in options if "disabled" not in o.attributes][:1]
+
+
+def _drawn(drawing: Element) -> Iterator[Element]:
+    """The texts of a drawing."""
+    for child in drawing.children:
+        if isinstance(child, Element) and not child.hidden and child.tag not in UNDRAWN:
+            if child.tag in ("text", "foreignobject"):
+                yield child
+            else:
+                yield from _drawn(child)
+
+
 def _fill(page: _Page, element: Element, kept_space: bool) -> None:
     number = element.attributes.get("start", "1") if element.tag == "ol" else ""
     number = int(number) if number.isascii() and number.isdigit() else 1
@@ -304,6 +365,22 @@ def _fill(page: _Page, element: Element, kept_space: bool) -> None:
         elif tag == "input":
             if child.attributes.get("type", "text").lower() in ("submit", "button", "reset", "text"):
                 page.write(" " + child.attributes.get("value", "") + " ")
+        elif tag in ("select", "svg"):
+            for part in _chosen(child) if tag == "select" else _drawn(child):
+                page.write(" ")
+                if label := part.attributes.get("label") if tag == "select" else None:
+                    page.write(label)
+                else:
+                    _fill(page, part, False)
+                page.write(" ")
+        elif tag == "mfrac":
+            for i, part in enumerate(c for c in child.children if isinstance(c, Element)):
+                several = sum(isinstance(c, Element) for c in part.children) > 1
+                page.write("/" * (i > 0) + "(" * several)
+                whole = Element("mrow", {})
+                whole.children = [part]
+                _fill(page, whole, False)
+                page.write(")" * several)
         elif tag == "li" or tag == "table" or tag in ("blockquote", "dd"):
             gap = tag in SPACED
             page.end_line(gap)

@@ -217,6 +217,16 @@ def test_tables_show_all_their_text():
     assert shown(f"<table><tr><td><table>{rows}</table><td>x</table>") == "Ann  1   x\nBo   22"
 
 
+def test_pages_show_what_browsers_show():
+    shown = html_text.visible_text
+    assert shown("<head><title>T</title><meta name=a><p>text") == "text" == shown("<html><head> <style>a</style>\ntext")
+    assert shown("<p>so <math><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mrow><mi>a</mi><mo>+</mo><mn>2</mn></mrow></mfrac></math>") == "so x=1/(a+2)"
+    assert shown("<svg><title/><defs><text>no</text></defs><path d='M0'/><g><text>Sales</text></g>no</svg> up") == "Sales up"
+    assert shown("<svg><path><p>after") == "after"
+    assert shown("Size <select><option>S<option selected>M<option>L</select> now") == "Size M now"
+    assert shown("<select><option disabled>-<option>S<option>M</select>") == "S"
+
+
 @pytest.mark.parametrize("percent,size,tile", [(90, 3, None), (80, 5, None), (80, 3, 150)])
 def test_similar_texts_equal_brute_force(spark, monkeypatch, percent, size, tile):
     if tile:  # groups are cut into many tiles
