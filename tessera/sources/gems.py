@@ -31,18 +31,19 @@ RAW_COLUMNS = (
 ROWS_PER_CSV_FILE = 1_000_000
 
 
-def read_gem_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_gem_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """The gem list as written: header line, every field read as text.
 
     An unquoted empty field reads as null and a quoted one (``""``) as empty
     text; the null marker is set to a NUL character, which text never holds,
     so that the two stay apart.  Quoted fields may hold line breaks, so each file
-    is read by one task.
+    is read by one task; with ``line_breaks=False`` every line is a row, and many
+    tasks share a large file.
     """
     return (
         spark.read.option("header", "true")
         .option("inferSchema", "false")
-        .option("multiLine", "true")
+        .option("multiLine", line_breaks)
         .option("escape", '"')
         .option("nullValue", "\u0000")
         .option("emptyValue", "")

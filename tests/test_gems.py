@@ -6,6 +6,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.plans import gems as G
 from tessera.session import fresh_folder, path_exists
@@ -163,3 +164,20 @@ def test_csv_keeps_line_breaks_quotes_commas_and_backslashes(spark):
     path = fresh_folder(spark, "odd-csv")
     write_gem_csv(df, path)
     assert sorted(map(tuple, read_gem_csv(spark, path).collect()), key=str) == sorted(rows, key=str)
+
+
+def test_csv_without_line_breaks_is_read_by_many_tasks(spark):
+    from tessera.session import fresh_folder
+    from tessera.sources.gems import RAW_COLUMNS, read_gem_csv, write_gem_csv
+
+    path = fresh_folder(spark, "large-csv")
+    write_gem_csv(spark.range(5000).select(*[F.col("id").cast("string").alias(c) for c in RAW_COLUMNS]).coalesce(1), path)
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "20000")
+    try:
+        whole, split = read_gem_csv(spark, path), read_gem_csv(spark, path, line_breaks=False)
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        assert sorted(whole.collect()) == sorted(split.collect())
+    finally:
+        spark.conf.set(size, before)
