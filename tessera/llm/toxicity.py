@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.llm.components import stored
+
 #: Rows of the embedding table (as a power of two), and its width.
 TABLE_BITS, WIDTH = 18, 8
 BUCKETS = 1 << TABLE_BITS
@@ -31,7 +33,7 @@ SHORTEST, LONGEST = 3, 5
 #: are inflected and compounded.
 LONGEST_STEM = 10
 
-#: At most so many labelled rows of each class are fitted.
+#: At most so many distinct labelled texts of each class are fitted.
 ROWS_PER_CLASS = 1500
 
 #: Every text counts as having so many more subwords, which say nothing.  This
@@ -148,28 +150,30 @@ def score(model: Model, text: str | None) -> float:
 
 
 def train(labelled: DataFrame, text: str = "text", label: str = "toxic", rows_per_class: int = ROWS_PER_CLASS) -> Model:
-    """Fit the model on at most ``rows_per_class`` rows of each class.
+    """Fit the model on at most ``rows_per_class`` distinct texts of each class.
 
-    Rows are picked by a hash of their text, so the choice does not depend on
-    how the table is laid out; their weights restore the classes' true shares.
+    Texts are picked by their hash, so the choice does not depend on how the table
+    is laid out.  They weigh as much as they have copies, and together as much as
+    all rows of their class.
     A short excerpt of every clean row is fitted too, and some empty texts, as
     short texts are clean unless they hold an insult.  Rows with a null label are left out.
     """
     rows = labelled.select(
         F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"),
         (F.col(f"`{label}`") > 0).cast("int").alias("label"),
-    ).where("label is not null")
-    totals = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    picked = None
-    for value in totals:
-        some = rows.where(F.col("label") == value).orderBy(F.xxhash64("text"), "text").limit(rows_per_class)
-        picked = some if picked is None else picked.union(some)
-    if picked is None:
+    ).where("label is not null").withColumn("hash", F.xxhash64("text"))
+    copies = stored(rows.groupBy("label", "hash").count(), "copies")
+    total = lambda counted: {r["label"]: r["total"] for r in counted.groupBy("label").agg(F.sum("count").alias("total")).collect()}
+    some = [copies.where(F.col("label") == value).orderBy("hash").limit(rows_per_class) for value in (0, 1)]
+    chosen = stored(some[0].union(some[1]), "chosen")
+    totals, fitted = total(copies), total(chosen)
+    if not totals:
         return fit([], np.empty(0), np.empty(0))
+    picked = rows.join(F.broadcast(chosen), ["label", "hash"], "left_semi").groupBy("text", "label", "hash").count()
 
     def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for whole, value in zip(*(c.to_pylist() for c in batch.columns)):
+            for whole, value, hash_, count in zip(*(c.to_pylist() for c in batch.columns)):
                 size = len(whole)
                 start, length = size * 7919 % max(1, size - 5), 5 + size * 31 % 300
                 parts = [whole] if value else [whole, whole[start : start + length]]
@@ -180,12 +184,15 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", rows_pe
                         "rows": [rows.tobytes() for rows, _ in found],
                         "shares": [shares.tobytes() for _, shares in found],
                         "label": pa.array([value] * len(parts), pa.int32()),
+                        "hash": pa.array([hash_] * len(parts), pa.int64()),
+                        "copies": pa.array([count] * len(parts), pa.int64()),
                     }
                 )
 
-    found = picked.mapInArrow(bags, "rows binary, shares binary, label int").collect()
+    found = picked.mapInArrow(bags, "rows binary, shares binary, label int, hash long, copies long").collect()
+    found.sort(key=lambda r: (r["label"], r["hash"]))
     labels = np.array([r["label"] for r in found])
-    weights = np.array([totals[v] / min(totals[v], rows_per_class) for v in labels.tolist()])
+    weights = np.array([r["copies"] * totals[r["label"]] / fitted[r["label"]] for r in found])
     return fit(
         [(np.frombuffer(r["rows"], np.int32), np.frombuffer(r["shares"], np.float32)) for r in found],
         labels,

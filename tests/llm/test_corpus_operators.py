@@ -155,6 +155,13 @@ def test_toxicity_finds_unseen_misspellings():
     assert toxicity.score(model, None) < 0.3
 
 
+def test_copies_of_a_text_are_fitted_once(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit", lambda bags, labels, weights: sorted(weights[labels == 1].tolist()))
+    rows = [("copy", 1)] * 40 + [(f"text {i}", 1) for i in range(20)] + [("clean", 0)]
+    df = spark.createDataFrame(rows, "text string, toxic int")
+    assert toxicity.train(df, rows_per_class=21) == [1.0] * 20 + [40.0]
+
+
 def test_surrogates_keep_format_and_coreference(spark, odd):
     texts = [
         "Mail Ann.B@mail7.example.com or ann.b@mail7.example.com, +1 (988) 555-2485 or +1 988-555-2485.",
