@@ -14,6 +14,7 @@ import heapq
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,7 +34,6 @@ _STRETCH = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 REMEMBERED, REMEMBERED_LENGTH = 600_000, 64
 
 NEVER = np.iinfo(np.int64).max
-NO_JOIN = (NEVER, -1)
 
 #: Words of at most so many tokens are merged without a queue.
 SHORT = 40
@@ -52,15 +52,18 @@ class Merges:
         self.size = max(vocabulary.values()) + 1
         self.left, self.right = np.zeros((2, self.size), np.int64)
         self.born = np.full(self.size, -1, np.int64)
-        self.joins: dict[tuple[int, int], tuple[int, int]] = {}
+        #: The rank of each pair's merge, and the token that each merge makes.
+        self.joins: dict[tuple[int, int], int] = {}
+        self.made: list[int] = []
         for rank, (a, b) in enumerate(merges):
             one, two, whole = vocabulary[a], vocabulary[b], vocabulary[a + b]
             if self.born[whole] >= 0 or max(self.born[one], self.born[two]) >= rank:
                 raise ValueError(f"token {a + b!r} does not come from one merge of earlier tokens")
             self.left[whole], self.right[whole], self.born[whole] = one, two, rank
-            self.joins[one, two] = rank, whole
+            self.joins[one, two] = rank
+            self.made.append(whole)
         pairs = np.array([a * self.size + b for a, b in self.joins], np.int64)
-        ranks = np.array([rank for rank, _ in self.joins.values()], np.int64)
+        ranks = np.array(list(self.joins.values()), np.int64)
         order = np.argsort(pairs)
         # One pair that never occurs keeps the tables from being empty.
         self.pairs, self.ranks = np.append(pairs[order], NEVER), np.append(ranks[order], NEVER)
@@ -118,31 +121,38 @@ class Merges:
 
     def merge(self, word: str) -> list[int]:
         """The tokens of a word, merged step by step: lowest rank first, then leftmost."""
-        ids: list[int | None] = [self.vocabulary[c] for c in word]
-        while len(ids) <= SHORT:  # a plain search beats the queue
-            found = [self.joins.get(pair, NO_JOIN) for pair in zip(ids, ids[1:])]
-            first = min(found, default=NO_JOIN)
-            if first is NO_JOIN:
-                return ids
-            at = found.index(first)
-            ids[at : at + 2] = [first[1]]
-        end = len(ids)
+        ids = [self.vocabulary[c] for c in word]
+        if len(ids) > SHORT:
+            return self.merge_long(ids)
+        rank_of = self.joins.get
+        ranks = [rank_of(pair, NEVER) for pair in zip(ids, ids[1:])]
+        while ranks and (rank := min(ranks)) != NEVER:
+            at, whole = ranks.index(rank), self.made[rank]
+            ids[at : at + 2] = [whole]
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank_of((ids[at - 1], whole), NEVER)
+            if at < len(ranks):
+                ranks[at] = rank_of((whole, ids[at + 1]), NEVER)
+        return ids
+
+    def merge_long(self, ids: list[int]) -> list[int]:
+        """The same with a queue of possible merges, for which long words don't take longer a character."""
+        ids, end = list(ids), len(ids)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        queue = [(*self.joins[pair], at, pair) for at, pair in enumerate(zip(ids, ids[1:])) if pair in self.joins]
-        queue = [(rank, at, whole, pair) for rank, whole, at, pair in queue]
+        queue = [(self.joins[pair], at, pair) for at, pair in enumerate(zip(ids, ids[1:])) if pair in self.joins]
         heapq.heapify(queue)
         while queue:
-            _, at, whole, pair = heapq.heappop(queue)
+            rank, at, pair = heapq.heappop(queue)
             other = after[at]
             if other >= end or (ids[at], ids[other]) != pair:
                 continue
-            ids[at], ids[other], after[at] = whole, None, after[other]
+            ids[at], ids[other], after[at] = self.made[rank], None, after[other]
             if after[at] < end:
                 before[after[at]] = at
             for one, two in ((before[at], at), (at, after[at])):
                 if one >= 0 and two < end and (ids[one], ids[two]) in self.joins:
-                    rank, whole = self.joins[ids[one], ids[two]]
-                    heapq.heappush(queue, (rank, one, whole, (ids[one], ids[two])))
+                    heapq.heappush(queue, (self.joins[ids[one], ids[two]], one, (ids[one], ids[two])))
         return [i for i in ids if i is not None]
 
     def encode(self, words: list[str]) -> list[np.ndarray]:
@@ -223,7 +233,7 @@ class Encoder:
         stretches = [s for s in stretches if s not in self.special]
         split = list(self.words(stretches))
         words = list({word for parts in split for word in parts})
-        coded = dict(zip(words, (np.array(ids, "<i4").tobytes() for ids in self.merges.encode(words))))
+        coded = dict(zip(words, (array("i", ids).tobytes() for ids in self.merges.encode(words))))
         for stretch, parts in zip(stretches, split):
             self.known[stretch] = b"".join(map(coded.__getitem__, parts))
 

@@ -53,14 +53,8 @@ def test_seams_fail_exactly_where_merging_differs(tokenizer):
     merged = [merges.merge(w) for w in words]
     assert merges.encode(words) == merged
     assert 0.1 < np.mean([merges.guess(w) == ids for w, ids in zip(words, merged)]) < 1
-    long = "abcde" * 50  # too long for the plain search
-    parts = speculative_bpe.SHORT
-    speculative_bpe.SHORT = 10_000
-    try:
-        plain = merges.merge(long)
-    finally:
-        speculative_bpe.SHORT = parts
-    assert merges.merge(long) == plain
+    for word, ids in zip(words, merged):
+        assert merges.merge_long([merges.vocabulary[c] for c in word]) == ids
 
 
 def test_vocabularies_with_several_ways_to_a_token_are_refused():
