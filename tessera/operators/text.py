@@ -49,4 +49,28 @@ def word_count(df: DataFrame, column: str, mode: str = "spaces") -> DataFrame:
     )
 
 
-__all__ = ["split_spaces", "split_whitespace", "tokens", "word_count", "WHITE_SPACE_RUN"]
+def next_words(lines: DataFrame, column: str) -> DataFrame:
+    """For every word with a follower on its line: the most frequent follower.
+
+    ``times`` counts how often that one follows (ties: the smallest in code-point order)
+    and ``followed`` how often any word does.  Pairs are counted before a word's
+    followers are compared, and both figures merge, so a common word is never gathered.
+    """
+    words = F.col("_words")
+    pairs = F.arrays_zip(
+        F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))).alias("word"),
+        F.slice(words, 2, F.size(words)).alias("next_word"),
+    )
+    counts = (
+        lines.select(split_whitespace(F.col(column)).alias("_words"))
+        .filter(F.size(words) > 1)
+        .select(F.inline(pairs))
+        .groupBy("word", "next_word")
+        .agg(F.count(F.lit(1)).alias("times"))
+    )
+    best = F.min(F.struct((-F.col("times")).alias("order"), F.col("next_word")))
+    found = counts.groupBy("word").agg(best.alias("best"), F.sum("times").alias("followed"))
+    return found.select("word", "best.next_word", (-F.col("best.order")).alias("times"), "followed")
+
+
+__all__ = ["next_words", "split_spaces", "split_whitespace", "tokens", "word_count", "WHITE_SPACE_RUN"]

@@ -30,6 +30,8 @@ from tessera.operators.nested import bag_intersect
 from tessera.operators.ranking import ranks_within
 from tessera.session import fresh_folder
 from tessera.sources.gems import (
+    RAW_COLUMNS,
+    number_text,
     read_gem_csv,
     typed_gems,
     write_gem_csv,
@@ -493,3 +495,27 @@ def sql_functions(spark: SparkSession, folder: str) -> DataFrame:
         """,
         gems=typed(spark, folder),
     )
+
+
+MEASURES = ("carat", "depth", "table_pct", "price", "x", "y", "z")
+
+
+def with_measures(gems: DataFrame) -> DataFrame:
+    """The list with all measures as numbers; what is no plain decimal number becomes null."""
+    numbers = {c: number_text(F.col(c)).cast("double") for c in MEASURES}
+    return gems.withColumns({"gem_id": F.col("gem_id").cast("bigint")} | numbers)
+
+
+def headerless_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole price list, written as CSV without a header and read back by position."""
+    path = fresh_folder(spark, "gems-headerless.csv")
+    write_gem_csv(raw(spark, folder), path, header=False)
+    return with_measures(read_gem_csv(spark, path, header=False))
+
+
+HEADERLESS_LOAD_SQL = "SELECT gem_id, " + ", ".join(
+    rf"CAST(NULLIF(regexp_extract({c}, '^\s*([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)\s*$', 1), '') AS DOUBLE) AS {c}"
+    if c in MEASURES
+    else c
+    for c in RAW_COLUMNS[1:]
+) + " FROM gems"

@@ -16,7 +16,8 @@ from pyspark.sql.window import Window
 
 from tessera.operators.aggregates import discrete_quantiles
 from tessera.operators.nested import map_total, map_with, map_without
-from tessera.sources.orders import with_order_time
+from tessera.session import fresh_folder
+from tessera.sources.orders import timed_orders, with_order_time, write_order_register
 from tessera.sources.tables import Tables
 
 SKETCH_ACCURACY = 10_000  # percentile sketch: rank error at most n / 10000
@@ -195,3 +196,59 @@ SELLER_STATUS_ENTRIES_SQL = """
 SELECT god_uid, CAST(order_status AS VARCHAR) AS status, count(*) AS n
 FROM play_orders WHERE order_status IS NOT NULL GROUP BY god_uid, order_status
 """
+
+
+def order_register(spark: SparkSession, folder: str) -> DataFrame:
+    """One clean row per order from its re-sent rows and status changes.
+
+    Rows of orders that contradict themselves go to a quarantine beside the register.
+    """
+    out = fresh_folder(spark, "order-register")
+    return write_order_register(spark, orders(spark, folder), out + "/orders", out + "/quarantine")[0]
+
+
+ORDER_REGISTER_SQL = """
+SELECT order_id, min(play_uid) AS play_uid, min(god_uid) AS god_uid, min(price) AS price, min(num) AS num,
+  min(order_amount) AS order_amount, min(create_time) AS create_time,
+  coalesce(list_sort(list(DISTINCT order_status) FILTER (WHERE order_status IS NOT NULL)), []) AS statuses,
+  count(*) AS copies
+FROM play_orders GROUP BY order_id
+HAVING greatest(count(DISTINCT play_uid), count(DISTINCT god_uid), count(DISTINCT price), count(DISTINCT num),
+  count(DISTINCT order_amount), count(DISTINCT create_time)) < 2
+"""
+
+
+def buyer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the buyers who first ordered in a week, how many ordered again in each later week.
+
+    A buyer's orders shrink to a set of weeks before anything else, so a busy buyer
+    costs no more than others.  Buyers then only add to counts per cohort and week.
+    """
+    week = F.to_date(F.trunc("order_date", "week"))
+    buyers = (
+        timed_orders(orders(spark, folder))
+        .filter(F.col("play_uid").isNotNull())
+        .groupBy("play_uid")
+        .agg(F.collect_set(week).alias("weeks"))
+    )
+    counts = (
+        buyers.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+        .groupBy("cohort_week", (F.date_diff("week", "cohort_week") / 7).cast("int").alias("week_no"))
+        .agg(F.count(F.lit(1)).alias("buyers"))
+    )
+    # All buyers of a cohort ordered in its first week.
+    first = F.max(F.when(F.col("week_no") == 0, F.col("buyers")))
+    sized = counts.withColumn("cohort_size", first.over(Window.partitionBy("cohort_week")))
+    return sized.withColumn("retained", F.col("buyers") / F.col("cohort_size"))
+
+
+BUYER_COHORTS_SQL = f"""
+WITH w AS (
+  SELECT DISTINCT play_uid, CAST(date_trunc('week', ts) AS DATE) AS week
+  FROM (SELECT play_uid, {_ORDER_TS_SQL} AS ts FROM play_orders) WHERE ts IS NOT NULL AND play_uid IS NOT NULL),
+f AS (SELECT play_uid, min(week) AS cohort_week FROM w GROUP BY play_uid),
+s AS (SELECT cohort_week, count(*) AS cohort_size FROM f GROUP BY cohort_week)
+SELECT f.cohort_week, CAST((w.week - f.cohort_week) / 7 AS INT) AS week_no, count(*) AS buyers,
+  any_value(s.cohort_size) AS cohort_size, count(*) / any_value(s.cohort_size) AS retained
+FROM w JOIN f USING (play_uid) JOIN s ON s.cohort_week = f.cohort_week GROUP BY f.cohort_week, w.week
+"""

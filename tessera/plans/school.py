@@ -647,26 +647,30 @@ FROM (SELECT cid, avg(score) AS score_avg FROM scores GROUP BY cid)
 """
 
 
-def _named_teacher_scores(t: Tables, tname: str) -> DataFrame:
+def _teacher_scores(t: Tables, tname: str) -> DataFrame:
+    """Non-null scores in the courses of the named teacher(s), unknown students included."""
     rows = t.scores.filter(F.col("score").isNotNull()).select("sid", "cid", "score")
-    rows = join_small(rows, _teacher_courses(t, tname), "cid", "left_semi")
-    return _with_names(rows, t)
+    return join_small(rows, _teacher_courses(t, tname), "cid", "left_semi")
 
 
 def best_for_teacher(spark: SparkSession, folder: str, tname: str = TEACHER_NAME) -> DataFrame:
-    """Top-scoring rows, ties kept, in each course of the named teacher(s)."""
+    """Top-scoring rows, ties kept, in each course of the named teacher(s).
+
+    Scores of unknown students count for a course's highest score but are not shown.
+    """
     t = Tables(spark, folder)
-    ranked = top_k(_named_teacher_scores(t, tname), ["cid"], "score", 1)
-    return ranked.select("cid", "sid", "sname", "score", "rank1")
+    ranked = top_k(_teacher_scores(t, tname), ["cid"], "score", 1)
+    return _with_names(ranked, t).select("cid", "sid", "sname", "score", "rank1")
 
 
 BEST_FOR_TEACHER_SQL = """
-SELECT cid, sid, sname, score, rank1 FROM (
-  SELECT s.cid, s.sid, st.sname, s.score,
+SELECT r.cid, r.sid, st.sname, r.score, r.rank1 FROM (
+  SELECT s.cid, s.sid, s.score,
     CAST(rank() OVER (PARTITION BY s.cid ORDER BY s.score DESC) AS INT) AS rank1
-  FROM scores s JOIN students st ON st.sid = s.sid
+  FROM scores s
   JOIN courses c ON c.cid = s.cid JOIN teachers te ON te.tid = c.tid
-  WHERE te.tname = '李婷宇' AND s.score IS NOT NULL)
+  WHERE te.tname = '李婷宇' AND s.score IS NOT NULL) r
+JOIN students st ON st.sid = r.sid
 WHERE rank1 = 1
 """
 
@@ -674,7 +678,7 @@ WHERE rank1 = 1
 def single_best_for_teacher(spark: SparkSession, folder: str, tname: str = TEACHER_NAME) -> DataFrame:
     """One best row per course of the named teacher(s): highest score, ties broken by sid."""
     t = Tables(spark, folder)
-    best = first_per_group(_named_teacher_scores(t, tname), ["cid"], "score", ["sid"])
+    best = first_per_group(_with_names(_teacher_scores(t, tname), t), ["cid"], "score", ["sid"])
     return best.select("cid", "sid", "sname", "score")
 
 
@@ -1117,3 +1121,61 @@ SELECT te.tid, te.tname,
   (SELECT avg(s.score) FROM scores s JOIN courses c ON c.cid = s.cid WHERE c.tid = te.tid) AS avg_score
 FROM teachers te
 """
+
+
+# ---------------------------------------------------------------- courses side by side
+
+
+def failing_by_course(spark: SparkSession, folder: str, passing: float = 60) -> DataFrame:
+    """Every listed course with its failing scores; a course without any has one row of nulls.
+
+    Spark cannot broadcast the side that an outer join keeps.  So the scores meet the
+    courses in an inner join, which needs no shuffle while the course list is small, and
+    the courses that nobody failed are added.
+    """
+    t = Tables(spark, folder)
+    courses = t.courses.select("cid", "cname")
+    failing = t.scores.filter(F.col("score") < passing).select("cid", "sid", "score")
+    failed = join_small(failing, courses, "cid").select("cid", "cname", "sid", "score")
+    others = courses.join(failing.select("cid").distinct(), "cid", "left_anti")
+    nothing = [F.lit(None).cast("string").alias("sid"), F.lit(None).cast("double").alias("score")]
+    return failed.unionByName(others.select("cid", "cname", *nothing))
+
+
+FAILING_BY_COURSE_SQL = """
+SELECT c.cid, c.cname, s.sid, s.score
+FROM scores s RIGHT JOIN courses c ON c.cid = s.cid AND s.score < 60
+"""
+
+
+def course_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """For every two courses with a common student: how many they share, the mean gap
+    between the two marks, and their correlation.
+
+    A student's mark is their highest score in the course.  Pairs are made from each
+    student's own list of marks, which the number of courses bounds, so no popular course
+    is joined with itself.  The figures are merged from partial ones of every task.
+    """
+    marks = Tables(spark, folder).scores.filter(F.col("score").isNotNull()).groupBy("sid", "cid").agg(F.max("score").alias("mark"))
+    lists = marks.groupBy("sid").agg(F.array_sort(F.collect_list(F.struct("cid", "mark"))).alias("marks"))
+
+    def later(first, place):
+        rest = F.slice(F.col("marks"), place + 2, F.size("marks"))
+        return F.transform(rest, lambda second: F.struct(first.alias("a"), second.alias("b")))
+
+    pairs = lists.select(F.explode(F.flatten(F.transform("marks", later))).alias("pair"))
+    a, b = F.col("pair.a.mark"), F.col("pair.b.mark")
+    varied = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+    return pairs.groupBy(F.col("pair.a.cid").alias("cid_a"), F.col("pair.b.cid").alias("cid_b")).agg(
+        F.count("*").alias("students"),
+        F.avg(a - b).alias("mean_gap"),
+        F.when(varied, F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))).alias("correlation"),
+    )
+
+
+COURSE_PAIRS_SQL = """
+WITH m AS (SELECT sid, cid, max(score) AS mark FROM scores WHERE score IS NOT NULL GROUP BY sid, cid)
+SELECT a.cid AS cid_a, b.cid AS cid_b, count(*) AS students, avg(a.mark - b.mark) AS mean_gap,
+  CASE WHEN min(a.mark) < max(a.mark) AND min(b.mark) < max(b.mark) THEN corr(a.mark, b.mark) END AS correlation
+FROM m a JOIN m b ON a.sid = b.sid AND a.cid < b.cid GROUP BY a.cid, b.cid
+"""

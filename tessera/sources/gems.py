@@ -31,28 +31,32 @@ RAW_COLUMNS = (
 ROWS_PER_CSV_FILE = 1_000_000
 
 
-def read_gem_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
-    """The gem list as written: header line, every field read as text.
+def read_gem_csv(spark: SparkSession, path: str, line_breaks: bool = True, header: bool = True) -> DataFrame:
+    """The gem list as written, every field read as text.
 
     An unquoted empty field reads as null and a quoted one (``""``) as empty
     text; the null marker is set to a NUL character, which text never holds,
     so that the two stay apart.  Quoted fields may hold line breaks, so each file
     is read by one task; with ``line_breaks=False`` every line is a row, and many
-    tasks share a large file.
+    tasks share a large file.  Without a ``header`` line the fields are named by
+    their position in ``RAW_COLUMNS``.
     """
-    return (
-        spark.read.option("header", "true")
+    reader = (
+        spark.read.option("header", header)
         .option("inferSchema", "false")
         .option("multiLine", line_breaks)
         .option("escape", '"')
         .option("nullValue", "\u0000")
         .option("emptyValue", "")
-        .csv(path)
     )
+    if header:
+        return reader.csv(path)
+    by_position = ", ".join(f"_c{i} string" for i in range(len(RAW_COLUMNS)))
+    return reader.schema(by_position).csv(path).toDF(*RAW_COLUMNS)
 
 
-def write_gem_csv(raw: DataFrame, path: str) -> None:
-    """Write the raw gem list as CSV with a header line.
+def write_gem_csv(raw: DataFrame, path: str, header: bool = True) -> None:
+    """Write the raw gem list as CSV, with a header line unless ``header`` is false.
 
     Nulls are written as nothing and empty text as ``""``, so ``read_gem_csv``
     tells them apart; white space around fields is kept.  Files are limited in
@@ -61,7 +65,7 @@ def write_gem_csv(raw: DataFrame, path: str) -> None:
     (
         raw.select(*RAW_COLUMNS)
         .write.mode("errorifexists")
-        .option("header", "true")
+        .option("header", header)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("emptyValue", '""')

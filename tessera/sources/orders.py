@@ -17,6 +17,8 @@ import re
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import join_small
+
 ORDER_COLUMNS = (
     "order_id", "play_uid", "god_uid", "price", "num", "order_amount", "order_status", "create_time",
 )
@@ -26,6 +28,11 @@ TABLE_SCHEMA = (
     "order_status int, create_time string, create_ts timestamp_ntz, order_date date"
 )
 
+REGISTER_SCHEMA = (
+    "order_id string, play_uid string, god_uid string, price double, num int, order_amount double, "
+    "create_time string, statuses array<int>, copies bigint, conflict boolean"
+)
+
 # The accepted create_time layouts: dashes with an optional fraction,
 # slashes, and ISO with 'T' and a trailing 'Z' (taken as written).
 DASH_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
@@ -168,7 +175,49 @@ def read_order_day(spark: SparkSession, table_path: str, day) -> DataFrame:
     )
 
 
+#: Fields in which the rows of one order must agree.
+ORDER_FIELDS = ("play_uid", "god_uid", "price", "num", "order_amount", "create_time")
+
+
+def merged_orders(orders: DataFrame) -> DataFrame:
+    """One row per order id: its fields, statuses, number of rows and ``conflict``.
+
+    Rows agree in a field if its smallest and largest value are equal; nulls don't
+    count.  Both merge, so one aggregate finds the values and the conflicts.
+    """
+    different = [F.min(c) != F.max(c) for c in ORDER_FIELDS]
+    conflict = F.lit(False)
+    for d in different:
+        conflict = conflict | F.coalesce(d, F.lit(False))
+    return orders.groupBy("order_id").agg(
+        *[F.min(c).alias(c) for c in ORDER_FIELDS],
+        F.sort_array(F.collect_set("order_status")).alias("statuses"),
+        F.count(F.lit(1)).alias("copies"),
+        conflict.alias("conflict"),
+    )
+
+
+def write_order_register(
+    spark: SparkSession, orders: DataFrame, register_path: str, quarantine_path: str
+) -> tuple[DataFrame, DataFrame]:
+    """Write one clean row per order, and all rows of conflicting orders unchanged.
+
+    Every input row is counted in ``copies`` or stands in the quarantine.  The merged
+    orders are written in two partitions, so the ids in conflict are read back without
+    merging again.  Returns the register and the quarantine read back.
+    """
+    merged_orders(orders).write.mode("errorifexists").partitionBy("conflict").parquet(register_path)
+    merged = spark.read.schema(REGISTER_SCHEMA).parquet(register_path)
+    in_conflict = merged.filter("conflict").select("order_id")
+    rows = join_small(orders.select(*ORDER_COLUMNS), in_conflict, "order_id", "left_semi")
+    rows.write.mode("errorifexists").parquet(quarantine_path)
+    return merged.filter("not conflict").drop("conflict"), spark.read.parquet(quarantine_path)
+
+
 __all__ = [
+    "ORDER_FIELDS",
+    "merged_orders",
+    "write_order_register",
     "ORDER_COLUMNS",
     "DASH_LAYOUT",
     "SLASH_LAYOUT",
