@@ -339,7 +339,10 @@ def read_archives(packages: DataFrame, payloads: bool = True) -> DataFrame:
 
     ranges = packages.select("path").mapInArrow(cut, "path string, start long, end long")
     kinds = {"payload_bytes": "long", "payload": "binary"}
-    return ranges.repartition("path", "start").mapInArrow(
+    # A stated number of tasks, since the ranges themselves are too small a table for Spark
+    # to give it more than one.
+    tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ranges.repartition(tasks, "path", "start").mapInArrow(
         read, ", ".join(f"{n} {kinds.get(n, 'string')}" for n in names)
     )
 

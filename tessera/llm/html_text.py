@@ -8,6 +8,7 @@ markers and the columns of tables.
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 from collections.abc import Iterator
 from html import unescape
@@ -80,8 +81,11 @@ ONLY_HOLDS = {
     "head": set("base basefont bgsound link meta noframes noscript script style template title".split()),
 }
 
-#: Elements nested deeper than this are placed at this depth.
-DEEPEST = 150
+#: Elements nested deeper than this are placed at this depth, as in browsers.
+DEEPEST = 512
+
+#: The widest and the highest cell that HTML knows.
+MOST_COLUMNS, MOST_ROWS = 1000, 65534
 
 #: Cells up to this width line up in columns; longer ones push the row's rest on.
 COLUMN_WIDTH = 60
@@ -99,6 +103,14 @@ _DRAWING = re.compile(r"<(?:svg|math)\b", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
+def _number(text: str | None, default: int, most: int = 1 << 31) -> int:
+    """A whole number as an attribute gives it, at most ``most``."""
+    if text is None or not (text := text.strip()).isascii() or not text.isdigit():
+        return default
+    text = text.lstrip("0") or "0"
+    return most if len(text) > 10 else min(int(text), most)
+
+
 class Element:
     __slots__ = ("tag", "attributes", "children", "hidden")
 
@@ -136,6 +148,7 @@ def parse(html: str) -> Element:
     """The page's tree, with the end tags that its author left out."""
     root = Element("html", {})
     stack, at = [root], 0
+    last = html.rfind(">") + 1  # no tag ends after it
     drawings = bool(_DRAWING.search(html))
 
     def drawing() -> int:
@@ -153,9 +166,11 @@ def parse(html: str) -> Element:
                 stack.pop()
             stack[-1].children.append(unescape(part) if "&" in part else part)
 
-    while found := _TAG.search(html, at):
+    while found := _TAG.search(html, at, last):
         text(html[at : found.start()])
         at = found.end()
+        if at == last and found[0].startswith("<!--") and not found[0].endswith("-->"):
+            return root  # an open comment lasts to the end
         end, start, inside, odd_start, odd_inside = found.groups()
         if end:
             end = end.lower()
@@ -202,9 +217,9 @@ def parse(html: str) -> Element:
             if tag == "textarea":
                 element.children.append(unescape(html[at : close.start() if close else len(html)]))
             at = close.end() if close else len(html)
-        elif tag not in VOID and len(stack) < DEEPEST:
+        elif tag not in VOID and (len(stack) < DEEPEST or element.hidden and not stack[-1].hidden):
             stack.append(element)
-    text(html[at:])
+    text(html[at:].partition("<!--")[0])
     return root
 
 
@@ -276,6 +291,7 @@ def _table(element: Element) -> list[str]:
     loose = Element("div", {})
     loose.children = list(_loose(element))
     rows = []
+    below: list[int] = []  # rows that a cell above still takes in each column
     for row in _rows(element):
         cells = []
         for cell in row.children:
@@ -284,9 +300,14 @@ def _table(element: Element) -> list[str]:
             inner = cell if isinstance(cell, Element) else Element("td", {})
             if inner is not cell:
                 inner.children = [cell]
-            cells.append(render(inner))
-            span = inner.attributes.get("colspan", "1")
-            cells += [[]] * (min(int(span), 50) - 1 if span.isascii() and span.isdigit() else 0)
+            while len(cells) < len(below) and below[len(cells)]:
+                cells.append([])
+            at, width = len(cells), max(1, _number(inner.attributes.get("colspan"), 1, MOST_COLUMNS))
+            height = _number(inner.attributes.get("rowspan"), 1, MOST_ROWS) or MOST_ROWS
+            cells += [render(inner), *[[]] * (width - 1)]
+            below += [0] * (len(cells) - len(below))
+            below[at : len(cells)] = [height] * width
+        below = [max(0, left - 1) for left in below]
         rows.append(cells)
     widths = [0] * max(map(len, rows), default=0)
     for cells in rows:
@@ -321,8 +342,7 @@ def _inner(element: Element) -> Iterator[Element]:
 def _chosen(select: Element) -> list[Element]:
     """The options that a closed menu or an open list shows."""
     options = [e for e in _inner(select) if e.tag == "option"]
-    size = select.attributes.get("size", "1")
-    if "multiple" in select.attributes or size.isascii() and size.isdigit() and int(size) > 1:
+    if "multiple" in select.attributes or _number(select.attributes.get("size"), 1) > 1:
         return [o for o in options if not o.hidden]
     selected = [o for o in options if "selected" in o.attributes]
     return selected[-1:] or [o for o in options if "disabled" not in o.attributes][:1]
@@ -339,9 +359,11 @@ def _drawn(drawing: Element) -> Iterator[Element]:
 
 
 def _fill(page: _Page, element: Element, kept_space: bool) -> None:
-    number = element.attributes.get("start", "1") if element.tag == "ol" else ""
-    number = int(number) if number.isascii() and number.isdigit() else 1
+    number = _number(element.attributes.get("start"), 1) if element.tag == "ol" else 1
+    closed = element.tag == "details" and "open" not in element.attributes
     for child in element.children:
+        if closed and (isinstance(child, str) or child.tag != "summary"):
+            continue
         if isinstance(child, str):
             if kept_space:
                 first, *more = child.replace("\r\n", "\n").split("\n")
@@ -386,6 +408,7 @@ def _fill(page: _Page, element: Element, kept_space: bool) -> None:
             page.end_line(gap)
             lines = _table(child) if tag == "table" else render(child)
             if tag == "li":
+                number = _number(child.attributes.get("value"), number)
                 mark = f"{number}. " if element.tag == "ol" else "- "
                 number += 1
                 lines = [(" " * len(mark) if i else mark) + line if line else "" for i, line in enumerate(lines)]
@@ -406,7 +429,11 @@ def _fill(page: _Page, element: Element, kept_space: bool) -> None:
 
 def visible_text(html: str | None) -> str | None:
     """What a page shows, as lines; null stays null, and an empty page is empty."""
-    return None if html is None else "\n".join(render(parse(html)))
+    if html is None:
+        return None
+    # Rendering takes up to five calls for each level of nesting.
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), 5 * DEEPEST + 1000))
+    return "\n".join(render(parse(html)))
 
 
 def extract(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.bpe import Encoder
+from tessera.llm.bpe import shared_encoder
 
 #: Sequences that one task keeps open.
 OPEN_SEQUENCES = 512
@@ -126,7 +126,7 @@ def pack(
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, bins = Encoder(tokenizer), BestFit(length, open_sequences)
+        encoder, bins = shared_encoder(tokenizer), BestFit(length, open_sequences)
         sequence = TaskContext.get().partitionId() << 40
         kinds: list[pa.DataType] = []
 

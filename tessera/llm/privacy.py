@@ -16,35 +16,46 @@ texts once.
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import stored
 
+#: Letters and digits of addresses; scripts written without spaces would run into them.
+_MAIL = r"\p{IsLatin}\p{IsCyrillic}\p{IsGreek}0-9"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _LETTER = r"[\p{L}\p{M}]"
 #: Parts joined by a hyphen or an apostrophe; the ending of "Smith's" is not part of the name.
 _JOINED = rf"['’-](?!s?(?!{_LETTER})){_LETTER}++"
 _NAME = rf"\p{{Lu}}(?:{_LETTER}++(?:{_JOINED}){{0,30}}+|(?:{_JOINED}){{1,30}}+)"
 #: Titles by which names are found, and the gender they tell.
-MALE = r"(?:Mr|Herr|Monsieur|Señor|г-н)"
-FEMALE = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|г-жа)"
+MALE = r"(?:Mr|Herr|Monsieur|Señor|Sr|г-н)"
+FEMALE = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|г-жа)"
+#: Titles of all; the surrogates of first names after them are male.
+EITHER = r"(?:Dr|Prof)"
+_TITLE = rf"(?:{MALE}|{FEMALE}|{EITHER})"
+_CARD = r"\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5}"
+#: Eight groups, or fewer around two colons; the first is full, unlike in times and code.
+_LONG_ADDRESS = r"[0-9A-Fa-f]{4}:(?:(?:[0-9A-Fa-f]{1,4}:){6}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){0,5}(?::[0-9A-Fa-f]{1,4}){1,6})"
 _SECRET = r"(?i:password|passwd|secret|api_key|token)\s{0,2}[=:]\s{0,2}[\"']?"
 
 #: What counts as personal data.
 PATTERN = r"(?:(?<![A-Za-z])|(?=\+))(?:%s)" % "|".join(
     [
-        r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",  # e-mail
+        rf"(?<![{_MAIL}._%+-])[{_MAIL}._%+-]++@(?:[{_MAIL}-]{{1,63}}\.){{1,8}}(?:xn--[a-z0-9-]{{1,59}}|[{_MAIL}&&[^0-9]]{{2,24}})",  # e-mail
         r"\+1 ?\(\d{3}\) ?\d{3}-\d{4}(?!\d)",  # telephone
         r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)",
         r"(?<![\w.+-])(?:\(\d{3}\) ?|\d{3}[-.])\d{3}[-.]\d{4}(?!\w)",
-        r"(?<![\w.-])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}(?![\w-])",  # payment card
+        rf"(?<![\w.-])(?:{_CARD})(?![\w-])",  # payment card
         r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",  # social security
         r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",  # bank account
         rf"(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.\d)",  # network address
+        rf"(?<![\w:.]){_LONG_ADDRESS}(?![\w:])",
         r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)",  # access key
         rf"(?<!\w){_SECRET}[^\s\"']{{6,}}+",  # password or token
-        rf"(?<!\p{{L}})(?:{MALE}|{FEMALE})\.? {_NAME}(?: {_NAME})?",  # name after a title
+        rf"(?<!\p{{L}}){_TITLE}\.? {_NAME}(?: {_NAME})?",  # name after a title
     ]
 )
 
@@ -64,8 +75,8 @@ def _parts(entity: Column) -> Column:
     """An entity as parts of a kind each; parts of kind ``keep`` stay as they are."""
     part = lambda kind, value: F.struct((F.lit(kind) if isinstance(kind, str) else kind).alias("kind"), value.alias("value"))
     group = lambda pattern, n: F.regexp_extract(entity, pattern, n)
-    secret, name = rf"(?s)^({_SECRET})(.*)$", rf"^((?:{MALE}|{FEMALE})\.? )({_NAME})(?:( )({_NAME}))?$"
-    sex = F.when(entity.rlike(rf"^{MALE}\.? "), "m").otherwise("f")
+    secret, name = rf"(?s)^({_SECRET})(.*)$", rf"^({_TITLE}\.? )({_NAME})(?:( )({_NAME}))?$"
+    sex = F.when(entity.rlike(rf"^{FEMALE}\.? "), "f").otherwise("m")
     script = F.when(entity.rlike(r"\p{IsCyrillic}+$"), "cyrillic").otherwise("latin")
     # Latin surnames are the same for all; others are inflected by gender.
     named = lambda place: F.when((script == "latin") & F.lit(place == "last"), "last latin").otherwise(F.concat_ws(" ", F.lit(place), sex, script))
@@ -73,9 +84,10 @@ def _parts(entity: Column) -> Column:
         F.when(entity.contains("@"), "email")
         .when(entity.rlike(r"^AKIA"), "key")
         .when(entity.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "address")
+        .when(entity.rlike(rf"^{_LONG_ADDRESS}$"), "long address")
         .when(entity.rlike(r"^[A-Z]{2}\d\d"), "account")
         .when(entity.rlike(r"^\d{3}-\d{2}-\d{4}$"), "social")
-        .when(entity.rlike(r"^\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}$"), "card")
+        .when(entity.rlike(rf"^(?:{_CARD})$"), "card")
         .otherwise("phone")
     )
     return (
@@ -119,6 +131,8 @@ def _surrogate(kind: Column, plain: Column, key: str, attempt: int) -> Column:
             .when(c.rlike("[0-9]"), letters("0123456789", i))
             .when(c.rlike("[a-z]"), small)
             .when(c.rlike("[A-Z]"), F.upper(small))
+            .when((kind == "email") & c.rlike(r"\p{IsCyrillic}"), letters("абвгдежзиклмнопрстуфхцчшэюя", i))
+            .when((kind == "email") & c.rlike(r"\p{L}"), small)
             .when(kind == "secret", letters("abcdefghijklmnopqrstuvwxyz0123456789", i))  # a kept sign would give it away
             .otherwise(c)
         )
@@ -129,6 +143,13 @@ def _surrogate(kind: Column, plain: Column, key: str, attempt: int) -> Column:
     doubled = lambda d, i: F.when((F.size(digits) - i) % 2 == 1, 2 * d - F.when(d > 4, 9).otherwise(0)).otherwise(d)
     total = F.aggregate(F.transform(digits, lambda d, i: doubled(d.cast("int"), i)), F.lit(0), lambda a, x: a + x)
     card = F.concat(F.col("__body"), ((10 - total % 10) % 10).cast("string"))
+    # An account number has two check digits after its country: all of it, letters as
+    # numbers from 10, the country last, leaves 1 when divided by 97.
+    account = changed(plain)
+    turned = F.concat(F.substr(account, F.lit(5)), F.substring(account, 1, 2), F.lit("00"))
+    value = F.transform(F.split(turned, ""), lambda c: F.conv(c, 36, 10).cast("int"))
+    rest = F.aggregate(value, F.lit(0), lambda a, v: (a * F.when(v > 9, 100).otherwise(10) + v) % 97)
+    checked = F.concat(F.substring(account, 1, 2), F.lpad((98 - rest).cast("string"), 2, "0"), F.substr(account, F.lit(5)))
     syllable = lambda table, i: F.element_at(F.array(*map(F.lit, table)), number(F.lit(i)) % len(table) + 1)
     latin = F.concat(*[syllable(_LATIN, i) for i in range(3 + attempt)])
     cyrillic = F.concat(*[syllable(_CYRILLIC, i) for i in range(3 + attempt)])
@@ -140,19 +161,19 @@ def _surrogate(kind: Column, plain: Column, key: str, attempt: int) -> Column:
     )
     address = F.concat_ws(".", 1 + number(F.lit(0)) % 223, *[number(F.lit(i)) for i in (1, 2, 3)])
     more = lambda n: F.concat(F.lit(""), *[letters("0123456789", F.lit(63 - i)) for i in range(n)])
-    email = F.concat(more(attempt), changed(F.regexp_replace(plain, r"\.[a-z]+$", "")), F.lit(".example"))
+    email = F.concat(more(attempt), changed(F.regexp_replace(plain, r"\.[^.]+$", "")), F.lit(".example"))
     return (
-        F.when(kind == "card", card).when(kind == "address", address).when(kind == "email", email)
+        F.when(kind == "card", card).when(kind == "account", checked).when(kind == "address", address).when(kind == "email", email)
         .when(kind.rlike("^(first|last) "), ending).when(kind == "secret", F.concat(changed(plain), more(attempt)))
         .when(kind == "phone", F.concat(changed(plain), more(max(0, attempt - SAME_LENGTH_TRIES)))).otherwise(changed(plain))
-    ), changed(F.substring(plain, 1, 15)), F.sha2(F.concat_ws("|", F.lit(key), kind, plain, F.lit(str(attempt))), 512)
+    ), changed(F.substr(plain, F.lit(1), size - 1)), F.sha2(F.concat_ws("|", F.lit(key), kind, plain, F.lit(str(attempt))), 512)
 
 
 def _made(values: DataFrame, key: str, attempt: int) -> DataFrame:
     kind, plain = F.col("kind"), F.col("plain")
     surrogate, body, digest = _surrogate(kind, plain, key, attempt)
     return (
-        values.withColumn("__digest", digest).withColumn("__hex", plain.rlike("^[0-9a-fA-F]+$") & (kind == "secret"))
+        values.withColumn("__digest", digest).withColumn("__hex", (plain.rlike("^[0-9a-fA-F]+$") & (kind == "secret")) | (kind == "long address"))
         .withColumn("__body", body).withColumn("surrogate", surrogate).select("kind", "plain", "surrogate")
     )
 
@@ -213,13 +234,14 @@ def _with_names(text: Column, names: Column) -> Column:
     return F.when(F.size(names) == 0, text).otherwise(F.array_join(pieces, ""))
 
 
-def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
+def replace_personal_data(docs: DataFrame, key: str | None = None, text: str = "text") -> DataFrame:
     """Replace personal data in every whole text; all columns and rows stay.
 
     ``key`` is secret and fixes the surrogates: the same key gives the same ones
-    wherever they don't collide.  Null and empty texts and texts without personal
+    wherever they don't collide.  Without one, each call draws its own.  Null and empty texts and texts without personal
     data stay as they are.
     """
+    key = key or token_hex(32)
     names = docs.columns
     held = F.coalesce(F.col(f"`{text}`").rlike(PATTERN), F.lit(False))
     columns = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(names)]
@@ -251,7 +273,7 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     return docs.where(~held).union(changed)
 
 
-def private_documents(spark: SparkSession, folder: str, key: str = "change this key") -> DataFrame:
+def private_documents(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
     """Every document with surrogates in place of personal data."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     return replace_personal_data(docs, key).select("doc_id", "text")

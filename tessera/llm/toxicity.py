@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -150,26 +150,49 @@ def score(model: Model, text: str | None) -> float:
 
 
 def train(labelled: DataFrame, text: str = "text", label: str = "toxic", rows_per_class: int = ROWS_PER_CLASS) -> Model:
+    """Fit the model on a table that holds the texts with their labels (see ``fit_texts``)."""
+    hashes = labelled.select(F.col(f"`{label}`").alias("label"), _hash(text).alias("hash"))
+    return fit_texts(hashes, labelled, text, rows_per_class)
+
+
+def train_by_key(
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
+    rows_per_class: int = ROWS_PER_CLASS,
+) -> Model:
+    """Fit the model on the texts of ``docs`` whose ``key`` has a label in ``labels``.
+
+    The labels meet hashes of the texts, so no text is shuffled for them.
+    """
+    hashes = docs.select(F.col(f"`{key}`").alias("key"), _hash(text).alias("hash"))
+    marks = labels.select(F.col(f"`{key}`").alias("key"), F.col(f"`{label}`").alias("label"))
+    return fit_texts(hashes.join(marks, "key").select("label", "hash"), docs, text, rows_per_class)
+
+
+def _hash(text: str) -> Column:
+    return F.xxhash64(F.coalesce(F.col(f"`{text}`"), F.lit("")))
+
+
+def fit_texts(hashes: DataFrame, texts: DataFrame, text: str = "text", rows_per_class: int = ROWS_PER_CLASS) -> Model:
     """Fit the model on at most ``rows_per_class`` distinct texts of each class.
 
-    Texts are picked by their hash, so the choice does not depend on how the table
-    is laid out.  They weigh as much as they have copies, and together as much as
-    all rows of their class.
+    ``hashes`` has a row with ``label`` and text ``hash`` for every labelled document;
+    ``texts`` holds the texts.  Texts are picked by their hash, so the choice does not
+    depend on how the table is laid out, and only picked texts leave their task.  They
+    weigh as much as they have copies, and together as much as all rows of their class.
     A short excerpt of every clean row is fitted too, and some empty texts, as
     short texts are clean unless they hold an insult.  Rows with a null label are left out.
     """
-    rows = labelled.select(
-        F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"),
-        (F.col(f"`{label}`") > 0).cast("int").alias("label"),
-    ).where("label is not null").withColumn("hash", F.xxhash64("text"))
-    copies = stored(rows.groupBy("label", "hash").count(), "copies")
+    hashes = hashes.select((F.col("label") > 0).cast("int").alias("label"), "hash").where("label is not null")
+    copies = stored(hashes.groupBy("label", "hash").count(), "copies")
     total = lambda counted: {r["label"]: r["total"] for r in counted.groupBy("label").agg(F.sum("count").alias("total")).collect()}
     some = [copies.where(F.col("label") == value).orderBy("hash").limit(rows_per_class) for value in (0, 1)]
     chosen = stored(some[0].union(some[1]), "chosen")
     totals, fitted = total(copies), total(chosen)
     if not totals:
         return fit([], np.empty(0), np.empty(0))
-    picked = rows.join(F.broadcast(chosen), ["label", "hash"], "left_semi").groupBy("text", "label", "hash").count()
+    own = texts.select(F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"), _hash(text).alias("hash"))
+    picked = own.join(F.broadcast(chosen), "hash").groupBy("hash", "label", "count").agg(F.any_value("text").alias("text"))
+    picked = picked.select("text", "label", "hash", "count")
 
     def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -225,16 +248,15 @@ def held_out(key: str = "doc_id"):
     return F.crc32(F.col(key).cast("string")) % 4 == 2
 
 
-def labelled_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Texts with their label, without the held-out rows."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out()).select("doc_id", "toxic")
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return docs.join(labels, "doc_id")
+def document_model(spark: SparkSession, folder: str) -> Model:
+    """A model of the labelled documents, without the held-out rows."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out())
+    return train_by_key(spark.read.parquet(f"{folder}/documents.parquet"), labels)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document with a model fitted on the labels that are not held out."""
-    model = train(labelled_documents(spark, folder))
+    model = document_model(spark, folder)
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     return with_toxicity(docs, model).select(
         "doc_id",

@@ -80,6 +80,7 @@ def test_archives_round_trip_with_revisits(spark):
         "5": ("response", None, 100_000),
     }
     assert bytes(found["1"].payload).decode() == "<p>é</p>" and found["1"].payload_digest == found["2"].payload_digest
+    assert archives.read_archives(packages).rdd.getNumPartitions() > 1
     none = archives.write_archives(df.limit(0), fresh_folder(spark, "archives"), "page_id", "url", "html")
     assert archives.read_archives(none).count() == 0
 
@@ -180,6 +181,28 @@ def test_surrogates_keep_format_and_coreference(spark, odd):
     assert sorted(map(repr, rows)) == sorted(map(repr, odd.collect()))
 
 
+def test_less_common_forms_are_found(spark):
+    texts = [  # made up
+        "иван@пример.рф and ivan@example.xn--p1ai", "3782 822463 10005", "2001:db8:0:0:0:0:0:7 or fe80::1:7, at 12:30:45 std::move",
+        "Dr. Jane Roe and Sr. Juan Paz", "DE89 3704 0044 0532 0130 00",
+    ]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    mail, card, network, names, account = [r.text for r in privacy.replace_personal_data(df, "key").orderBy("doc_id").collect()]
+    assert "иван" not in mail and "пример" not in mail and "p1ai" not in mail and mail.count("@") == 2 and mail.endswith(".example")
+    digits = [int(d) for d in card if d.isdigit()]
+    assert card != texts[1] and [len(p) for p in card.split()] == [4, 6, 5]
+    assert (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+    assert "db8" not in network and "fe80" not in network and network.endswith(", at 12:30:45 std::move")
+    assert not {"Jane", "Roe", "Juan", "Paz"} & set(names.split()) and names.startswith("Dr. ") and " Sr. " in names
+    plain = account.replace(" ", "")
+    assert plain != texts[4].replace(" ", "") and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
+def test_without_a_key_surrogates_cannot_be_guessed(spark):
+    df = spark.createDataFrame([("ann.lee@mail.example.com",)], "text string")
+    assert privacy.replace_personal_data(df).first().text != privacy.replace_personal_data(df).first().text
+
+
 def test_every_value_gets_a_surrogate(spark, monkeypatch):
     monkeypatch.setattr(privacy, "_LATIN", ["ba", "be"])  # eight first names of three syllables
     secrets = ["********", "пароль", "p@ssw0rd"]  # made up
@@ -234,6 +257,29 @@ def test_pages_show_what_browsers_show():
     assert shown("<select><option disabled>-<option>S<option>M</select>") == "S"
 
 
+def test_any_page_is_read_in_time():
+    import time
+
+    shown, began = html_text.visible_text, time.monotonic()
+    assert shown(f"<ol start={'9' * 5000}><li>a</ol><table><tr><td colspan={'9' * 5000}>b</table>").endswith("b")
+    assert len(shown("<a " * 1_500_000)) > 4_000_000 and shown("<a " * 1_500_000 + "x>end") == "end"
+    assert time.monotonic() - began < 20
+    assert shown("<p>a<!-- b > c") == "a" == shown("<p>a<!-- b")
+    nested = "<div>" * 200 + "<ul><li>x</ul><p hidden>no</p>"
+    assert shown(nested) == "- x" and shown("<div>" * 700 + "<p hidden>no</p>yes") == "yes"
+    assert shown("<table><tr><td><table><tr><td>" * 300 + "in").strip() == "in"
+
+
+def test_spans_values_and_closed_details():
+    shown = html_text.visible_text
+    assert shown("<table><tr><td rowspan=2>A<td>1<tr><td>2<tr><td>B<td>3</table>") == "A  1\n   2\nB  3"
+    wide = shown("<table><tr><td colspan=100>a<td>z<tr>" + "<td>b" * 100 + "<td>c</table>").split("\n")
+    assert wide[0].index("z") == wide[1].index("c")
+    assert shown("<details><summary>More</summary>secret<p>x</details>") == "More"
+    assert shown("<details open><summary>More</summary>told</details>") == "More\ntold"
+    assert shown("<ol><li>a<li value=5>b<li>c</ol>") == "1. a\n5. b\n6. c"
+
+
 @pytest.mark.parametrize("percent,size,tile", [(90, 3, None), (80, 5, None), (80, 3, 150)])
 def test_similar_texts_equal_brute_force(spark, monkeypatch, percent, size, tile):
     if tile:  # groups are cut into many tiles
