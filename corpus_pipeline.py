@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import jaccard_join, packing, privacy, toxicity
-from tessera.llm.components import stored
+from tessera.llm.components import stored, temporary_tables
+from tessera.session import fresh_folder, join_small
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below the threshold."""
-    model = toxicity.train(toxicity.labelled_documents(spark, sf_dir))
+    model = toxicity.document_model(spark, sf_dir)
     scored = toxicity.with_toxicity(docs, model, score_column="__toxicity")
     return scored.where(F.col("__toxicity") < toxicity.THRESHOLD).drop("__toxicity")
 
@@ -27,20 +28,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """One document of each group of texts that share 80 % of their five-word shingles.
 
     Rows are told apart by a number of their own, since ids may repeat.  Texts
-    without words are copies of nothing and stay.
+    without words are copies of nothing and stay.  Only the numbers of rows to drop
+    meet the documents, so texts are not shuffled while these are few.
     """
     numbered = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
     groups = jaccard_join.similar_texts(numbered, percent=80, shingle=5, row_id="__row")
-    first = groups.where("__row = component_id").select("__row")
-    return numbered.join(first, "__row", "left_semi").select(docs.columns)
+    others = stored(groups.where("__row <> component_id").select("__row"), "others")
+    return join_small(numbered, others, "__row", "left_anti").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with surrogates in place of personal data.
 
-    The secret key comes from the setting ``spark.tessera.privacyKey``.
+    The secret key comes from the setting ``spark.tessera.privacyKey``; without it, each
+    run has surrogates of its own.
     """
-    key = spark.conf.get("spark.tessera.privacyKey", "change this key")
+    key = spark.conf.get("spark.tessera.privacyKey", None)
     return privacy.replace_personal_data(docs, key)
 
 
@@ -58,8 +61,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages, applied to ``documents``."""
+    """All stages, applied to ``documents``; what a stage writes on its way is deleted."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        path = fresh_folder(spark, name.replace(" ", "-"))
+        with temporary_tables(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
