@@ -40,7 +40,7 @@ RARE = 22
 TILE_SHINGLES = 3_000_000
 
 #: Word hashes a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 

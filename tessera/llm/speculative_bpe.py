@@ -251,12 +251,6 @@ class Encoder:
         return coded
 
 
-@lru_cache(maxsize=1)
-def shared_encoder(path: str) -> Encoder:
-    """One encoder a Python worker: what it remembers also serves the worker's next tasks."""
-    return Encoder(path)
-
-
 def encode(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the token ids of every whole text as an array of integers.
 
@@ -267,7 +261,7 @@ def encode(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids")
     """
 
     def make():
-        encoder = shared_encoder(tokenizer)
+        encoder = Encoder(tokenizer)
 
         def work(texts: pa.Array) -> list[pa.Array]:
             # Few texts at a time keep their cut parts from piling up.
