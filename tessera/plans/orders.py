@@ -115,7 +115,7 @@ def seller_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # DuckDB: the same three create_time layouts.
-_ORDER_TS_SQL = r"""
+ORDER_TS_SQL = r"""
 CASE
   WHEN regexp_full_match(create_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?')
     THEN TRY_CAST(create_time AS TIMESTAMP)
@@ -129,7 +129,7 @@ END
 SELLER_DAILY_SUMMARY_SQL = f"""
 SELECT god_uid, CAST(ts AS DATE) AS order_date, CAST(sum(num) AS BIGINT) AS units,
        count(DISTINCT order_id) AS orders, sum(order_amount) AS revenue
-FROM (SELECT *, {_ORDER_TS_SQL} AS ts FROM play_orders) WHERE ts IS NOT NULL
+FROM (SELECT *, {ORDER_TS_SQL} AS ts FROM play_orders) WHERE ts IS NOT NULL
 GROUP BY god_uid, CAST(ts AS DATE)
 """
 
@@ -245,7 +245,7 @@ def buyer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 BUYER_COHORTS_SQL = f"""
 WITH w AS (
   SELECT DISTINCT play_uid, CAST(date_trunc('week', ts) AS DATE) AS week
-  FROM (SELECT play_uid, {_ORDER_TS_SQL} AS ts FROM play_orders) WHERE ts IS NOT NULL AND play_uid IS NOT NULL),
+  FROM (SELECT play_uid, {ORDER_TS_SQL} AS ts FROM play_orders) WHERE ts IS NOT NULL AND play_uid IS NOT NULL),
 f AS (SELECT play_uid, min(week) AS cohort_week FROM w GROUP BY play_uid),
 s AS (SELECT cohort_week, count(*) AS cohort_size FROM f GROUP BY cohort_week)
 SELECT f.cohort_week, CAST((w.week - f.cohort_week) / 7 AS INT) AS week_no, count(*) AS buyers,

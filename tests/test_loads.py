@@ -15,7 +15,7 @@ from tessera.sources.school import classify_scores, typed_students
 from tessera.sources.tables import Tables
 
 from compare import assert_rows, duck, duck_rows, spark_rows
-from tessera.plans.orders import _ORDER_TS_SQL
+from tessera.plans.orders import ORDER_TS_SQL
 
 
 def _files(path):
@@ -33,7 +33,7 @@ def test_backfill_reads_back_timed_rows(spark, odd_folder):
     got = L.order_table_backfill(spark, odd_folder)
     want = duck_rows(
         duck(odd_folder),
-        f"SELECT *, CAST(ts AS DATE) AS order_date FROM (SELECT *, {_ORDER_TS_SQL} AS ts FROM play_orders) WHERE ts IS NOT NULL",
+        f"SELECT *, CAST(ts AS DATE) AS order_date FROM (SELECT *, {ORDER_TS_SQL} AS ts FROM play_orders) WHERE ts IS NOT NULL",
     )
     cols = ["order_id", "play_uid", "god_uid", "price", "num", "order_amount", "order_status", "create_time", "create_ts", "order_date"]
     assert_rows(spark_rows(got.select(*cols)), want)
