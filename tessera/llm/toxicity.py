@@ -122,17 +122,22 @@ def fit(
             some = order[at : at + batch]
             rows = np.concatenate([bags[i][0] for i in some])
             share = np.concatenate([bags[i][1] for i in some])
-            owner = np.repeat(np.arange(len(some)), [len(bags[i][0]) for i in some])
+            sizes = np.array([len(bags[i][0]) for i in some])
             touched, place = np.unique(rows, return_inverse=True)
-            # The batch as a small dense matrix: documents by touched table rows.
-            matrix = np.zeros((len(some), len(touched)), np.float32)
-            matrix[owner, place] = share
-            hidden = matrix @ table[touched]
+            # Sums over each document's own subwords; a text without any stays at 0.
+            filled, starts = sizes > 0, np.cumsum(sizes) - sizes
+            hidden = np.zeros((len(some), WIDTH), np.float32)
+            if len(rows):
+                hidden[filled] = np.add.reduceat(table[rows] * share[:, None], starts[filled])
             logits = hidden @ layer + bias
             logits -= logits.max(axis=1, keepdims=True)
             odds = np.exp(logits)
             error = (odds / odds.sum(axis=1, keepdims=True) - target[some]) * scale[some, None] / len(some)
-            steps = [matrix.T @ (error @ layer.T), hidden.T @ error, error.sum(axis=0)]
+            pull = error @ layer.T
+            moves = np.empty((len(touched), WIDTH), np.float32)
+            for column in range(WIDTH):
+                moves[:, column] = np.bincount(place, np.repeat(pull[:, column], sizes) * share, len(touched))
+            steps = [moves, hidden.T @ error, error.sum(axis=0)]
             past[0][touched] += (steps[0] ** 2).mean(axis=1)
             past[1] += steps[1] ** 2
             past[2] += steps[2] ** 2
