@@ -2,49 +2,65 @@
 
 Indexes start at 0 here; Spark's ``slice``, ``array_insert`` and
 ``array_position`` start at 1, and the conversion happens inside.
-Multiset operators count occurrences with an indexed ``filter``; their
-cost is quadratic in the array length, which suits per-row arrays of a
-few dozen elements.
+Multiset operators sort both arrays together, so that long arrays stay cheap.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _occurrence(arr: Column, x: Column, i: Column) -> Column:
-    """How many times ``x`` occurs in ``arr`` up to and including index ``i``."""
-    return F.size(F.filter(F.slice(arr, 1, i + 1), lambda y: y == x))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, not again for every element that needs it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _runs_of_equals(left: Column, right: Column, keep: Callable[[Column, Column], Column]) -> Column:
+    """The elements of ``left`` that ``keep`` leaves of each run of equal elements, in ``left``'s order.
 
+    Both arrays are sorted together.  ``keep`` gets a run, in which the elements of
+    ``right`` come first, and their number.
+    """
+    wanted = F.transform(
+        F.filter(F.coalesce(right, F.array()), lambda x: x.isNotNull()), lambda x: F.struct(x.alias("v"), F.lit(-1).alias("i"))
+    )
+    both = F.array_sort(F.concat(wanted, F.transform(left, lambda x, i: F.struct(x.alias("v"), i.alias("i")))))
 
-def _count_in(arr: Column, x: Column) -> Column:
-    return F.size(F.filter(F.coalesce(arr, F.array()), lambda y: y == x))
+    def picked(items: Column) -> Column:
+        begins = lambda e, p: (p == 0) | ~e["v"].eqNullSafe(F.get(items, p - 1)["v"])
+        starts = F.filter(F.transform(items, lambda e, p: F.when(begins(e, p), p)), lambda p: p.isNotNull())
+        return _once(starts, lambda at: F.flatten(F.transform(at, lambda start, n: run(items, at, start, n))))
+
+    def run(items: Column, starts: Column, start: Column, n: Column) -> Column:
+        end = F.coalesce(F.get(starts, n + 1), F.size(items))
+        return _once(
+            F.slice(items, start + 1, end - start),
+            lambda equal: _once(F.size(F.filter(equal, lambda e: e["i"] < 0)), lambda others: keep(equal, others)),
+        )
+
+    in_order = F.array_sort(F.transform(_once(both, picked), lambda e: F.struct(e["i"], e["v"])))
+    return F.when(left.isNotNull(), F.transform(in_order, lambda e: e["v"]))
 
 
 def bag_intersect(left: Column, right: Column) -> Column:
     """Multiset intersection in ``left``'s order.
 
     The k-th occurrence of a value in ``left`` survives when ``right``
-    holds the value at least k times.  Null elements never match.  Pass
-    column references: both arrays are read once per element.
+    holds the value at least k times.  Null elements never match.
     """
-    return F.filter(
-        left,
-        lambda x, i: x.isNotNull() & (_count_in(right, x) >= _occurrence(left, x, i)),
-    )
+    return _runs_of_equals(left, right, lambda equal, others: F.slice(equal, others + 1, others))
 
 
 def bag_difference(left: Column, right: Column) -> Column:
     """Multiset difference in ``left``'s order.
 
     The k-th occurrence of a value in ``left`` survives when ``right``
-    holds the value fewer than k times.
+    holds the value fewer than k times.  Null elements always survive.
     """
-    return F.filter(
-        left,
-        lambda x, i: x.isNull() | (_count_in(right, x) < _occurrence(left, x, i)),
-    )
+    return _runs_of_equals(left, right, lambda equal, others: F.slice(equal, others * 2 + 1, F.size(equal)))
 
 
 def append(arr: Column, value) -> Column:

@@ -1,10 +1,12 @@
 """Ranking and top-k that no large group or heavy tie can slow down.
 
 A window sorts each of its partitions in one task, so ranking a whole table, a
-hot group or a value that a third of the rows share needs care.  Here rows are
-first dealt into ordered slices of similar size, whatever their groups and
-values; each slice is ranked on its own, and small figures about the slices
-before it put its ranks in place.
+hot group or a value that a third of the rows share needs care.  Where a count
+finds a group too large for one task, rows are first dealt into ordered slices of
+similar size, whatever their groups and values; each slice is ranked on its own,
+and small figures about the slices before it put its ranks in place.
+
+The counts and slices are made when a query is built, so building one runs jobs.
 """
 
 from __future__ import annotations
@@ -19,6 +21,9 @@ from tessera.session import broadcast_small, kept
 
 RANK_KINDS = ("rank", "dense_rank", "row_number")
 
+#: One task sorts a group of at most so many rows; larger groups are sliced.
+ONE_TASK_ROWS = 1_000_000
+
 
 def _order(col: str, descending: bool) -> Column:
     return F.col(col).desc_nulls_last() if descending else F.col(col).asc_nulls_last()
@@ -91,12 +96,19 @@ def ranks_within(
 ) -> DataFrame:
     """Rank, dense rank and row number of every row by ``value`` within ``group``.
 
-    Nulls sort last.  Ranks count from 1 in each slice first.  Rows of the slices
-    before are added then, and a value that began in an earlier slice takes the
-    rank that it has there.
+    Nulls sort last.  Groups that fit one task are ranked by plain windows.  Else
+    ranks count from 1 in each slice first.  Rows of the slices before are added
+    then, and a value that began in an earlier slice takes the rank that it has there.
     """
     rank_name, dense_name, row_name = names
     tb = [F.col(c).asc_nulls_last() for c in tiebreak]
+    largest = df.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
+    if largest <= ONE_TASK_ROWS:
+        ties = Window.partitionBy(*group).orderBy(_order(value, descending))
+        rows = Window.partitionBy(*group).orderBy(_order(value, descending), *tb)
+        return df.select(
+            "*", F.rank().over(ties).alias(rank_name), F.dense_rank().over(ties).alias(dense_name), F.row_number().over(rows).alias(row_name)
+        )
     inside = Window.partitionBy(*group, "_slice").orderBy(_order(value, descending))
     ranked = (
         ordered_slices(df, group, value, tiebreak, descending)
@@ -150,8 +162,8 @@ def global_rank(
     """Rank every row of ``df`` by ``value`` over the whole table, nulls last.
 
     ``kinds`` picks among rank (gaps after ties), dense_rank and row_number;
-    row_number breaks ties by ``tiebreak`` ascending.  The only step in a single
-    task is a running sum over one row for each slice.
+    row_number breaks ties by ``tiebreak`` ascending.  Beyond ``ONE_TASK_ROWS`` rows,
+    the only step in a single task is a running sum over one row for each slice.
     """
     if unknown := set(kinds) - set(RANK_KINDS):
         raise ValueError(f"unknown rank kinds {sorted(unknown)}")

@@ -1,22 +1,16 @@
 """The exact per-seller order summary, kept up to date from a stream of order rows.
 
-Two streaming queries read the same order files, each with its own
-checkpoint, and reduce every micro-batch to small partial tables written
-idempotently under the state folder:
-
-- the row query writes ``units`` (per seller, sums and counts of ``num``
-  and ``price``) and ``prices`` (per seller and price, the number of rows);
-- the order query drops (seller, order id) pairs already seen, using
-  Spark's state store, and writes ``new_orders``: per seller, the number of
-  ids first seen in the batch.
-
-The published summary only adds partials up: units and price sums, the
-price histograms (whose running sums give the exact discrete 80th
-percentile) and the new-id counts (which add up to the exact number of
-distinct orders).  Late rows count wherever they arrive; checkpoints plus
-batch-keyed partitions make restarts exact.  The state of seen ids grows
-with the number of orders, since a late row may repeat any earlier id; a
-large deployment should use the RocksDB state store provider.
+One streaming query reads the order rows and, beside them, the (seller, order id)
+pairs not seen before, which Spark's state store tells.  Every micro-batch is
+reduced to one small table: per seller and price, the units, the number of rows
+and the number of new order ids.  Each batch replaces its own partition, so
+figures of one batch always appear together, and a replayed batch counts once.
+
+The published summary only adds these partials up: the price histograms give the
+exact discrete 80th percentile, and the new ids the exact number of distinct
+orders.  Late rows count wherever they arrive.  The state of seen ids grows with
+the number of orders, since a late row may repeat any earlier id; a large
+deployment should use the RocksDB state store provider.
 """
 
 from __future__ import annotations
@@ -35,33 +29,14 @@ ORDER_SCHEMA = (
 )
 
 
-def _row_partials(batch: DataFrame, batch_id: int, state: str) -> None:
-    batch = batch.select("god_uid", "price", "num").persist()
-    try:
-        units = batch.groupBy("god_uid").agg(
-            F.sum("num").cast("bigint").alias("units"),
-            F.sum("price").alias("price_sum"),
-            F.count("price").alias("price_n"),
-        )
-        prices = batch.filter(F.col("price").isNotNull()).groupBy("god_uid", "price").agg(
-            F.count(F.lit(1)).alias("n")
-        )
-        write_batch(units, batch_id, f"{state}/units")
-        write_batch(prices, batch_id, f"{state}/prices")
-    finally:
-        batch.unpersist()
-
-
-def _new_order_counts(batch: DataFrame, batch_id: int, state: str) -> None:
-    counts = batch.groupBy("god_uid").agg(F.count(F.lit(1)).alias("new_orders"))
-    write_batch(counts, batch_id, f"{state}/new_orders")
-
-
-def _reader(spark: SparkSession, files: str, max_files_per_trigger: int | None):
-    reader = spark.readStream.option("pathGlobFilter", files).schema(ORDER_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader
+def _write_partials(batch: DataFrame, batch_id: int, state: str) -> None:
+    partials = batch.groupBy("god_uid", "price").agg(
+        F.sum("num").cast("bigint").alias("units"),
+        F.sum("price").alias("price_sum"),
+        F.count("price").alias("n"),
+        F.sum("new_order").alias("new_orders"),
+    )
+    write_batch(partials, batch_id, f"{state}/partials")
 
 
 def start_order_summary(
@@ -71,65 +46,45 @@ def start_order_summary(
     files: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-) -> list[StreamingQuery]:
-    """Start both streams over the Parquet files at ``source`` matching ``files``.
+) -> StreamingQuery:
+    """Start the stream over the Parquet files at ``source`` matching ``files``.
 
-    ``state`` holds the checkpoints and the partial tables; reuse it to
-    resume where a stopped run ended.  Returns the two running queries.
+    ``state`` holds the checkpoint and the partial tables; reuse it to
+    resume where a stopped run ended.
     """
-    rows = _reader(spark, files, max_files_per_trigger).parquet(source)
-    ids = (
-        _reader(spark, files, max_files_per_trigger)
-        .parquet(source)
-        .filter(F.col("order_id").isNotNull())
+    reader = spark.readStream.option("pathGlobFilter", files).schema(ORDER_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    orders = reader.parquet(source)
+    rows = orders.select("god_uid", "price", "num", F.lit(0).alias("new_order"))
+    # Both sides come from the same source, so a batch holds the same files for both.
+    new_ids = (
+        orders.filter(F.col("order_id").isNotNull())
         .select("god_uid", "order_id")
         .dropDuplicates(["god_uid", "order_id"])
+        .select("god_uid", F.lit(None).cast("double").alias("price"), F.lit(None).cast("int").alias("num"), F.lit(1).alias("new_order"))
+    )
+    writer = (
+        rows.union(new_ids)
+        .writeStream.foreachBatch(lambda df, batch_id: _write_partials(df, batch_id, state))
+        .option("checkpointLocation", f"{state}/checkpoint")
     )
-    writers = [
-        rows.writeStream.foreachBatch(lambda df, bid: _row_partials(df, bid, state)).option(
-            "checkpointLocation", f"{state}/checkpoint_rows"
-        ),
-        ids.writeStream.foreachBatch(lambda df, bid: _new_order_counts(df, bid, state)).option(
-            "checkpointLocation", f"{state}/checkpoint_orders"
-        ),
-    ]
     if available_now:
-        writers = [w.trigger(availableNow=True) for w in writers]
-    return [w.start() for w in writers]
-
-
-def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for every query to end; raise the first failure."""
-    for q in queries:
-        q.awaitTermination()
-    for q in queries:
-        if q.exception() is not None:
-            raise q.exception()
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def current_summary(spark: SparkSession, state: str) -> DataFrame:
-    """The exact summary of every batch committed so far."""
-    units = spark.read.parquet(f"{state}/units").groupBy("god_uid").agg(
+    """The exact summary of every batch written so far."""
+    partials = spark.read.parquet(f"{state}/partials")
+    sums = partials.groupBy("god_uid").agg(
         F.sum("units").cast("bigint").alias("total_sum"),
-        F.try_divide(F.sum("price_sum"), F.sum("price_n")).alias("avg_price"),
-    )
-    ids = spark.read.parquet(f"{state}/new_orders").groupBy("god_uid").agg(
-        F.sum("new_orders").alias("order_num")
-    )
-    p80 = discrete_quantiles(
-        spark.read.parquet(f"{state}/prices"), ["god_uid"], "price", {"p80_price": 0.8}, weight="n"
-    )
-    return (
-        units.join(ids, "god_uid", "left")
-        .join(p80, "god_uid", "left")
-        .select(
-            "god_uid",
-            "total_sum",
-            F.coalesce("order_num", F.lit(0)).alias("order_num"),
-            "avg_price",
-            "p80_price",
-        )
+        F.sum("new_orders").alias("order_num"),
+        F.try_divide(F.sum("price_sum"), F.sum("n")).alias("avg_price"),
     )
+    prices = partials.filter(F.col("price").isNotNull()).select("god_uid", "price", "n")
+    p80 = discrete_quantiles(prices, ["god_uid"], "price", {"p80_price": 0.8}, weight="n")
+    return sums.join(p80, "god_uid", "left").select("god_uid", "total_sum", "order_num", "avg_price", "p80_price")
 
 
 def publish_summary(spark: SparkSession, state: str) -> DataFrame:
@@ -142,14 +97,13 @@ def publish_summary(spark: SparkSession, state: str) -> DataFrame:
 def order_summary_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Consume the whole order log as a stream, then publish the summary."""
     state = fresh_folder(spark, "order-summary-stream")
-    await_all(start_order_summary(spark, table_files(folder, "play_orders"), state))
+    start_order_summary(spark, table_files(folder, "play_orders"), state).awaitTermination()
     return publish_summary(spark, state)
 
 
 __all__ = [
     "ORDER_SCHEMA",
     "start_order_summary",
-    "await_all",
     "current_summary",
     "publish_summary",
     "order_summary_stream",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -11,7 +12,9 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tessera.functions.sql import register_sql_functions
 from tessera.operators import nested as N
+from tessera.operators import ranking
 from tessera.operators.aggregates import discrete_quantiles, fold_as_combined, ordered_fold
 from tessera.operators.dates import anniversary_in, calendar_window, exact_age, parse_ymd
 from tessera.operators.membership import compare_with_anchor, covering, missing_some
@@ -115,6 +118,29 @@ def test_bag_operators_against_counter(spark):
         assert row.i == inter and row.d == diff
 
 
+def test_bag_operators_on_long_arrays(spark):
+    rng = random.Random(4)
+    left = [rng.choice([None, "hot", "hot", str(rng.randint(0, 60_000))]) for _ in range(100_000)]
+    right = [rng.choice(["hot", str(rng.randint(0, 60_000))]) for _ in range(100_000)]
+    df = spark.createDataFrame([Row(l=left, r=right), Row(l=None, r=right[:3]), Row(l=left[:3], r=None)], "l array<string>, r array<string>")
+    register_sql_functions(spark)
+    started = time.monotonic()
+    got = df.select(
+        N.bag_intersect(F.col("l"), F.col("r")).alias("i"),
+        N.bag_difference(F.col("l"), F.col("r")).alias("d"),
+        F.expr("bag_intersect(l, r)").alias("s"),
+    ).collect()
+    assert time.monotonic() - started < 60
+    budget, inter, diff = Counter(right), [], []
+    for x in left:
+        if x is not None and budget[x] > 0:
+            budget[x] -= 1
+            inter.append(x)
+        else:
+            diff.append(x)
+    assert [tuple(r) for r in got] == [(inter, diff, inter), (None, None, None), ([], left[:3], [])]
+
+
 def test_array_edits_and_search(spark):
     df = spark.createDataFrame([Row(a=[50.0, None, 60.0, 70.0, 60.0]), Row(a=[1.0])], "a array<double>")
     a = F.col("a")
@@ -202,8 +228,9 @@ def test_membership_modes(spark):
 
 
 @pytest.fixture
-def small_slices(spark):
+def small_slices(spark, monkeypatch):
     """Small tables are cut into slices too, as large ones are."""
+    monkeypatch.setattr(ranking, "ONE_TASK_ROWS", 0)
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
     before = spark.conf.get(setting)
     spark.conf.set(setting, "false")

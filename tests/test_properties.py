@@ -5,12 +5,14 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tessera.operators import nested as N
+from tessera.operators import ranking
 from tessera.operators.aggregates import discrete_quantiles, ordered_fold
 from tessera.operators.ranking import global_rank, ranks_within
 
@@ -46,7 +48,9 @@ def _collect(df):
     return sorted(map(tuple, df.collect()), key=str)
 
 
-def test_results_do_not_depend_on_partitioning(spark):
+@pytest.mark.parametrize("one_task_rows", [0, 1_000_000])
+def test_results_do_not_depend_on_partitioning(spark, monkeypatch, one_task_rows):
+    monkeypatch.setattr(ranking, "ONE_TASK_ROWS", one_task_rows)
     base = spark.createDataFrame(_rows(), "g string, o long, v double, c string")
     outs = []
     for parts in (1, 3, 11):

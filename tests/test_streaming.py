@@ -50,12 +50,15 @@ def test_order_summary_stream_restarts(spark, folder):
     parts = _split(spark, orders, base + "/parts", 4)
     src, state = base + "/source", base + "/state"
     _stage(parts, src, 2)
-    SO.await_all(SO.start_order_summary(spark, src, state, max_files_per_trigger=1))
+    SO.start_order_summary(spark, src, state, max_files_per_trigger=1).awaitTermination()
+    # What is published midway is the summary of the files read so far.
+    half = base + "/half"
+    spark.read.parquet(src).write.parquet(half + "/play_orders.parquet")
+    assert_rows(spark_rows(SO.current_summary(spark, state)), spark_rows(O.order_summary_exact(spark, half)))
     # A batch whose commit was lost is replayed on restart; it must not count twice.
-    _drop_last_commit(state, "checkpoint_rows")
-    _drop_last_commit(state, "checkpoint_orders")
+    _drop_last_commit(state)
     _stage(parts, src, 4)
-    SO.await_all(SO.start_order_summary(spark, src, state, max_files_per_trigger=1))
+    SO.start_order_summary(spark, src, state, max_files_per_trigger=1).awaitTermination()
     got = spark_rows(SO.publish_summary(spark, state))
     assert_rows(got, spark_rows(O.order_summary_exact(spark, folder)))
 
