@@ -153,7 +153,9 @@ class Scanner:
     def _chains(self, stretches: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, float]]:
         """Chain stretches that lie in text and template in the same order."""
         # Per template: first word and end in the text, end in the template, words covered.
+        # Stretches begin ever later, so a chain that lies too far back stays closed.
         open_: dict[int, list[list[int]]] = {}
+        closed: list[tuple[int, list[int]]] = []
         for end, length, state in stretches:
             if length < SHORTEST_STRETCH:
                 continue
@@ -161,8 +163,11 @@ class Scanner:
                 if template < self.phrases:
                     continue
                 chains = open_.setdefault(template, [])
+                if any(end - length - chain[1] > LONGEST_GAP for chain in chains):
+                    closed += [(template, chain) for chain in chains if end - length - chain[1] > LONGEST_GAP]
+                    chains[:] = [chain for chain in chains if end - length - chain[1] <= LONGEST_GAP]
                 best = None
-                for chain in chains[-8:]:
+                for chain in chains:
                     gap, template_gap = end - length - chain[1], template_end - length - chain[2]
                     # Stretches may overlap by words that both could end or begin with.
                     overlap = max(0, -gap, -template_gap)
@@ -173,9 +178,9 @@ class Scanner:
                     chain[1], chain[2], chain[3] = end, template_end, chain[3] + more
                 else:
                     chains.append([end - length, end, template_end, length])
-        for template, chains in open_.items():
-            for start, end, _, covered in chains:
-                yield template, start, end, min(1.0, covered / self.sizes[template])
+        closed += [(template, chain) for template, chains in open_.items() for chain in chains]
+        for template, (start, end, _, covered) in closed:
+            yield template, start, end, min(1.0, covered / self.sizes[template])
 
 
 def scan_licences(

@@ -143,6 +143,15 @@ def test_licence_phrases_equal_brute_force():
     assert any(scanner.labels[t] == "mit" and c > 0.8 for t, _, _, c in scanner.scan("x " * 50 + changed)[1])
 
 
+def test_licence_notices_that_repeat_a_phrase_often():
+    # The phrase opens a chain at each of its 40 places; any of them may be the one that goes on.
+    notice = " ".join(f"all rights reserved by{i} owner{i} alone{i}" for i in range(40))
+    scanner = licences.Scanner({}, {"own": [notice]})
+    for i in range(40):
+        _, found = scanner.scan(f"all rights reserved only by{i} owner{i} alone{i}")
+        assert max(covered for *_, covered in found) == 6 / 240
+
+
 def test_toxicity_finds_unseen_misspellings():
     random_ = random.Random(5)
     syllables = "ba de fi go lu ma ne pi ro su ta ve".split()
