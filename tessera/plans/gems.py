@@ -440,8 +440,7 @@ FROM typed GROUP BY color, clarity
 def row_number_by_color(spark: SparkSession, folder: str) -> DataFrame:
     """Stones numbered within their color by x descending, ties by gem_id.
 
-    The row number is the count of rows ahead of the stone's (color, x)
-    tie plus its place in the tie, so a hot color is never sorted whole.
+    A color with too many stones for one task is numbered in slices.
     """
     t = typed(spark, folder).select("gem_id", "color", "clarity", "x")
     ranked = ranks_within(t, ["color"], "x", ["gem_id"], names=("_r", "_d", "rank"))
