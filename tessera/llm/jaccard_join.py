@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components, stored
@@ -39,6 +39,13 @@ RARE = 22
 #: Shingles of one side of a tile.
 TILE_SHINGLES = 3_000_000
 
+#: Index entries are dealt by so many of their first bits, and are gathered in tasks by
+#: so many at a time.
+ENTRY_BITS, ENTRIES_AT_ONCE = 10, 1 << 20
+
+#: Bits of a set's name in the index.  Sets with the same short name are candidates too.
+_SHORT = (1 << 40) - 1
+
 #: Word hashes a task remembers before it starts afresh.
 REMEMBERED = 300_000
 
@@ -115,6 +122,32 @@ def index_keys(tokens: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(keys))
 
 
+def packed_entries(keys: np.ndarray, owners: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
+    """Index entries by the first bits of their keys, in 12 bytes each.
+
+    Seven bytes hold 40 more bits of the key and the set's size, where all sizes from
+    65,535 count as equal; five hold the short name.  Keys cut short can only bring more
+    candidates.
+    """
+    order = np.argsort(keys)
+    part = keys[order] >> np.uint64(64 - ENTRY_BITS)
+    rest = (keys[order] << np.uint64(ENTRY_BITS)) >> np.uint64(24)
+    places = (rest << np.uint64(16)) | np.minimum(sizes[order], 65535).astype(np.uint64)
+    places = places.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :7]
+    names = owners[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
+    parts, starts = np.unique(part, return_index=True)
+    for which, start, end in zip(parts.tolist(), starts, [*starts[1:], len(keys)]):
+        yield which, places[start:end].tobytes(), names[start:end].tobytes()
+
+
+def unpacked(data: list[bytes], width: int) -> np.ndarray:
+    """Numbers from ``width`` bytes each."""
+    found = np.frombuffer(b"".join(data), np.uint8).reshape(-1, width)
+    whole = np.zeros((len(found), 8), np.uint8)
+    whole[:, :width] = found
+    return whole.view("<u8").ravel()
+
+
 class Forest:
     """Union-find over the numbers below ``size``."""
 
@@ -227,67 +260,86 @@ def similar_texts(
     shared = spark.sparkContext.broadcast(levels)
 
     def make_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Replace the text in the last column by its set: size, name, and tokens or index entries.
+        """Replace the text in the last column by its set: size, name and tokens.
 
-        Rows with a ``text_id`` get index entries.  Of others, a task gives equal ones once.
+        Rows with a ``text_id`` get no tokens.  Of others, a task gives equal ones once.
         """
         words, seen = _Words(), set()
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 *kept, texts = batch.slice(at, 1000).columns
-                found = [shingles(word_codes(v.as_py(), words), shingle, shared.value) for v in texts]
-                data = [s.tobytes() for s in found]
-                indexed = "text_id" in batch.schema.names
-                keys = pa.array([index_keys(s, percent).tobytes() for s in found] if indexed else data, pa.binary())
-                sizes = pa.array(map(len, found), pa.int64())
+                data = [shingles(word_codes(v.as_py(), words), shingle, shared.value).tobytes() for v in texts]
+                sizes = pa.array([len(d) // 8 for d in data], pa.int64())
                 names = pa.array([xxhash.xxh3_64_intdigest(d) - (1 << 63) for d in data], pa.int64())
+                columns = [*kept, sizes, names]
+                if "text_id" in batch.schema.names:
+                    yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], "n", "set"])
+                    continue
                 made = pa.RecordBatch.from_arrays(
-                    [*kept, sizes, names, keys], [*batch.schema.names[:-1], "n", "set", "tokens"]
+                    [*columns, pa.array(data, pa.binary())], [*batch.schema.names[:-1], "n", "set", "tokens"]
                 )
-                if not indexed:
-                    rows = list(zip(names.to_pylist(), *(column.to_pylist() for column in kept)))
-                    made = made.filter(pa.array([r not in seen and not seen.add(r) for r in rows], pa.bool_()))
-                yield made
+                rows = list(zip(names.to_pylist(), *(column.to_pylist() for column in kept)))
+                yield made.filter(pa.array([r not in seen and not seen.add(r) for r in rows], pa.bool_()))
 
-    # Sets are kept by their index entries alone; the few that matter are made again.
+    # Neither tokens nor index entries are stored: both are larger than the texts, and
+    # are made again where they are needed.
     texts = rows.withColumn("text_id", F.xxhash64("id", "text"))
     sets = stored(
-        texts.select("id", "text_id", "text").mapInArrow(
-            make_sets, f"id {kind}, text_id long, n long, set long, tokens binary"
-        ),
+        texts.select("id", "text_id", "text").mapInArrow(make_sets, f"id {kind}, text_id long, n long, set long"),
         "sets",
     )
 
     # 2. Index entries; each task lists a set once, however often it is repeated.
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
+        words, seen = _Words(), set()
+        waiting: list[tuple[np.ndarray, int, int]] = []
+
+        def packed() -> pa.RecordBatch:
+            lengths = [len(keys) for keys, _, _ in waiting]
+            keys = np.concatenate([keys for keys, _, _ in waiting])
+            owners = np.repeat(np.array([name for _, name, _ in waiting], np.uint64), lengths)
+            sizes = np.repeat(np.array([size for _, _, size in waiting], np.int64), lengths)
+            waiting.clear()
+            columns = zip(*packed_entries(keys, owners, sizes))
+            return pa.RecordBatch.from_pydict(dict(zip(("part", "places", "names"), map(list, columns))))
+
+        count = 0
         for batch in batches:
-            owners, sizes, keys = [], [], []
-            for owner, size, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                if owner not in seen:
-                    seen.add(owner)
-                    found = np.frombuffer(value.as_buffer(), np.int64)
-                    owners.append(np.full(len(found), owner, np.int64))
-                    sizes.append(np.full(len(found), size, np.int32))
-                    keys.append(found)
-            if keys:
-                columns = [np.concatenate(x) for x in (keys, owners, sizes)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "set", "n"])
-
-    entries = sets.where("n > 0").select("set", "n", "tokens").mapInArrow(enter, "key long, set long, n int")
-    # Along the sets of an entry, ordered by size, each is tied to the one before it
-    # unless their sizes rule out any similarity across that step.
-    along = Window.partitionBy("key").orderBy("n", "set")
-    near = (
-        entries.select(F.col("set").alias("a"), "n", F.lag("set").over(along).alias("b"), F.lag("n").over(along).alias("before"))
-        .where((F.col("a") != F.col("b")) & (100 * F.col("before") >= percent * F.col("n")))
-        .select("a", "b").distinct()
-    )
+            for value in batch.column(0):
+                tokens = shingles(word_codes(value.as_py(), words), shingle, shared.value)
+                name = xxhash.xxh3_64_intdigest(tokens.tobytes())
+                if not len(tokens) or name in seen:
+                    continue
+                seen.add(name)
+                waiting.append((index_keys(tokens, percent), name, len(tokens)))
+                count += len(waiting[-1][0])
+                if count >= ENTRIES_AT_ONCE:
+                    yield packed()
+                    count = 0
+        if waiting:
+            yield packed()
+
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Along the sets of an entry, ordered by size, each is tied to the one before it
+        unless their sizes rule out any similarity across that step."""
+        columns = [(b.column("places").to_pylist(), b.column("names").to_pylist()) for b in batches]
+        places = unpacked([p for some, _ in columns for p in some], 7)
+        names = unpacked([n for _, some in columns for n in some], 5).astype(np.int64)
+        order = np.argsort(places)
+        places, names = places[order], names[order]
+        size = (places & np.uint64(65535)).astype(np.int64)
+        same = (places[1:] ^ places[:-1]) < 65536
+        near = same & (names[1:] != names[:-1]) & (100 * size[:-1] >= percent * size[1:])
+        yield pa.RecordBatch.from_pydict({"a": names[1:][near], "b": names[:-1][near]})
+
+    entries = rows.select("text").mapInArrow(enter, "part long, places binary, names binary")
+    near = entries.groupBy("part").applyInArrow(tie, "a long, b long")
 
     # 3. Groups of sets that entries connect, cut into blocks of bounded size.
     groups = stored(components(near), "groups")
     one = sets.groupBy("set").agg(F.min("text_id").alias("text_id"), F.max("n").alias("n"))
-    members = stored(one.join(groups.withColumnRenamed("node", "set"), "set"), "members")
+    one = one.withColumn("node", F.col("set").bitwiseAND(F.lit(_SHORT)))
+    members = stored(one.join(groups, "node").drop("node"), "members")
     totals = members.groupBy("component").agg(F.sum("n").alias("total"))
     # In groups beyond one tile, only sets of similar size meet: those lie in the same
     # class of sizes or in neighbouring ones.

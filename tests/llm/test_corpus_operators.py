@@ -316,6 +316,23 @@ def test_similar_texts_equal_brute_force(spark, monkeypatch, percent, size, tile
     assert got == [(i, len(sets[i]), least[forest.root(i)]) for i in range(len(rows))]
 
 
+def test_similarity_join_stores_no_index(spark, monkeypatch):
+    """What the join writes for texts that resemble no other is far smaller than they are."""
+    written, stored = {}, jaccard_join.stored
+
+    def noted(df, name):
+        made = stored(df, name)
+        written[name] = sum(os.path.getsize(f.removeprefix("file:")) for f in made.inputFiles())
+        return made
+
+    monkeypatch.setattr(jaccard_join, "stored", noted)
+    random_ = random.Random(4)
+    rows = [(i, " ".join(f"w{random_.randrange(90000)}" for _ in range(300))) for i in range(600)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert jaccard_join.similar_texts(df).where("doc_id <> component_id").count() == 0
+    assert written["sets"] < sum(len(text) for _, text in rows) / 20
+
+
 def test_frequent_shingles_are_indexed_in_pairs():
     """Similar sets have an entry in common, also when all their shingles are frequent."""
     random_ = random.Random(3)
