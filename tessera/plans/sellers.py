@@ -7,33 +7,59 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from tessera.operators.aggregates import discrete_quantiles
 from tessera.plans.orders import ORDER_TS_SQL, orders
 from tessera.session import fresh_folder
 from tessera.sources.orders import timed_orders
 
-#: Size of the price sketches.  Up to about so many prices they are exact; beyond, a
-#: quantile's rank is off by about one in 10,000 rows.
-PRICE_SKETCH_SIZE = 65_535
+#: A day's prices are kept one by one up to so many rows; beyond, neighbouring prices
+#: are put together.  A quantile's rank is then off by at most one in 20,000 rows.
+PRICE_STEPS = 40_000
+
+
+def daily_prices(log: DataFrame) -> DataFrame:
+    """Per seller and day, the prices in use with their numbers of rows.
+
+    On a day with more than ``PRICE_STEPS`` rows, prices that lie within the same step of
+    rank count as the largest of them, except those that fill a step alone.
+    """
+    day = Window.partitionBy("god_uid", "day")
+    counts = log.filter(F.col("price").isNotNull()).groupBy("god_uid", "day", "price").agg(F.count(F.lit(1)).alias("n"))
+    ranked = counts.withColumn("upto", F.sum("n").over(day.orderBy("price"))).withColumn("total", F.sum("n").over(day))
+    step = F.expr(f"(upto * {PRICE_STEPS}) div total")
+    alone = F.when(F.col("n") * PRICE_STEPS > F.col("total"), F.col("price"))
+    return (
+        ranked.groupBy("god_uid", "day", step.alias("step"), alone.alias("alone"))
+        .agg(F.max("price").alias("price"), F.sum("n").alias("n"))
+        .groupBy("god_uid", "day")
+        .agg(F.collect_list(F.struct("price", "n")).alias("price_counts"))
+    )
+
+
+def with_columns_of(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``left`` with the columns of its row in ``right``, if any; null keys are equal."""
+    same = [left[k].eqNullSafe(right[k]) for k in keys]
+    return left.join(right, same, "left").select(left["*"], *[right[c] for c in right.columns if c not in keys])
 
 
 def write_daily_summaries(log: DataFrame, path: str) -> None:
     """Store one row for each seller and day of the order log.
 
-    Each row holds sums and two sketches, one of the order ids and one of the prices, all
+    Each row holds sums, a sketch of the order ids and the prices with their counts, all
     of which can be merged with those of other days.  Rows are stored in order of the day,
     so that a question about some days skips most of the files.
     """
+    timed = timed_orders(log).withColumnRenamed("order_date", "day")
+    sums = timed.groupBy("god_uid", "day").agg(
+        F.sum("num").cast("bigint").alias("units"),
+        F.sum("price").alias("price_sum"),
+        F.count("price").alias("prices"),
+        F.hll_sketch_agg("order_id").alias("order_sketch"),
+    )
     (
-        timed_orders(log)
-        .groupBy("god_uid", F.col("order_date").alias("day"))
-        .agg(
-            F.sum("num").cast("bigint").alias("units"),
-            F.sum("price").alias("price_sum"),
-            F.count("price").alias("prices"),
-            F.hll_sketch_agg("order_id").alias("order_sketch"),
-            F.kll_sketch_agg_double("price", F.lit(PRICE_SKETCH_SIZE)).alias("price_sketch"),
-        )
+        with_columns_of(sums, daily_prices(timed), ["god_uid", "day"])
         .repartitionByRange("day", "god_uid")
         .sortWithinPartitions("day")
         .write.parquet(path)
@@ -55,19 +81,15 @@ def period_summary(days: DataFrame, ranges: Sequence[tuple[dt.date, dt.date]] |
         periods = F.filter(F.array(*asked), lambda r: day.between(r["first_day"], r["last_day"]))
     else:
         raise ValueError("no range of days given")
-    merged = (
-        days.select("*", F.inline(periods))
-        .groupBy("god_uid", "first_day", "last_day")
-        .agg(
-            F.sum("units").alias("units"),
-            F.hll_sketch_estimate(F.hll_union_agg("order_sketch")).alias("orders"),
-            F.try_divide(F.sum("price_sum"), F.sum("prices")).alias("avg_price"),
-            F.sum("prices").alias("_prices"),
-            F.kll_merge_agg_double("price_sketch").alias("_sketch"),
-        )
+    keys = ["god_uid", "first_day", "last_day"]
+    in_range = days.select("*", F.inline(periods))
+    merged = in_range.groupBy(*keys).agg(
+        F.sum("units").alias("units"),
+        F.hll_sketch_estimate(F.hll_union_agg("order_sketch")).alias("orders"),
+        F.try_divide(F.sum("price_sum"), F.sum("prices")).alias("avg_price"),
     )
-    p80 = F.when(F.col("_prices") > 0, F.kll_sketch_get_quantile_double("_sketch", F.lit(0.8)))
-    return merged.withColumn("p80_price", p80).drop("_prices", "_sketch")
+    prices = in_range.select(*keys, F.inline("price_counts"))
+    return with_columns_of(merged, discrete_quantiles(prices, keys, "price", {"p80_price": 0.8}, weight="n"), keys)
 
 
 def seller_period_summary(

@@ -89,6 +89,23 @@ def test_stored_days_answer_any_period(spark, path):
         sellers.period_summary(days, [])
 
 
+def test_stored_days_stay_small_and_merge_closely(spark, monkeypatch):
+    """A seller's day with few prices takes little room; one with many is thinned."""
+    columns = "order_id string, play_uid string, god_uid string, price double, num int, order_amount double, order_status int, create_time string"
+    rng = np.random.default_rng(5)
+    prices = [50.0 if rng.random() < 0.3 else float(rng.integers(1, 5000)) / 7 for _ in range(6000)]
+    rows = [(str(i), "a", "g", p, 1, p, 5, f"2026-01-{1 + i % 3:02} 10:00:00") for i, p in enumerate(prices)]
+    log = spark.createDataFrame(rows, columns)
+    assert log.count() == 6000
+    monkeypatch.setattr(sellers, "PRICE_STEPS", 200)
+    stored = fresh_folder(spark, "days")
+    sellers.write_daily_summaries(log, stored)
+    days = spark.read.parquet(stored)
+    assert all(len(r.price_counts) <= 402 for r in days.collect())
+    got, want = sellers.period_summary(days).first().p80_price, sorted(prices)
+    assert abs(sum(p <= got for p in want) - 4800) <= 6000 / 100 + 1
+
+
 def test_trade_change_matches_sql(spark, path):
     assert_same(sellers.seller_trade_change(spark, path), duck(path), sellers.TRADE_CHANGE_SQL)
 
