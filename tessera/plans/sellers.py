@@ -11,7 +11,7 @@ from pyspark.sql.window import Window
 
 from tessera.operators.aggregates import discrete_quantiles
 from tessera.plans.orders import ORDER_TS_SQL, orders
-from tessera.session import fresh_folder
+from tessera.session import fresh_folder, partitions_for
 from tessera.sources.orders import timed_orders
 
 #: A day's prices are kept one by one up to so many rows; beyond, neighbouring prices
@@ -107,10 +107,13 @@ def trade_change(log: DataFrame) -> DataFrame:
     Each buyer's orders from a seller are compared between the two months.  An order is
     one id of a buyer and seller in a month, however often its row repeats.  A buyer's
     monthly count is passed on to the next month, so no month is joined with another.
+    Rows are dealt by buyer and seller before they are grouped, over more tasks if they are many.
     """
     known = timed_orders(log).filter(F.col("play_uid").isNotNull())
     month = F.to_date(F.trunc("order_date", "month"))
-    counts = known.groupBy("god_uid", "play_uid", month.alias("month")).agg(F.count_distinct("order_id").alias("n"))
+    parts = partitions_for(log.sparkSession, log.count())
+    dealt = known.select("god_uid", "play_uid", "order_id", month.alias("month")).repartition(parts, "god_uid", "play_uid")
+    counts = dealt.groupBy("god_uid", "play_uid", "month").agg(F.count_distinct("order_id").alias("n"))
     none = F.lit(0).cast("bigint")
     both = F.array(
         F.struct(F.col("month"), F.col("n").alias("now"), none.alias("before")),

@@ -65,6 +65,15 @@ def at_most(df: DataFrame, max_rows: int) -> bool:
 
 SMALL_SIDE_ROWS = 2_000_000
 
+#: Rows of a large table that one task groups or sorts, about.
+ROWS_PER_TASK = 500_000
+
+
+def partitions_for(spark: SparkSession, rows: int, per_task: int = ROWS_PER_TASK) -> int:
+    """The session's number of shuffle partitions, or more where ``rows`` are many, so that
+    a task's share does not grow with the table."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // per_task))
+
 
 def kept(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared folder, where lost executors don't matter."""
@@ -107,4 +116,6 @@ __all__ = [
     "broadcast_small",
     "join_small",
     "SMALL_SIDE_ROWS",
+    "ROWS_PER_TASK",
+    "partitions_for",
 ]

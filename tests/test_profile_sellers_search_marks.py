@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 import regex
 
-from tessera.plans import fair_marks, profile, search, sellers
+from tessera.plans import fair_marks, profile, questions, search, sellers
 from tessera.session import fresh_folder
 
 from compare import TABLES, assert_rows, assert_same, duck, spark_rows
@@ -110,6 +110,25 @@ def test_trade_change_matches_sql(spark, path):
     assert_same(sellers.seller_trade_change(spark, path), duck(path), sellers.TRADE_CHANGE_SQL)
 
 
+def test_large_tables_are_dealt_over_more_tasks(spark, folder, monkeypatch):
+    """A task's share of the rows stays the same when a table grows."""
+    asked = []
+
+    def few_rows(spark, rows, per_task=None):
+        asked.append(rows)
+        return 23
+
+    monkeypatch.setattr(sellers, "partitions_for", few_rows)
+    monkeypatch.setattr(search, "partitions_for", few_rows)
+    plan = sellers.seller_trade_change(spark, folder)._jdf.queryExecution().toString()
+    assert "god_uid" in plan and ", 23)" in plan and asked == [sellers.orders(spark, folder).count()]
+    path = fresh_folder(spark, "index")
+    search.write_index(spark.range(400).selectExpr("id AS line_id", "concat('w', id) AS line"), path)
+    assert len(spark.read.parquet(f"{path}/entries").inputFiles()) > 16
+    scores = questions.spread(spark.range(1000), per_task=50)
+    assert scores.rdd.getNumPartitions() == 20 and scores.count() == 1000
+
+
 def test_trade_change_buyer_by_buyer(spark):
     def order(seller, buyer, number, month):
         return number, buyer, seller, 1.0, 1, 1.0, 5, f"2026-{month:02}-03 10:00:00"
