@@ -14,13 +14,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessera.session import fresh_folder
+from tessera.session import fresh_folder, partitions_for
 from tessera.sources.tables import Tables
 
 WORD = r"[\p{L}\p{N}][\p{L}\p{M}\p{N}]*"
 
 QUESTIONS = ("so ba", "Ti naïve", "gozai")
 
+#: Lines whose words one task sorts, about.
+LINES_PER_TASK = 50_000
+
 ANSWER_SCHEMA = "question string, word string, weight double"
 
 
@@ -39,9 +42,10 @@ def write_index(lines: DataFrame, path: str) -> None:
     words = F.col("_words")
     split = lines.select("line_id", "line", words_of(F.col("line")).alias("_words")).filter(F.size(words) > 0)
     split.select("line_id", "line", F.size(words).alias("length")).write.parquet(f"{path}/lines")
+    parts = partitions_for(lines.sparkSession, lines.count(), LINES_PER_TASK)
     (
         split.select("line_id", F.size(words).alias("length"), F.explode(words).alias("word"))
-        .repartitionByRange("word", "line_id")
+        .repartitionByRange(parts, "word", "line_id")
         .groupBy("word", "line_id", "length")
         .agg(F.count(F.lit(1)).cast("int").alias("places"))
         .sortWithinPartitions("word", "line_id")
@@ -71,6 +75,7 @@ def answers(spark: SparkSession, path: str, questions: Sequence[str] = QUESTIONS
     share = places / (places + 0.3 + 0.9 * F.col("length") / F.lit(mean_length))
     scores = (
         found.join(F.broadcast(spark.createDataFrame(weights, ANSWER_SCHEMA)), "word")
+        .repartition(partitions_for(spark, sum(holders.values())), "question", "line_id")
         .groupBy("question", "line_id")
         .agg(F.round(F.sum(F.col("weight") * share), 6).alias("score"))
     )
