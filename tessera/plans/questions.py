@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import ROWS_PER_TASK, partitions_for
 from tessera.sources.tables import Tables
 
 VIEWS = {"Student": "students", "Course": "courses", "Teacher": "teachers", "Score": "scores"}
@@ -52,6 +53,18 @@ def own_session(spark: SparkSession) -> SparkSession:
     return own
 
 
+def spread(table: DataFrame, per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``table``, dealt over more tasks if it is large.
+
+    Columns of few values pack millions of rows into one part of a file, and whoever
+    groups them would hold them all at once.
+    """
+    rows = table.count()
+    if rows <= per_task:
+        return table
+    return table.repartition(partitions_for(table.sparkSession, rows, per_task), *[F.col(f"`{c}`") for c in table.columns])
+
+
 def answer(
     spark: SparkSession,
     folder: str,
@@ -67,8 +80,9 @@ def answer(
     """
     own = own_session(spark)
     tables = Tables(own, folder)
+    own.conf.set("spark.sql.shuffle.partitions", partitions_for(own, tables.scores.count()))
     for view, table in VIEWS.items():
-        getattr(tables, table).createOrReplaceTempView(view)
+        spread(getattr(tables, table)).createOrReplaceTempView(view)
     for name, function in (functions or {}).items():
         own.udf.register(name, function)
     return own.sql(question)
