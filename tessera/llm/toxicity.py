@@ -217,7 +217,8 @@ def fit_texts(hashes: DataFrame, texts: DataFrame, text: str = "text", rows_per_
                     }
                 )
 
-    found = picked.mapInArrow(bags, "rows binary, shares binary, label int, hash long, copies long").collect()
+    bagged = picked.mapInArrow(bags, "rows binary, shares binary, label int, hash long, copies long")
+    found = list(bagged.toLocalIterator())  # one task's rows at a time pass through the driver's JVM
     found.sort(key=lambda r: (r["label"], r["hash"]))
     labels = np.array([r["label"] for r in found])
     weights = np.array([r["copies"] * totals[r["label"]] / fitted[r["label"]] for r in found])

@@ -316,6 +316,16 @@ def test_similar_texts_equal_brute_force(spark, monkeypatch, percent, size, tile
     assert got == [(i, len(sets[i]), least[forest.root(i)]) for i in range(len(rows))]
 
 
+def test_fitting_takes_texts_from_one_task_at_a_time(spark, monkeypatch):
+    """The subwords of all fitted texts never pass through the driver's JVM at once."""
+    rows = [(f"made up text {i}", i % 2) for i in range(20)]
+    df = spark.createDataFrame(rows, "text string, toxic int")
+    gathered, collect = [], type(df).collect
+    monkeypatch.setattr(type(df), "collect", lambda self: gathered.extend(self.columns) or collect(self))
+    assert toxicity.train(df).shares.any()
+    assert "total" in gathered and "shares" not in gathered
+
+
 def test_similarity_join_stores_no_index(spark, monkeypatch):
     """What the join writes for texts that resemble no other is far smaller than they are."""
     written, stored = {}, jaccard_join.stored
