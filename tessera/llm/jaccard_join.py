@@ -4,8 +4,11 @@ Two sets that overlap enough must share tokens among the rarest of each (their
 prefixes).  Rare tokens are indexed singly.  Frequent ones would put whole crowds
 in one list, so for them the prefix is extended and pairs of neighbouring tokens
 are indexed instead.  Sets that share an entry are candidates; they are gathered
-in groups, and large groups are compared tile by tile, so that no task holds a
-whole crowd.  Only links that connect what was not yet connected are written.
+in groups.  One common sentence is enough for an entry, so in many texts chance
+entries chain most long texts together; such large groups are divided again by
+longer runs of tokens, which only similar sets share.  What is still large is
+compared tile by tile, so that no task holds a whole crowd.  Only links that
+connect what was not yet connected are written.
 
 All steps are exact: no link between different sets is missed, except those whose
 ends are connected by other links already.
@@ -14,7 +17,8 @@ ends are connected by other links already.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +43,9 @@ RARE = 22
 #: Shingles of one side of a tile.
 TILE_SHINGLES = 3_000_000
 
+#: Neighbouring tokens in an index entry of a large group.
+RUN = 3
+
 #: Index entries are dealt by so many of their first bits, and are gathered in tasks by
 #: so many at a time.
 ENTRY_BITS, ENTRIES_AT_ONCE = 10, 1 << 20
@@ -95,33 +102,54 @@ def least_overlap(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
+def run_keys(tokens: np.ndarray, percent: int, width: int) -> np.ndarray:
+    """Runs of ``width`` neighbouring tokens; any two similar sets have one in common.
+
+    Each token that only one of two sets has parts at most ``width - 1`` runs of shared
+    neighbours.  Similar sets have at most ``apart`` such tokens together and ``spare`` in
+    one of them, so one run is whole in both within the prefix taken here.  Only in sets
+    of a few tokens can all runs be parted; those index single tokens too.
+    """
+    size = len(tokens)
+    spare, apart = size - least_overlap(size, percent), size * (100 - percent) // percent
+    prefix = tokens[: (width - 1) * apart + width + spare]
+    count = max(0, len(prefix) - width + 1)
+    keys = _scatter(prefix[:count])
+    for i in range(1, width):
+        keys = _scatter(keys + prefix[i : count + i])
+    if (width * percent - 100 * (width - 1)) * size < 100 * width:
+        keys = np.concatenate([keys, _scatter(tokens[: spare + 1])])
+    return keys
+
+
 def index_keys(tokens: np.ndarray, percent: int) -> np.ndarray:
     """The index entries of a set; any two similar sets have one in common.
 
     ``spare`` tokens of a set may be missing from the other, so the first token
     that both have is among the first ``spare + 1`` of each.  If it is rare, both
-    index it.  If not, both index pairs of neighbours: each token that only one
-    set has parts at most one pair of shared neighbours, so one pair is whole in
-    both within the longer prefix.  Only in sets of a few tokens can all pairs be
-    parted; those index single tokens.
+    index it.  If not, both index pairs of neighbours.
     """
     size = len(tokens)
     if not size:
         return tokens
-    spare = size - least_overlap(size, percent)
-    largest = size * 100 // percent  # size of the largest similar set
-    missing = largest - least_overlap(largest, percent)
-    first = tokens[: spare + 1]
+    first = tokens[: size - least_overlap(size, percent) + 1]
     frequent = (first >> np.uint64(59)) > RARE
     keys = [_scatter(first[~frequent])]
     if frequent.any():
-        longer = tokens[: 2 * spare + missing + 2]
-        keys.append(_scatter(_scatter(longer[:-1]) + longer[1:]))
-        if (2 * percent - 100) * size < 200:
-            keys.append(_scatter(first))
+        keys.append(run_keys(tokens, percent, 2))
     return np.unique(np.concatenate(keys))
 
 
+def dividing_keys(tokens: np.ndarray, percent: int) -> np.ndarray:
+    """Index entries that sets with a few common passages hardly ever share.
+
+    Tokens of one passage have similar levels and would be neighbours, so only the first
+    two bits of the level count for the order here, and the hash scatters the rest.
+    """
+    mixed = np.sort((tokens >> np.uint64(62) << np.uint64(62)) | (tokens << np.uint64(5) >> np.uint64(2)))
+    return np.unique(run_keys(mixed, percent, RUN))
+
+
 def packed_entries(keys: np.ndarray, owners: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
     """Index entries by the first bits of their keys, in 12 bytes each.
 
@@ -290,7 +318,7 @@ def similar_texts(
     )
 
     # 2. Index entries; each task lists a set once, however often it is repeated.
-    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def enter(batches: Iterator[pa.RecordBatch], keys_of: Callable = index_keys) -> Iterator[pa.RecordBatch]:
         words, seen = _Words(), set()
         waiting: list[tuple[np.ndarray, int, int]] = []
 
@@ -311,7 +339,7 @@ def similar_texts(
                 if not len(tokens) or name in seen:
                     continue
                 seen.add(name)
-                waiting.append((index_keys(tokens, percent), name, len(tokens)))
+                waiting.append((keys_of(tokens, percent), name, len(tokens)))
                 count += len(waiting[-1][0])
                 if count >= ENTRIES_AT_ONCE:
                     yield packed()
@@ -332,15 +360,26 @@ def similar_texts(
         near = same & (names[1:] != names[:-1]) & (100 * size[:-1] >= percent * size[1:])
         yield pa.RecordBatch.from_pydict({"a": names[1:][near], "b": names[:-1][near]})
 
-    entries = rows.select("text").mapInArrow(enter, "part long, places binary, names binary")
-    near = entries.groupBy("part").applyInArrow(tie, "a long, b long")
+    def groups_by(texts: DataFrame, keys_of: Callable) -> DataFrame:
+        """``node`` and ``component`` of the sets that entries connect."""
+        entries = texts.mapInArrow(partial(enter, keys_of=keys_of), "part long, places binary, names binary")
+        return stored(components(entries.groupBy("part").applyInArrow(tie, "a long, b long")), "groups")
 
     # 3. Groups of sets that entries connect, cut into blocks of bounded size.
-    groups = stored(components(near), "groups")
+    groups = groups_by(rows.select("text"), index_keys)
     one = sets.groupBy("set").agg(F.min("text_id").alias("text_id"), F.max("n").alias("n"))
     one = one.withColumn("node", F.col("set").bitwiseAND(F.lit(_SHORT)))
     members = stored(one.join(groups, "node").drop("node"), "members")
     totals = members.groupBy("component").agg(F.sum("n").alias("total"))
+    large = stored(totals.where(F.col("total") > TILE_SHINGLES).select("component"), "large")
+    if not large.isEmpty():
+        crowd = stored(join_small(members, large, "component", "left_semi").drop("component"), "crowd")
+        again = join_small(texts, crowd.select("text_id"), "text_id", "left_semi").select("text")
+        node = F.col("set").bitwiseAND(F.lit(_SHORT))
+        divided = crowd.withColumn("node", node).join(groups_by(again, dividing_keys), "node").drop("node")
+        others = join_small(members, large, "component", "left_anti")
+        members = stored(others.unionByName(divided), "members")
+        totals = members.groupBy("component").agg(F.sum("n").alias("total"))
     # In groups beyond one tile, only sets of similar size meet: those lie in the same
     # class of sizes or in neighbouring ones.
     step = max(math.log(100 / percent), 0.01) * (1 + 1e-9)

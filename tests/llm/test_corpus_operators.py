@@ -356,3 +356,36 @@ def test_frequent_shingles_are_indexed_in_pairs():
         if b and 100 * len(a & b) >= 80 * len(a | b):
             one, two = (jaccard_join.index_keys(np.array(sorted(frequent + t for t in x), np.uint64), 80) for x in (a, b))
             assert set(one.tolist()) & set(two.tolist())
+
+
+def test_common_sentences_do_not_bring_texts_together(spark, monkeypatch):
+    """Texts chained by a sentence that two of them share each are not compared as one crowd."""
+    monkeypatch.setattr(jaccard_join, "TILE_SHINGLES", 2000)
+    rows_of, stored = {}, jaccard_join.stored
+
+    def noted(df, name):
+        made = stored(df, name)
+        rows_of[name] = made.count()
+        return made
+
+    monkeypatch.setattr(jaccard_join, "stored", noted)
+    random_ = random.Random(5)
+    words = lambda count: " ".join(f"w{random_.randrange(10**6)}" for _ in range(count))
+    sentences = [words(12) for _ in range(61)]
+    texts = [f"{sentences[i]} {words(250)} {sentences[i + 1]}" for i in range(60)]
+    rows = [*enumerate(texts), (60, texts[7] + " more")]
+    found = jaccard_join.similar_texts(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [tuple(r) for r in found.where("doc_id <> component_id").select("doc_id", "component_id").collect()] == [(60, 7)]
+    assert rows_of["wanted"] == 2
+
+
+def test_runs_of_tokens_are_shared_by_similar_sets():
+    random_ = np.random.default_rng(6)
+    for _ in range(3000):
+        percent, size = int(random_.choice([50, 67, 70, 80, 90])), int(random_.integers(1, 120))
+        tokens = np.unique(random_.integers(0, 1 << 63, size).astype(np.uint64) * np.uint64(2))
+        apart = random_.permutation(size)[: size * (100 - percent) // 100]
+        cut = random_.integers(0, len(apart) + 1)
+        one, two = np.delete(tokens, apart[:cut]), np.delete(tokens, apart[cut:])
+        for keys in (jaccard_join.index_keys, jaccard_join.dividing_keys):
+            assert np.intersect1d(keys(one, percent), keys(two, percent)).size
