@@ -5,7 +5,7 @@ greedy reader would take anyway.  So every new word is first read greedily, the
 longest token at each place.  Such a guess is right exactly if merging would
 leave every two neighbours of it apart, which numpy checks for all pairs of all
 new words at once by undoing the merges beside each seam.  Only words with a
-failing pair are merged step by step.
+failing pair are merged step by step, all of them side by side.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ REMEMBERED, REMEMBERED_LENGTH = 600_000, 64
 
 NEVER = np.iinfo(np.int64).max
 
-#: Words of at most so many tokens are merged without a queue.
+#: Words of at most so many characters are merged side by side, longer ones with a queue.
 SHORT = 40
 
 
@@ -119,22 +119,55 @@ class Merges:
             at = to
         return ids
 
+    def ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair's merge, ``NEVER`` where there is none."""
+        pairs = left * self.size + right
+        found = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[found] == pairs, self.ranks[found], NEVER)
+
     def merge(self, word: str) -> list[int]:
         """The tokens of a word, merged step by step: lowest rank first, then leftmost."""
-        ids = [self.vocabulary[c] for c in word]
-        if len(ids) > SHORT:
-            return self.merge_long(ids)
-        rank_of = self.joins.get
-        ranks = [rank_of(pair, NEVER) for pair in zip(ids, ids[1:])]
-        while ranks and (rank := min(ranks)) != NEVER:
-            at, whole = ranks.index(rank), self.made[rank]
-            ids[at : at + 2] = [whole]
-            del ranks[at]
-            if at:
-                ranks[at - 1] = rank_of((ids[at - 1], whole), NEVER)
-            if at < len(ranks):
-                ranks[at] = rank_of((whole, ids[at + 1]), NEVER)
-        return ids
+        return self.merge_all([word])[0]
+
+    def merge_all(self, words: list[str]) -> list[list[int]]:
+        """The same for many words, of which short ones make their steps together."""
+        coded = [list(map(self.vocabulary.__getitem__, word)) for word in words]
+        short = [i for i, ids in enumerate(coded) if 1 < len(ids) <= SHORT]
+        for i, ids in enumerate(coded):
+            if len(ids) > SHORT:
+                coded[i] = self.merge_long(ids)
+        if not short:
+            return coded
+        ids = np.array([token for i in short for token in coded[i]], np.int64)
+        sizes, rows, made = np.array([len(coded[i]) for i in short]), np.array(short), np.array(self.made, np.int64)
+        ranks = np.append(self.ranks_of(ids[:-1], ids[1:]), NEVER)
+        ranks[np.cumsum(sizes) - 1] = NEVER  # the last token of a word has no neighbour
+        while len(rows):
+            starts = np.cumsum(sizes) - sizes
+            least = np.minimum.reduceat(ranks, starts)
+            ended = least == NEVER
+            if ended.any():
+                for row, start, size in zip(rows[ended].tolist(), starts[ended].tolist(), sizes[ended].tolist()):
+                    coded[row] = ids[start : start + size].tolist()
+                more = np.repeat(~ended, sizes)
+                ids, ranks, rows, sizes, least = ids[more], ranks[more], rows[~ended], sizes[~ended], least[~ended]
+                if not len(rows):
+                    break
+            word = np.repeat(np.arange(len(rows)), sizes)
+            places = np.flatnonzero(ranks == least[word])
+            at = places[np.append(True, word[places[1:]] != word[places[:-1]])]  # the leftmost of each word
+            ids[at] = made[least]
+            stays = np.ones(len(ids), bool)
+            stays[at + 1] = False
+            ranks[at] = ranks[at + 1]
+            ids, ranks, sizes = ids[stays], ranks[stays], sizes - 1
+            at -= np.arange(len(at))  # one token has gone from each word before
+            ends = np.cumsum(sizes)
+            right = at[at + 1 < ends]
+            ranks[right] = self.ranks_of(ids[right], ids[right + 1])
+            left = at[at > ends - sizes] - 1
+            ranks[left] = self.ranks_of(ids[left], ids[left + 1])
+        return coded
 
     def merge_long(self, ids: list[int]) -> list[int]:
         """The same with a queue of possible merges, for which long words don't take longer a character."""
@@ -166,8 +199,9 @@ class Merges:
         inside[ends - 1] = False  # the last token of a word has no neighbour
         seams = np.flatnonzero(inside)
         failing = seams[~self.stay_apart(ids[seams], ids[seams + 1])]
-        for word in np.unique(np.searchsorted(ends, failing, side="right")).tolist():
-            guesses[word] = self.merge(words[word])
+        wrong = np.unique(np.searchsorted(ends, failing, side="right")).tolist()
+        for word, ids in zip(wrong, self.merge_all([words[i] for i in wrong])):
+            guesses[word] = ids
         return guesses
 
 
@@ -235,7 +269,7 @@ class Encoder:
         words = list({word for parts in split for word in parts})
         coded = dict(zip(words, (array("i", ids).tobytes() for ids in self.merges.encode(words))))
         for stretch, parts in zip(stretches, split):
-            self.known[stretch] = b"".join(map(coded.__getitem__, parts))
+            self.known[stretch] = coded[parts[0]] if len(parts) == 1 else b"".join(map(coded.__getitem__, parts))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as 32-bit integers; a null counts as empty."""

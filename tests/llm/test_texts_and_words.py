@@ -151,3 +151,10 @@ def test_words_are_counted_in_lower_case(spark):
     assert {r.form for r in spelling.variant_groups(long).collect()} == {None, "hello" * 999 + "hell"}
     assert words.where("word in ('Éa', 'É')").count() == 2
     assert spelling.variant_groups(spelling.word_counts(words.limit(0))).count() == 0
+
+
+def test_words_merged_side_by_side_equal_single_ones(tokenizer):
+    merges, splitter, _ = speculative_bpe.load(tokenizer)
+    words = [w for text in random_texts(500) for w, _ in splitter.pre_tokenize_str(text)] + ["a", "", "ab" * 60]
+    assert merges.merge_all(words) == [merges.merge_long([merges.vocabulary[c] for c in w]) for w in words]
+    assert merges.merge_all([]) == []
