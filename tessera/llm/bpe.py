@@ -37,7 +37,7 @@ WHITE_SPACE = (
 _STRETCH = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 
 #: Stretches a task remembers before it starts afresh; bounds its memory.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 
 
 def byte_characters() -> list[str]:

@@ -236,15 +236,17 @@ def with_toxicity(docs: DataFrame, model: Model, text: str = "text", score_colum
     and repeated rows stay; a column already named as the score is replaced.
     """
     kept = [c for c in docs.columns if c.lower() != score_column.lower()]
-    rows = docs.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text}`").alias("__text"))
+    place = next((i for i, c in enumerate(kept) if c.lower() == text.lower()), len(kept))
+    # The text goes to Python once, also where it stays in the table.
+    rows = docs.select(*[F.col(f"`{c}`") for c in kept], *([F.col(f"`{text}`")] if place == len(kept) else []))
     schema = T.StructType([docs.schema[c] for c in kept] + [T.StructField(score_column, T.DoubleType())])
     shared = docs.sparkSession.sparkContext.broadcast((model.shares, model.intercept))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Model(*shared.value)
         for batch in batches:
-            scores = [score(own, value.as_py()) for value in batch.column(batch.num_columns - 1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores, pa.float64())], [*kept, score_column])
+            scores = [score(own, value.as_py()) for value in batch.column(place)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], pa.array(scores, pa.float64())], [*kept, score_column])
 
     return rows.mapInArrow(run, schema)
 

@@ -389,3 +389,13 @@ def test_runs_of_tokens_are_shared_by_similar_sets():
         one, two = np.delete(tokens, apart[:cut]), np.delete(tokens, apart[cut:])
         for keys in (jaccard_join.index_keys, jaccard_join.dividing_keys):
             assert np.intersect1d(keys(one, percent), keys(two, percent)).size
+
+
+def test_scoring_sends_each_text_to_python_once(spark, odd, monkeypatch):
+    sent, send = [], type(odd).mapInArrow
+    monkeypatch.setattr(type(odd), "mapInArrow", lambda self, *given: sent.append(self.columns) or send(self, *given))
+    model = toxicity.Model(np.zeros(toxicity.BUCKETS, np.float32), 0.0)
+    assert {r.score for r in toxicity.with_toxicity(odd, model).collect()} == {0.5}
+    assert toxicity.with_toxicity(odd, model, score_column="text").columns == ["doc_id", "score", "text"]
+    assert toxicity.with_toxicity(odd, model, score_column="text").count() == len(ODD)
+    assert sent[0] == ["doc_id", "text"]
