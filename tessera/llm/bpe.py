@@ -5,8 +5,8 @@ Ids travel as a binary column of little-endian unsigned 32-bit integers
 
 Encoding runs the ``tokenizers`` library over Arrow batches.  Natural text
 repeats its words, so each task remembers the ids of the stretches it has seen:
-a text is cut before every run of white space, where no token can reach across,
-and only new stretches go through the tokenizer.
+a text is cut before runs of white space and between letters and signs, where no
+token can reach across, and only new stretches go through the tokenizer.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.llm.batches import slices
+
 #: How rank files without a pattern of their own split a text into words.
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -34,10 +36,20 @@ WHITE_SPACE = (
     "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
-_STRETCH = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+#: The same, those of one byte by that byte and the longer ones as one number.
+_NARROW = np.isin(np.arange(256), [ord(c) for c in WHITE_SPACE if c.isascii()])
+_WIDE = [int.from_bytes(c.encode(), "big") for c in WHITE_SPACE if not c.isascii()]
+
+#: ASCII letters, and the ASCII signs that never belong to the word before them (an apostrophe may).
+_LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
+_SIGN = np.isin(np.arange(256), list(b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"))
+
+#: Stretches a task remembers before it drops those not in use, and how many characters
+#: they may have; bounds its memory.
+REMEMBERED, REMEMBERED_LENGTH = 600_000, 64
 
-#: Stretches a task remembers before it starts afresh; bounds its memory.
-REMEMBERED = 600_000
+#: Bytes of text that are cut at once; a longer text comes alone.
+CUT_BYTES = 2 << 20
 
 
 def byte_characters() -> list[str]:
@@ -94,16 +106,96 @@ def load_tokenizer(path: str, pattern: str = SPLIT_PATTERN):
     return tokenizer
 
 
-class Encoder:
-    """Encodes texts with one tokenizer and remembers repeated stretches."""
+def stretches(texts: pa.Array, signs: bool = False, alone: re.Pattern[bytes] | None = None) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts before every run of white space that starts with an ASCII one.
+
+    With ``signs``, also between an ASCII letter and a sign after it.  Returns the
+    stretches of all texts in order, and for each text the number of stretches
+    before it, with their total at the end.  What ``alone`` matches in a text is
+    a stretch of its own.
+    """
+    texts = texts.cast(pa.large_string()).fill_null("")
+    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    if not len(texts) or ends[0] == ends[-1]:
+        return pa.array([], pa.large_string()), np.zeros(len(texts) + 1, np.int64)
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[ends[0] : ends[-1]]
+    ends = ends - ends[0]
+    white = _NARROW[data]
+    at = np.flatnonzero(white[1:] & ~white[:-1]) + 1
+    odd = at[data[at - 1] >= 0x80]  # here the character before may be white space as well
+    last = (data[odd - 3].astype(np.int64) << 16) + (data[odd - 2].astype(np.int64) << 8) + data[odd - 1]
+    cut = np.zeros(len(data) + 1, bool)
+    cut[at] = True
+    cut[odd[np.isin(last, _WIDE) | np.isin(last & 0xFFFF, _WIDE)]] = False
+    if signs:
+        cut[1:-1] |= _LETTER[data[:-1]] & _SIGN[data[1:]]
+    cut[ends] = True
+    if alone and alone.search(data):
+        for start, end in zip(ends[:-1].tolist(), ends[1:].tolist()):
+            for found in alone.finditer(data, start, end):
+                cut[found.start() + 1 : found.end()] = False
+                cut[[found.start(), found.end()]] = True
+    places = np.flatnonzero(cut)
+    parts = pa.Array.from_buffers(pa.large_string(), len(places) - 1, [None, pa.py_buffer(places), pa.py_buffer(data)])
+    return parts, np.searchsorted(places, ends)
+
+
+class StretchEncoder:
+    """Encodes texts by their stretches and remembers the ids of those it has seen.
+
+    Arrow finds the different stretches of many texts, so that Python handles each
+    of them once and not at every place.
+    """
+
+    def __init__(self, remembered: int, signs: bool, alone: re.Pattern[bytes] | None = None):
+        self.known: dict[str, bytes] = {}
+        self.remembered, self.signs, self.alone = remembered, signs, alone
+
+    def learn(self, stretches: list[str]) -> None:
+        """Put the ids of new stretches into ``known``."""
+        raise NotImplementedError
+
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """The ids of each text as 32-bit integers; a null counts as empty."""
+        rows = pa.record_batch([pa.array(texts, pa.large_string())], ["text"])
+        for part in slices(rows, CUT_BYTES):
+            parts, before = stretches(part.column(0), self.signs, self.alone)
+            coded = parts.dictionary_encode()
+            seen = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
+            found = list(map(self.known.get, seen))
+            new = [s for s, ids in zip(seen, found) if ids is None]
+            if len(self.known) + len(new) > self.remembered:
+                self.known = {s: ids for s, ids in zip(seen, found) if ids is not None}
+            if new:
+                self.learn(new)
+                found = list(map(self.known.__getitem__, seen))
+            ids = pa.array(found, pa.large_binary()).take(coded.indices)
+            for stretch in new:
+                if len(stretch) > REMEMBERED_LENGTH:
+                    del self.known[stretch]
+            ends = np.frombuffer(ids.buffers()[1], np.int64)[before]
+            yield from pa.Array.from_buffers(ids.type, len(part), [None, pa.py_buffer(ends), ids.buffers()[2]]).to_pylist()
+
+
+def parts_signs(tokenizer, path: str) -> bool:
+    """Whether no token reaches from a letter into a sign, as far as the tokenizer's file decides it."""
+    if not path.endswith(".json"):
+        return True
+    from tokenizers import pre_tokenizers
+
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    return isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and all(t.special for t in added)
+
+
+class Encoder(StretchEncoder):
+    """Encodes texts with one tokenizer of the ``tokenizers`` library."""
 
     def __init__(self, path: str, pattern: str = SPLIT_PATTERN, remembered: int = REMEMBERED):
         self.tokenizer = load_tokenizer(path, pattern)
+        super().__init__(remembered, pattern == SPLIT_PATTERN and parts_signs(self.tokenizer, path))
         self.sizes = np.array([len(token) for token in token_table(path)], np.int64)
-        self.known: dict[str, bytes] = {}
-        self.remembered = remembered
 
-    def _learn(self, stretches: list[str]) -> None:
+    def learn(self, stretches: list[str]) -> None:
         """Encode new stretches, a hundred to a call, and cut the ids apart again."""
         # Only these stay apart when they are joined.
         joined = [s for s in stretches if s[0] in WHITE_SPACE and s[-1] not in WHITE_SPACE]
@@ -122,19 +214,6 @@ class Encoder:
             self.known[stretch] = data[start:end]
             start = end
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """The ids of each text; a null counts as empty."""
-        for at in range(0, len(texts), 200):
-            cut = [_STRETCH.findall(text or "") for text in texts[at : at + 200]]
-            seen = set().union(*cut)
-            new = seen.difference(self.known)
-            if len(self.known) + len(new) > self.remembered:
-                self.known.clear()
-                new = seen
-            self._learn(list(new))
-            for stretches in cut:
-                yield b"".join(map(self.known.__getitem__, stretches))
-
 
 @lru_cache(maxsize=1)
 def shared_encoder(path: str) -> Encoder:

@@ -51,6 +51,25 @@ def test_bpe_equals_tiktoken_and_round_trips(odd):
     assert spans[0].tolist() == [0, 1] and spans[-1].tolist() == [3, 4]
 
 
+def test_a_word_is_encoded_once_whatever_sign_follows(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = tokenizer("byte_bpe_50k.json")
+    encoder = bpe.Encoder(path)
+    list(encoder.encode(["The cat, the cat. A cat;", None, "", " cat! cat's"]))
+    assert [s for s in encoder.known if "cat" in s] == [" cat", " cat's"]
+    library = Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    random_ = random.Random(3)
+    texts = ["".join(random_.choices("aest'.,-(<|>_ \n\t\xa0\u3000\u2003\x85é”日1²\u0301", k=random_.randint(0, 40))) for _ in range(4000)]
+    texts += ["it's.don't", "<|endoftext|>a<|endoftext|>", "x" * 200 + "." * 200]
+    wanted = [found.ids for found in library.encode_batch(texts, add_special_tokens=False)]
+    monkeypatch.setattr(bpe, "CUT_BYTES", 5000)
+    for remembered in (600_000, 300):  # the second forgets words again and again
+        found = bpe.Encoder(path, remembered=remembered).encode(texts)
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == wanted
+
+
 def test_packing_is_gapless_and_whole(odd):
     path = tokenizer("byte_bpe_50k.json")
     rows = packing.pack(odd, path, length=64, keep=("doc_id", "text")).collect()
