@@ -15,7 +15,6 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -25,13 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.batches import add_columns, int_lists
-from tessera.llm.bpe import WHITE_SPACE, byte_characters
-
-#: A run of white space and what follows it up to the next: no token crosses its start.
-_STRETCH = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-
-#: Stretches that a task remembers, and how long they may be; bounds its memory.
-REMEMBERED, REMEMBERED_LENGTH = 600_000, 64
+from tessera.llm.bpe import REMEMBERED, WHITE_SPACE, StretchEncoder, byte_characters
 
 NEVER = np.iinfo(np.int64).max
 
@@ -224,65 +217,39 @@ def load(path: str):
     return Merges(model["vocab"], pairs), Tokenizer.from_file(path).pre_tokenizer, special
 
 
-class Encoder:
+class Encoder(StretchEncoder):
     """Encodes texts as the ``tokenizers`` library does with the same file."""
 
     def __init__(self, path: str):
         self.merges, self.splitter, self.special = load(path)
         names = sorted(self.special, key=len, reverse=True)
-        self.cut = re.compile(f"({'|'.join(map(re.escape, names))})") if names else None
-        self.known: dict[str, bytes] = {}
+        alone = re.compile(b"|".join(re.escape(name.encode()) for name in names)) if names else None
+        super().__init__(REMEMBERED, signs=True, alone=alone)
 
-    def stretches(self, text: str) -> list[str]:
-        """Parts of a text that are encoded alone; added tokens stand by themselves."""
-        if not self.cut or not any(name in text for name in self.special):
-            return _STRETCH.findall(text)
-        parts = self.cut.split(text)
-        return [s for i, part in enumerate(parts) for s in ([part] if i % 2 else _STRETCH.findall(part))]
-
-    def words(self, stretches: list[str]) -> Iterator[list[str]]:
-        """The words of each stretch, as the library splits them.
-
-        Stretches that begin with white space and end without it stay apart when
-        they are joined, so the library gets a thousand of them at a time.
-        """
-        joined = [s[0] in WHITE_SPACE and s[-1] not in WHITE_SPACE for s in stretches]
-        for at in range(0, len(stretches), 1000):
-            part, apart = stretches[at : at + 1000], joined[at : at + 1000]
-            together = iter(self.splitter.pre_tokenize_str("".join(s for s, j in zip(part, apart) if j)))
-            for stretch, j in zip(part, apart):
-                if not j:
-                    yield [w for w, _ in self.splitter.pre_tokenize_str(stretch)]
-                    continue
-                found, left = [], len(stretch.encode())  # one character of a word is one byte
-                while left:
-                    word, _ = next(together)
-                    found.append(word)
-                    left -= len(word)
-                yield found
+    def words(self, stretches: list[str]) -> list[str]:
+        """The words of all stretches in order, as the library splits them."""
+        return [word for s in stretches for word, _ in self.splitter.pre_tokenize_str(s)]
 
     def learn(self, stretches: list[str]) -> None:
         for name in self.special.keys() & set(stretches):
             self.known[name] = np.array([self.special[name]], "<i4").tobytes()
-        stretches = [s for s in stretches if s not in self.special]
-        split = list(self.words(stretches))
-        words = list({word for parts in split for word in parts})
-        coded = dict(zip(words, (array("i", ids).tobytes() for ids in self.merges.encode(words))))
-        for stretch, parts in zip(stretches, split):
-            self.known[stretch] = coded[parts[0]] if len(parts) == 1 else b"".join(map(coded.__getitem__, parts))
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as 32-bit integers; a null counts as empty."""
-        cut = [self.stretches(text or "") for text in texts]
-        new = set().union(*cut).difference(self.known)
-        self.learn(list(new))
-        coded = [b"".join(map(self.known.__getitem__, stretches)) for stretches in cut]
-        for stretch in new:
-            if len(stretch) > REMEMBERED_LENGTH:
-                del self.known[stretch]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        return coded
+        # Stretches that begin with white space and end without it stay apart when they
+        # are joined, so the library gets a thousand of them at a time.
+        joined, single = [], []
+        for s in stretches:
+            if s not in self.special:
+                (joined if s[0] in WHITE_SPACE and s[-1] not in WHITE_SPACE else single).append(s)
+        words = self.words(["".join(joined[at : at + 1000]) for at in range(0, len(joined), 1000)] + single)
+        different = list(dict.fromkeys(words))
+        coded = dict(zip(different, (array("i", ids).tobytes() for ids in self.merges.encode(different))))
+        # One character of a word is one byte of its stretch.
+        ends = np.cumsum([len(s.encode()) for s in joined + single])
+        ends = np.searchsorted(np.cumsum([len(word) for word in words]), ends, side="right").tolist()
+        start = 0
+        for stretch, end in zip(joined + single, ends):
+            one = end == start + 1
+            self.known[stretch] = coded[words[start]] if one else b"".join(map(coded.__getitem__, words[start:end]))
+            start = end
 
 
 def encode(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids") -> DataFrame:
@@ -297,14 +264,7 @@ def encode(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids")
     def make():
         encoder = Encoder(tokenizer)
 
-        def work(texts: pa.Array) -> list[pa.Array]:
-            # Few texts at a time keep their cut parts from piling up.
-            found = []
-            for at in range(0, len(texts), 200):
-                found += encoder.encode(texts.slice(at, 200).to_pylist())
-            return [int_lists(found)]
-
-        return work
+        return lambda texts: [int_lists(list(encoder.encode(texts.to_pylist())))]
 
     return add_columns(df, [F.col(f"`{text}`")], T.StructType().add(ids, T.ArrayType(T.IntegerType())), make)
 

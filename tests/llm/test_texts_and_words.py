@@ -47,6 +47,15 @@ def test_guessed_tokens_equal_the_library(tokenizer):
         assert np.frombuffer(ids, "<i4").tolist() == want.ids, text
 
 
+def test_a_word_is_guessed_once_whatever_sign_follows(tokenizer):
+    from tokenizers import Tokenizer
+
+    encoder, text = speculative_bpe.Encoder(tokenizer), "The cat, the cat. A cat<|endoftext|>. cat;<|endoftext|>"
+    (ids,) = encoder.encode([text])
+    assert np.frombuffer(ids, "<i4").tolist() == Tokenizer.from_file(tokenizer).encode(text, add_special_tokens=False).ids
+    assert [s for s in encoder.known if "cat" in s] == [" cat"]
+
+
 def test_seams_fail_exactly_where_merging_differs(tokenizer):
     merges, splitter, _ = speculative_bpe.load(tokenizer)
     words = list({w for text in random_texts(3000) for w, _ in splitter.pre_tokenize_str(text)})
