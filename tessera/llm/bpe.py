@@ -46,10 +46,10 @@ _SIGN = np.isin(np.arange(256), list(b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"))
 
 #: Stretches a task remembers before it drops those not in use, and how many characters
 #: they may have; bounds its memory.
-REMEMBERED, REMEMBERED_LENGTH = 600_000, 64
+REMEMBERED, REMEMBERED_LENGTH = 400_000, 64
 
 #: Bytes of text that are cut at once; a longer text comes alone.
-CUT_BYTES = 2 << 20
+CUT_BYTES = 1 << 20
 
 
 def byte_characters() -> list[str]:
