table_profile: count each column on its own

Symptom: Profiling large tables spilled to disk, because every task held the different values of all columns at once and then sorted them.
Evidence: On 0.72 GB of tables, in 3 GB of memory, Spark's event log shows 1,031 MB spilled and up to 575 MB held by a task. On 0.10 GB, which spills nothing, the largest task held 252 MB, 169 MB were shuffled and JVM tasks took 469 CPU seconds a GB.
Fix: Each column is read, grouped and summed up alone, numbers as numbers instead of text, and no values are sorted. Every column now has a scan of its own, so a table's rows are passed once for each column, but each scan reads only that column.
Effect: at 1 GB of input CPU 1022 -> 616 s, shuffle 1.39 -> 1.32 GB, spill 0.79 -> 0.00 GB, read 1.01 -> 1.03 GB, longest task 54 -> 7 s, peak JVM execution memory of a task 940 -> 369 MB; at 6 GB of input CPU 4876 -> 2055 s, shuffle 8.44 -> 8.06 GB, spill 4.83 -> 0.00 GB, read 6.09 -> 6.21 GB, longest task 72 -> 9 s, peak JVM execution memory of a task 839 -> 604 MB; with hot keys, at 1 GB of input CPU 991 -> 592 s, shuffle 1.35 -> 1.28 GB, spill 0.77 -> 0.00 GB, read 0.99 -> 1.01 GB, longest task 52 -> 7 s, peak JVM execution memory of a task 940 -> 369 MB.

@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType, FloatType, StringType
+from pyspark.sql.types import BinaryType, DoubleType, FloatType, NumericType, StringType
 
 from tessera.operators.text import WHITE_SPACE_RUN
 from tessera.sources.tables import read_table
@@ -23,53 +23,53 @@ def _as_text(df: DataFrame, name: str) -> Column:
     return F.hex(value) if isinstance(kind, BinaryType) else value.cast("string")
 
 
-def _cells(name: str, df: DataFrame) -> DataFrame:
-    """One row for each value in ``df``, and one for each column that counts nothing.
+def _cells(df: DataFrame, name: str) -> DataFrame:
+    """The different values of a column as text, and how often each occurs (``n``).
 
-    The latter keep the columns of a table without rows in the profile.
+    Numbers are counted as numbers, which take less room than their text.
     """
-
-    def cell(column: str, value: Column, rows: int) -> Column:
-        is_text = isinstance(df.schema[column].dataType, StringType)
-        return F.struct(
-            F.lit(name).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            F.lit(is_text).alias("is_text"),
-            value.alias("value"),
-            F.lit(rows).alias("rows"),
-        )
-
-    values = df.select(F.inline(F.array(*[cell(c, _as_text(df, c), 1) for c in df.columns])))
-    nothing = F.array(*[cell(c, F.lit(None).cast("string"), 0) for c in df.columns])
-    return values.unionByName(df.sparkSession.range(1).select(F.inline(nothing)))
+    is_number = isinstance(df.schema[name].dataType, NumericType)
+    value = df[f"`{name}`"] if is_number else _as_text(df, name)
+    counts = df.groupBy(value.alias("value")).agg(F.count("*").alias("n"))
+    return counts.select(_as_text(counts, "value").alias("value"), "n")
+
+
+def _figures(table: str, df: DataFrame, name: str) -> DataFrame:
+    """The profile of one column, a single row also if the table has none."""
+
+    def rows(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0).cast("bigint"))
+
+    value = F.col("value")
+    is_text = isinstance(df.schema[name].dataType, StringType)
+    blank = value.rlike(rf"\A({WHITE_SPACE_RUN})?\z") if is_text else F.lit(False)
+    figures = _cells(df, name).agg(
+        rows(F.lit(True)).alias("total"),
+        rows(value.isNull()).alias("nulls"),
+        rows(blank).alias("blanks"),
+        F.count(value).alias("distinct_values"),
+        F.max(F.when(value.isNotNull(), F.struct("n", "value"))).alias("top"),
+    )
+    return figures.select(
+        F.lit(table).alias("table_name"),
+        F.lit(name).alias("column_name"),
+        "total", "nulls", "blanks", "distinct_values",
+        F.coalesce("top.n", F.lit(0).cast("bigint")).alias("top_count"),
+        F.col("top.value").alias("top_value"),
+    )
 
 
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row for each column of ``tables``, which hold text, numbers, dates or binary values.
 
-    Equal values are counted before a column's figures are added up, and both steps
-    merge partial results, so neither a frequent value nor a long table gathers in one task.
-    ``blanks`` counts texts that are empty or white space only.  Among equally frequent
+    Each column is read and counted on its own, so a task holds different values of one
+    column only.  Equal values are counted before a column's figures are added up, and both
+    steps merge partial results, so neither a frequent value nor a long table gathers in one
+    task.  ``blanks`` counts texts that are empty or white space only.  Among equally frequent
     values ``top_value`` is the greatest text.
     """
-    cells = reduce(DataFrame.unionByName, [_cells(name, df) for name, df in tables.items()])
-    column = ["table_name", "column_name"]
-    counts = cells.groupBy(*column, "is_text", "value").agg(F.sum("rows").alias("n"))
-    value, n = F.col("value"), F.col("n")
-    blank = F.col("is_text") & value.rlike(rf"\A({WHITE_SPACE_RUN})?\z")
-    top = F.max(F.when(value.isNotNull(), F.struct("n", "value")))
-    figures = counts.groupBy(*column).agg(
-        F.sum("n").alias("total"),
-        F.sum(F.when(value.isNull(), n).otherwise(0)).alias("nulls"),
-        F.sum(F.when(blank, n).otherwise(0)).alias("blanks"),
-        F.count("value").alias("distinct_values"),
-        top.alias("top"),
-    )
-    return figures.select(
-        *column, "total", "nulls", "blanks", "distinct_values",
-        F.coalesce("top.n", F.lit(0).cast("bigint")).alias("top_count"),
-        F.col("top.value").alias("top_value"),
-    )
+    columns = [_figures(table, df, name) for table, df in tables.items() for name in df.columns]
+    return reduce(DataFrame.unionByName, columns).coalesce(1)
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:

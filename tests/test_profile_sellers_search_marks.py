@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -55,6 +56,18 @@ def test_profile_compares_values_exactly(spark):
     assert got["none", "text"] == (0, 0, 0, 0, 0, None)
 
 
+def test_profile_counts_each_column_alone_and_sorts_nothing(spark):
+    df = spark.createDataFrame([(1, "a"), (1, None), (None, "b")], "number int, text string")
+    counted = profile.profile({"t": df})
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", plan)
+    assert keys and all("," not in key for key in keys)
+    assert "Generate" not in plan and not re.search(r"\bSort \[", plan)
+    assert sorted(map(tuple, counted.collect())) == [
+        ("t", "number", 3, 1, 0, 1, 2, "1"), ("t", "text", 3, 1, 0, 2, 1, "b"),
+    ]
+
+
 def test_stored_days_answer_any_period(spark, path):
     stored = fresh_folder(spark, "days")
     sellers.write_daily_summaries(sellers.orders(spark, path), stored)
