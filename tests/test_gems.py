@@ -82,6 +82,36 @@ def test_intersections_against_python(spark, folder, odd_folder, which):
         assert sets[gid] == want_set
 
 
+def test_filtered_stones_are_paired_without_shuffling_the_list(spark):
+    rows = [
+        (1, "1.0", "D", "-0.0"), (2, "1.00", "D", "3"), (3, "1.0", None, "0"), (4, "n/a", "D", "0"),
+        (5, "0.2", "E", "4"), (6, "0.3", "E", "4e0"), (7, "0.3", "E", "4"), (8, "1.0", "D", None),
+    ]
+    pairs, plan = _pairs(spark, rows)
+    assert pairs == [(1, 1), (2, 1), (6, 6), (6, 7), (7, 6), (7, 7)]
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_stones_of_negative_zero_are_paired(spark):
+    pairs, _ = _pairs(spark, [(i, str(i), "D", "-0.0") for i in range(1, 2001)])
+    assert pairs == [(i, i) for i in range(1, 2001)]
+
+
+def _pairs(spark, rows):
+    """The ids that ``join_filtered`` pairs in a made-up list, and its plan for a list too large to broadcast."""
+    path = fresh_folder(spark, "stones")
+    gems = spark.createDataFrame(rows, "gem_id long, carat string, color string, y string").coalesce(1)
+    other = {"clarity": "IF", "depth": "60", "x": "1", "z": "2"}
+    gems.withColumns({c: F.lit(text) for c, text in other.items()}).write.parquet(path + "/gems.parquet")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1b")
+    try:
+        pairs = G.join_filtered(spark, path)
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        return sorted((r.gem_id, r.gem_id_r) for r in pairs.collect()), plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_every_raw_row_lands_once(spark, odd_folder):
     raw = G.raw(spark, odd_folder)
     typed_ids = {r.gem_id for r in typed_gems(raw).select("gem_id").collect()}
